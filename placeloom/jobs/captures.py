@@ -26,3 +26,7 @@ def capture_freshness(spark: SparkSession, folder: str, max_age_days: int = 30)
 
 def capture_body_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     return cap.capture_body_size_profile(Tables(spark, folder).web_captures)
+
+
+def approx_top_capture_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return cap.top_capture_hosts(Tables(spark, folder).web_captures)

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeloom.functions.text import url_host
+
 CAPTURE_KEY = ["kind", "request_key"]
 
 
@@ -132,17 +134,16 @@ def capture_body_size_profile(web_captures: DataFrame, long_body: int = 100_000)
     )
 
 
-def latest_bodies(web_captures: DataFrame, latest: DataFrame, kind: str,
-                  status: int | None = 200) -> DataFrame:
-    """(request_key, capture_id, body) of the latest captures of ``kind``.
+def top_capture_hosts(web_captures: DataFrame, top: int = 20) -> DataFrame:
+    """The hosts with the most page captures (kinds head and get), counted exactly.
 
-    Only the chosen capture ids are shuffled to the scan side; bodies stay where
-    they were read unless the join needs them.  ``status`` limits the captures
-    to one HTTP status (200 by default), pushed down to the scan.
+    The per-host count aggregates partially before the shuffle, so it costs
+    about as much as a sketch and has no error; share is of all such captures.
     """
-    cond = F.col("kind") == kind
-    if status is not None:
-        cond = cond & (F.col("status") == status)
-    chosen = latest.filter(cond).select("request_key", "capture_id")
-    bodies = web_captures.filter(cond).select("capture_id", "body").dropDuplicates(["capture_id"])
-    return chosen.join(bodies, "capture_id", "inner")
+    caps = unique_captures(web_captures).filter(F.col("kind").isin("head", "get"))
+    hosts = caps.select(url_host(F.col("request_key")).alias("host")).filter(F.col("host").isNotNull())
+    counts = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    top_hosts = counts.orderBy(F.col("n").desc(), F.col("host").asc()).limit(top)
+    return top_hosts.crossJoin(F.broadcast(total)).select(
+        "host", F.col("n").cast("double").alias("captures"), (F.col("n") / F.col("total")).alias("share"))

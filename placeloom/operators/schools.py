@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeloom.operators.captures import latest_bodies, lookup
+from placeloom.operators.captures import lookup
 
 AREA_OFFSET = 3_600_000_000
 
