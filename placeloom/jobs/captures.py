@@ -30,3 +30,64 @@ def capture_body_size_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_capture_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return cap.top_capture_hosts(Tables(spark, folder).web_captures)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what each job returns.
+
+_UNIQUE_CAPTURES = """
+u AS (
+  SELECT capture_id, any_value(kind) AS kind, any_value(request_key) AS request_key,
+         any_value(status) AS status, any_value(fetched_at) AS fetched_at,
+         any_value(length(body)) AS body_chars
+  FROM web_captures GROUP BY capture_id)"""
+
+LATEST_CAPTURES_SQL = f"""
+WITH {_UNIQUE_CAPTURES},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, request_key ORDER BY fetched_at DESC, capture_id DESC) AS rn,
+         count(*) OVER (PARTITION BY kind, request_key) AS captures
+  FROM u)
+SELECT kind, request_key, capture_id, status, fetched_at,
+       CAST(body_chars AS BIGINT) AS body_chars, CAST(captures AS BIGINT) AS captures
+FROM r WHERE rn = 1
+"""
+
+CAPTURE_CONFLICTS_SQL = f"""
+WITH {_UNIQUE_CAPTURES},
+latest AS ({LATEST_CAPTURES_SQL})
+SELECT u.kind, u.request_key, CAST(count(*) AS BIGINT) AS captures,
+       CAST(count(DISTINCT coalesce(CAST(u.status AS VARCHAR), 'raised')) AS BIGINT) AS outcomes,
+       any_value(latest.status) AS latest_status
+FROM u JOIN latest ON u.kind = latest.kind AND u.request_key = latest.request_key
+GROUP BY u.kind, u.request_key
+HAVING count(DISTINCT coalesce(CAST(u.status AS VARCHAR), 'raised')) >= 2
+"""
+
+CAPTURE_STATUS_SUMMARY_SQL = f"""
+WITH {_UNIQUE_CAPTURES},
+latest AS ({LATEST_CAPTURES_SQL}),
+g AS (SELECT kind, status, CAST(count(*) AS BIGINT) AS captures,
+             CAST(count(DISTINCT request_key) AS BIGINT) AS requests FROM u GROUP BY kind, status),
+l AS (SELECT kind, status, count(*) AS n FROM latest GROUP BY kind, status)
+SELECT g.kind, g.status, g.captures, g.requests, CAST(coalesce(l.n, 0) AS BIGINT) AS latest
+FROM g LEFT JOIN l ON g.kind = l.kind AND g.status IS NOT DISTINCT FROM l.status
+"""
+
+CAPTURE_FRESHNESS_SQL = f"""
+WITH latest AS ({LATEST_CAPTURES_SQL}),
+n AS (SELECT max(fetched_at) AS newest FROM web_captures),
+f AS (SELECT kind, fetched_at < newest - INTERVAL 30 DAY AS stale, status IS NULL AS raised FROM latest, n)
+SELECT kind, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE stale) AS BIGINT) AS stale,
+       CAST(count(*) FILTER (WHERE raised) AS BIGINT) AS raised,
+       CAST(count(*) FILTER (WHERE stale OR raised) AS BIGINT) AS stale_or_raised
+FROM f GROUP BY kind
+"""
+
+CAPTURE_BODY_SIZE_PROFILE_SQL = f"""
+WITH latest AS ({LATEST_CAPTURES_SQL})
+SELECT kind, CAST(count(*) AS BIGINT) AS requests, CAST(count(body_chars) AS BIGINT) AS with_body,
+       CAST(sum(body_chars) AS BIGINT) AS total_chars, CAST(max(body_chars) AS BIGINT) AS max_chars,
+       CAST(count(*) FILTER (WHERE body_chars > 100000) AS BIGINT) AS over_100k
+FROM latest GROUP BY kind
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeloom.jobs.captures import LATEST_CAPTURES_SQL
 from placeloom.operators import captures as cap
 from placeloom.operators import schools as sch
 from placeloom.sources.tables import Tables
@@ -89,3 +90,153 @@ def stale_gap_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_school_names_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return sch.approx_distinct_school_names_by_area(Tables(spark, folder).map_elements)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what each job returns.
+
+AREA_RESOLUTION_SQL = f"""
+WITH latest AS ({LATEST_CAPTURES_SQL}),
+b AS (SELECT capture_id, any_value(body) AS body FROM web_captures WHERE kind = 'geocode' GROUP BY capture_id),
+v AS (SELECT capture_id, CASE WHEN json_valid(body) THEN body END AS jb FROM b),
+j AS (
+  SELECT l.loc_ord, l.location, c.status, json_type(v.jb) AS jt,
+         CASE WHEN json_type(v.jb) = 'ARRAY' THEN json_array_length(v.jb) END AS hits,
+         CASE WHEN json_type(v.jb) = 'ARRAY' THEN json_type(v.jb, '$[0].osm_id') END AS idt,
+         CASE WHEN json_type(v.jb) = 'ARRAY' THEN json_extract_string(v.jb, '$[0].osm_id') END AS ids
+  FROM search_locations l
+  LEFT JOIN latest c ON c.kind = 'geocode' AND c.request_key = l.location
+  LEFT JOIN v ON v.capture_id = c.capture_id),
+o AS (
+  SELECT *, CASE
+    WHEN status IS NULL THEN 'raised'
+    WHEN status >= 400 THEN 'http_error'
+    WHEN jt = 'NULL' THEN 'no_hit'
+    WHEN jt = 'ARRAY' AND hits = 0 THEN 'no_hit'
+    WHEN idt IN ('BIGINT', 'UBIGINT') THEN 'resolved'
+    WHEN idt = 'VARCHAR' AND regexp_full_match(ids, '\\s*[+-]?[0-9]+\\s*') THEN 'resolved'
+    ELSE 'bad_payload' END AS outcome
+  FROM j)
+SELECT loc_ord, location,
+       CASE WHEN outcome = 'resolved' THEN CAST(trim(ids) AS BIGINT) + 3600000000 END AS area_id, outcome
+FROM o
+"""
+
+_ELEMENTS = """
+el AS (
+  SELECT area_id, seq, any_value(osm_type) AS osm_type, any_value(osm_id) AS osm_id, any_value(tags) AS tags
+  FROM map_elements
+  WHERE tags['amenity'] = 'school' AND tags['name'] IS NOT NULL AND tags['name'] <> ''
+  GROUP BY area_id, seq)"""
+
+_FIELDS = """
+  el.tags['name'] AS school,
+  coalesce(el.tags['addr:city'], a.location) AS city,
+  coalesce(el.tags['website'], '') AS website,
+  coalesce(el.tags['phone'], el.tags['contact:phone'], '') AS phone,
+  array_to_string(list_filter([coalesce(el.tags['addr:housenumber'], ''), coalesce(el.tags['addr:street'], ''),
+                               coalesce(el.tags['addr:city'], a.location), coalesce(el.tags['addr:postcode'], '')],
+                              lambda x: x <> ''), ', ') AS address,
+  coalesce(el.tags['description'], '') AS description"""
+
+CAPPED_LOCATION_SCHOOLS_SQL = f"""
+WITH areas AS ({AREA_RESOLUTION_SQL}), {_ELEMENTS},
+r AS (
+  SELECT a.loc_ord, a.location, a.area_id, el.seq, el.osm_type, el.osm_id, {_FIELDS},
+         row_number() OVER (PARTITION BY a.loc_ord ORDER BY el.seq) AS rank
+  FROM areas a JOIN el ON el.area_id = a.area_id WHERE a.outcome = 'resolved')
+SELECT loc_ord, location, CAST(rank AS INTEGER) AS rank, area_id, seq, osm_type, osm_id,
+       school, city, website, phone, address, description
+FROM r WHERE rank <= 10
+"""
+
+_CLASSIFY = """
+  CASE WHEN lower(school) LIKE '%private%' THEN 'Private Schools'
+       WHEN lower(school) LIKE '%public%' OR lower(school) LIKE '%high school%' THEN 'Public Schools'
+       ELSE 'Schools' END AS category,
+  CASE WHEN description <> '' THEN description ELSE 'School in ' || city END AS description,
+  CASE WHEN website <> '' AND phone <> '' THEN 'Verified' ELSE 'Unverified' END AS verification_status"""
+
+NEW_SCHOOL_ROWS_SQL = f"""
+WITH c AS ({CAPPED_LOCATION_SCHOOLS_SQL}),
+k AS (SELECT loc_ord, rank, school, city, {_CLASSIFY}, website, address, phone FROM c)
+SELECT loc_ord, rank, school, city, category, website, description, verification_status, address, phone FROM k
+"""
+
+SCHOOL_DIRECTORY_SQL = f"""
+WITH n AS ({NEW_SCHOOL_ROWS_SQL}),
+rows AS (
+  SELECT school, city, category, website, description, verification_status, address, phone,
+         0 AS src, sheet_row AS a, 0 AS b FROM curated_schools
+  UNION ALL
+  SELECT school, city, category, website, description, verification_status, address, phone,
+         1 AS src, loc_ord AS a, rank AS b FROM n),
+r AS (SELECT *, row_number() OVER (PARTITION BY school, city ORDER BY src, a, b) AS rn FROM rows)
+SELECT school, city, category, website, description, verification_status, address, phone FROM r WHERE rn = 1
+"""
+
+SCHOOL_GAP_REPORT_SQL = f"""
+WITH c AS ({CAPPED_LOCATION_SCHOOLS_SQL}),
+g AS (
+  SELECT loc_ord, rank, location, school AS school_name,
+         array_to_string(list_filter([CASE WHEN website = '' THEN 'Website' END,
+                                      CASE WHEN phone = '' THEN 'Phone' END,
+                                      CASE WHEN address = '' THEN 'Address' END], lambda x: x IS NOT NULL), ', ')
+           AS missing_fields,
+         'Data not provided by OpenStreetMap' AS reason
+  FROM c),
+e AS (
+  SELECT loc_ord, 0 AS rank, location, 'N/A' AS school_name, 'All' AS missing_fields,
+         'No schools found for location or location not resolved.' AS reason
+  FROM search_locations WHERE loc_ord NOT IN (SELECT loc_ord FROM c)),
+rows AS (
+  SELECT location, school_name, missing_fields, reason, 0 AS src, sheet_row AS a, 0 AS b FROM curated_gaps
+  UNION ALL SELECT location, school_name, missing_fields, reason, 1, loc_ord, rank FROM g WHERE missing_fields <> ''
+  UNION ALL SELECT location, school_name, missing_fields, reason, 1, loc_ord, rank FROM e),
+r AS (SELECT *, row_number() OVER (PARTITION BY location, school_name, missing_fields ORDER BY src, a, b) AS rn
+      FROM rows)
+SELECT location, school_name, missing_fields, reason FROM r WHERE rn = 1
+"""
+
+SCHOOL_DIRECTORY_FULL_SQL = f"""
+WITH areas AS ({AREA_RESOLUTION_SQL}), {_ELEMENTS},
+s AS (
+  SELECT a.loc_ord, el.seq, {_FIELDS}
+  FROM areas a JOIN el ON el.area_id = a.area_id WHERE a.outcome = 'resolved'),
+c AS (SELECT loc_ord, seq, school, city, {_CLASSIFY}, website, address, phone FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY school, city ORDER BY loc_ord, seq) AS rn FROM c)
+SELECT school, city, category, website, description, verification_status, address, phone,
+       CAST(loc_ord AS BIGINT) AS loc_ord, CAST(seq AS BIGINT) AS seq
+FROM r WHERE rn = 1
+"""
+
+SCHOOL_DUPLICATES_ACROSS_AREAS_SQL = """
+SELECT osm_type, osm_id, CAST(count(DISTINCT area_id) AS BIGINT) AS areas,
+       list_sort(list(DISTINCT area_id)) AS area_ids, CAST(count(DISTINCT tags['name']) AS BIGINT) AS names
+FROM map_elements
+WHERE tags['amenity'] = 'school' AND tags['name'] IS NOT NULL AND tags['name'] <> ''
+GROUP BY osm_type, osm_id HAVING count(DISTINCT area_id) >= 2
+"""
+
+CURATED_SCHOOL_DUPLICATES_SQL = """
+SELECT school, city, CAST(count(*) AS BIGINT) AS row_count, CAST(min(sheet_row) AS BIGINT) AS kept_sheet_row,
+       count(DISTINCT (category, website, description, verification_status, address, phone)) > 1 AS differing
+FROM curated_schools GROUP BY school, city HAVING count(*) >= 2
+"""
+
+LOCATION_ALIAS_GROUPS_SQL = f"""
+WITH areas AS ({AREA_RESOLUTION_SQL})
+SELECT area_id, list_sort(list(DISTINCT location)) AS locations, CAST(count(*) AS BIGINT) AS entries
+FROM areas WHERE outcome = 'resolved' GROUP BY area_id HAVING count(DISTINCT location) >= 2
+"""
+
+GAP_COUNTS_BY_LOCATION_SQL = f"""
+WITH areas AS ({AREA_RESOLUTION_SQL}), c AS ({CAPPED_LOCATION_SCHOOLS_SQL})
+SELECT l.loc_ord, l.location, coalesce(a.outcome = 'resolved', false) AS resolved,
+       CAST(count(c.rank) AS BIGINT) AS schools,
+       CAST(count(c.rank) FILTER (WHERE c.website = '') AS BIGINT) AS no_website,
+       CAST(count(c.rank) FILTER (WHERE c.phone = '') AS BIGINT) AS no_phone,
+       CAST(count(c.rank) FILTER (WHERE c.address = '') AS BIGINT) AS no_address,
+       CAST(count(c.rank) FILTER (WHERE c.website <> '' AND c.phone <> '' AND c.address <> '') AS BIGINT) AS complete
+FROM search_locations l LEFT JOIN areas a ON a.loc_ord = l.loc_ord LEFT JOIN c ON c.loc_ord = l.loc_ord
+GROUP BY l.loc_ord, l.location, a.outcome
+"""

@@ -188,7 +188,7 @@ def school_directory(prior: DataFrame | None, new_rows: DataFrame) -> DataFrame:
                      F.lit(0).cast("bigint").alias("b")).alias("_o"),
         )
         rows = old.unionByName(new)
-    return keep_first(rows, ["school", "city"], F.col("_o"), SCHOOL_COLUMNS + ["_o"])
+    return keep_first(rows, ["school", "city"], F.col("_o"), SCHOOL_COLUMNS + ["_o"]).select(*SCHOOL_COLUMNS)
 
 
 def gap_rows(locations: DataFrame, capped: DataFrame) -> DataFrame:
@@ -230,7 +230,8 @@ def school_gap_report(prior: DataFrame | None, new_gaps: DataFrame) -> DataFrame
                      F.lit(0).cast("bigint").alias("b")).alias("_o"),
         )
         rows = old.unionByName(new)
-    return keep_first(rows, ["location", "school_name", "missing_fields"], F.col("_o"), GAP_COLUMNS + ["_o"])
+    return keep_first(rows, ["location", "school_name", "missing_fields"], F.col("_o"),
+                      GAP_COLUMNS + ["_o"]).select(*GAP_COLUMNS)
 
 
 # ---------------------------------------------------------------- uncapped views and audits

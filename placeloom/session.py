@@ -15,7 +15,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session: its local disk is the storage every task shares.
+        import tempfile
+        path = tempfile.mkdtemp(prefix="placeloom-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
