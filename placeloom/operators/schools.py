@@ -173,7 +173,7 @@ def keep_first(df: DataFrame, keys: list[str], order: Column, columns: list[str]
     return agg.select(*keys, "_p.*").select(*columns)
 
 
-def school_directory(prior: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+def school_directory(prior: DataFrame | None, new_rows: DataFrame, keep_order: bool = False) -> DataFrame:
     """Curated rows first (sheet_row order), then new rows (loc_ord, rank); first per (school, city)."""
     new = new_rows.select(
         *[F.col(c).cast("string") for c in SCHOOL_COLUMNS],
@@ -188,7 +188,8 @@ def school_directory(prior: DataFrame | None, new_rows: DataFrame) -> DataFrame:
                      F.lit(0).cast("bigint").alias("b")).alias("_o"),
         )
         rows = old.unionByName(new)
-    return keep_first(rows, ["school", "city"], F.col("_o"), SCHOOL_COLUMNS + ["_o"]).select(*SCHOOL_COLUMNS)
+    out = keep_first(rows, ["school", "city"], F.col("_o"), SCHOOL_COLUMNS + ["_o"])
+    return out if keep_order else out.select(*SCHOOL_COLUMNS)
 
 
 def gap_rows(locations: DataFrame, capped: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def gap_rows(locations: DataFrame, capped: DataFrame) -> DataFrame:
     return gaps.unionByName(empty)
 
 
-def school_gap_report(prior: DataFrame | None, new_gaps: DataFrame) -> DataFrame:
+def school_gap_report(prior: DataFrame | None, new_gaps: DataFrame, keep_order: bool = False) -> DataFrame:
     """Prior report rows first, then new rows; first per (location, school_name, missing_fields)."""
     new = new_gaps.select(
         *[F.col(c).cast("string") for c in GAP_COLUMNS],
@@ -230,8 +231,8 @@ def school_gap_report(prior: DataFrame | None, new_gaps: DataFrame) -> DataFrame
                      F.lit(0).cast("bigint").alias("b")).alias("_o"),
         )
         rows = old.unionByName(new)
-    return keep_first(rows, ["location", "school_name", "missing_fields"], F.col("_o"),
-                      GAP_COLUMNS + ["_o"]).select(*GAP_COLUMNS)
+    out = keep_first(rows, ["location", "school_name", "missing_fields"], F.col("_o"), GAP_COLUMNS + ["_o"])
+    return out if keep_order else out.select(*GAP_COLUMNS)
 
 
 # ---------------------------------------------------------------- uncapped views and audits
