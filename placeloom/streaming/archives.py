@@ -30,7 +30,8 @@ ERRORS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ["archiv
 
 def archive_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of an export folder as (path, content) rows."""
-    r = spark.readStream.format("binaryFile")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    r = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", "*.zip")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.load(folder).select("path", "content")
