@@ -56,8 +56,9 @@ class _Element:
 class FlatDocument(HTMLParser):
     """Parse a page once into text nodes, element ranges, anchors and price mentions."""
 
-    def __init__(self):
+    def __init__(self, track_text: bool = True):
         super().__init__(convert_charrefs=True)
+        self.track_text = track_text
         self.nodes: list[str] = []
         self.kinds: list[int] = []
         self.root = _Element("[document]", {}, 0)
@@ -83,6 +84,8 @@ class FlatDocument(HTMLParser):
             self.mentions.append((idx, chain))
 
     def handle_data(self, data):
+        if not self.track_text:
+            return
         kind = RAW if self.stack[-1].name in ("script", "style") else TEXT
         if self._pending and kind != self._pending_kind:
             self._flush()
@@ -91,7 +94,8 @@ class FlatDocument(HTMLParser):
 
     def handle_comment(self, data):
         self._flush()
-        self._add_node(data, COMMENT)
+        if self.track_text:
+            self._add_node(data, COMMENT)
 
     def unknown_decl(self, data):
         self._flush()
@@ -146,8 +150,9 @@ class FlatDocument(HTMLParser):
         return self
 
 
-def parse(body: str) -> FlatDocument:
-    doc = FlatDocument()
+def parse(body: str, track_text: bool = True) -> FlatDocument:
+    """Flatten one page; without ``track_text`` only elements and anchors are kept."""
+    doc = FlatDocument(track_text)
     doc.feed(body)
     return doc.finish()
 
@@ -231,9 +236,13 @@ def _resolve(base, href):
 
 
 def page_rows(key: int, url: str | None, body: str, anchors: bool, anchor_texts: bool,
-              mentions: bool, full_contexts: bool) -> Iterator[tuple]:
-    """Rows of PAGE_ROW_SCHEMA for one page."""
-    doc = parse(body)
+              mentions: bool, full_contexts: bool, menu_flags: bool = True) -> Iterator[tuple]:
+    """Rows of PAGE_ROW_SCHEMA for one page.
+
+    ``menu_flags`` computes whether each anchor's text mentions ``menu``; it
+    needs the text nodes, as do ``anchor_texts`` and ``mentions``.
+    """
+    doc = parse(body, track_text=mentions or anchor_texts or menu_flags)
     if anchors:
         href_n = 0
         result_n = 0
@@ -241,13 +250,13 @@ def page_rows(key: int, url: str | None, body: str, anchors: bool, anchor_texts:
             href = el.attrs.get("href")
             classes = el.attrs.get("class")
             is_result = classes is not None and (classes == "result__url" or "result__url" in classes.split())
-            text = anchor_text(doc, el)
+            text = anchor_text(doc, el) if doc.track_text else None
             yield (key, "a", i,
                    href_n if href is not None else None,
                    result_n if is_result else None,
-                   href, _resolve(url, href),
+                   href, _resolve(url, href) if anchor_texts or menu_flags else None,
                    text if anchor_texts else None,
-                   "menu" in text.lower(), None, None, None)
+                   ("menu" in text.lower()) if menu_flags else None, None, None, None)
             if href is not None:
                 href_n += 1
             if is_result:
@@ -264,7 +273,7 @@ def _rows_to_batch(rows):
 
 
 def flatten_pages_fn(anchors: bool = True, anchor_texts: bool = False, mentions: bool = True,
-                     full_contexts: bool = False, batch_rows: int = 2048):
+                     full_contexts: bool = False, menu_flags: bool = True, batch_rows: int = 2048):
     """A mapInArrow function over (capture_id, url, body) batches."""
     def run(batches):
         buf = []
@@ -276,7 +285,8 @@ def flatten_pages_fn(anchors: bool = True, anchor_texts: bool = False, mentions:
                 body = bodies[i].as_py()
                 if body is None:
                     continue
-                for row in page_rows(key, urls[i], body, anchors, anchor_texts, mentions, full_contexts):
+                for row in page_rows(key, urls[i], body, anchors, anchor_texts, mentions, full_contexts,
+                                     menu_flags):
                     buf.append(row)
                     if len(buf) >= batch_rows:
                         yield _rows_to_batch(buf)

@@ -18,7 +18,7 @@ from placeloom.sources.tables import Tables
 
 def enrichment(spark: SparkSession, folder: str, full_contexts: bool = False) -> Enrichment:
     t = Tables(spark, folder)
-    return Enrichment(places(t), t.web_captures, t.shop_overrides, full_contexts=full_contexts)
+    return Enrichment(places(t), t.web_captures, t.shop_overrides, full_contexts=full_contexts, materialize=True)
 
 
 def search_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,15 @@
 
 ``Enrichment`` wires places, the capture log and the override rules through
 link discovery and menu extraction.  Every attribute is a DataFrame built on
-first use, so a report asks only for what it needs and Spark plans the
-shared parts once per query (shared exchanges are reused).  The plan in
-``placeloom.plans.restaurant`` persists the places and the flattened pages
-because several outputs read them.
+first use, so a report asks only for what it needs.
+
+Several reports read the same intermediates under different column
+selections, which defeats exchange reuse, so with ``materialize=True`` the
+shared ones (places, the latest-capture index, override matches, flattened
+pages, candidates, validated links, chosen pages and their items) are written
+once with a reliable ``checkpoint`` to ``spark.checkpoint.dir`` and read back.
+They are small next to the inputs: narrow per-request rows, one row per
+place, and parsed rows instead of page bodies.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from placeloom.operators import links as lk
 from placeloom.operators import menus as mn
 from placeloom.operators import overrides as ov
 from placeloom.operators.captures import latest_captures
+from placeloom.session import ensure_checkpoint_dir
 
 MENU_COLUMNS = ["shop_name", "shop_code", "item_ord", "name", "description", "price"]
 LINK_COLUMNS = ["shop_name", "shop_code", "uber_eats_link", "doordash_link"]
@@ -31,23 +37,29 @@ LINKS_NOT_FOUND = "Ordering Links Not Found"
 
 class Enrichment:
     def __init__(self, places: DataFrame, web_captures: DataFrame, rules: DataFrame | None = None,
-                 full_contexts: bool = False):
-        self.places = places
+                 full_contexts: bool = False, materialize: bool = False):
+        self.materialize = materialize
+        if materialize:
+            ensure_checkpoint_dir(places.sparkSession)
+        self.places = self._freeze(places)
         self.web_captures = web_captures
         self.rules = rules
         self.full_contexts = full_contexts
 
+    def _freeze(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
+
     # -- shared inputs
     @cached_property
     def latest(self) -> DataFrame:
-        return latest_captures(self.web_captures)
+        return self._freeze(latest_captures(self.web_captures))
 
     @cached_property
     def matches(self) -> DataFrame:
         if self.rules is None:
             schema = "place_id string, name string, priority int, name_contains string"
             return self.places.sparkSession.createDataFrame([], schema)
-        return ov.override_matches(self.places, self.rules)
+        return self._freeze(ov.override_matches(self.places, self.rules))
 
     @cached_property
     def remaining(self) -> DataFrame:
@@ -69,11 +81,11 @@ class Enrichment:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return lk.platform_link_candidates(self.requests, self.anchors, self.fallback)
+        return self._freeze(lk.platform_link_candidates(self.requests, self.anchors, self.fallback))
 
     @cached_property
     def validated(self) -> DataFrame:
-        return lk.validate_links(self.candidates, self.latest)
+        return self._freeze(lk.validate_links(self.candidates, self.latest))
 
     # -- menus
     @cached_property
@@ -82,7 +94,7 @@ class Enrichment:
 
     @cached_property
     def page_rows(self) -> DataFrame:
-        return mn.get_page_rows(self.web_captures, self.latest, self.full_contexts)
+        return self._freeze(mn.get_page_rows(self.web_captures, self.latest, self.full_contexts))
 
     @cached_property
     def menu_links(self) -> DataFrame:
@@ -90,7 +102,7 @@ class Enrichment:
 
     @cached_property
     def menu_pages(self) -> DataFrame:
-        return mn.menu_page_choice(self.homes, self.menu_links, self.latest)
+        return self._freeze(mn.menu_page_choice(self.homes, self.menu_links, self.latest))
 
     @cached_property
     def mentions(self) -> DataFrame:
@@ -102,7 +114,7 @@ class Enrichment:
 
     @cached_property
     def page_items(self) -> DataFrame:
-        return mn.page_menu_items(self.item_candidates)
+        return self._freeze(mn.page_menu_items(self.item_candidates))
 
     # -- outputs
     @cached_property
@@ -112,7 +124,7 @@ class Enrichment:
         rules = self.rules.select("priority", "items") if self.rules is not None else None
         rows = []
         if rules is not None:
-            o = m.join(F.broadcast(rules), "priority", "inner").join(
+            o = m.join(ov.rule_side(rules), "priority", "inner").join(
                 self.places.select("place_id", F.col("name").alias("shop_name")), "place_id", "inner")
             o = o.select("shop_name", F.col("place_id").alias("shop_code"),
                          F.posexplode("items").alias("item_ord", "item"))
@@ -139,7 +151,7 @@ class Enrichment:
         found = per.select("place_id", F.coalesce("ue", F.lit("")).alias("ue"), F.coalesce("dd", F.lit("")).alias("dd"))
         if self.rules is not None:
             r = self.rules.select("priority", "ubereats", "doordash")
-            o = self.matches.select("place_id", "priority").join(F.broadcast(r), "priority", "inner").select(
+            o = self.matches.select("place_id", "priority").join(ov.rule_side(r), "priority", "inner").select(
                 "place_id", F.coalesce("ubereats", F.lit("")).alias("ue"), F.coalesce("doordash", F.lit("")).alias("dd"))
             found = found.unionByName(o)
         j = found.filter((F.col("ue") != "") | (F.col("dd") != "")).join(
@@ -227,7 +239,9 @@ class Enrichment:
 
     def approx_distinct_menu_items_by_state(self, rsd: float = 0.01) -> DataFrame:
         m = self._menu_with_place()
-        item = F.when(F.col("name").isNotNull(), F.concat_ws("\u0000", F.lower("name"), F.coalesce("price", F.lit(""))))
+        # One text per (lower-cased name, price) pair; a NULL price stays distinct from ''.
+        item = F.when(F.col("name").isNotNull(), F.concat(
+            F.lower("name"), F.lit("\u0000"), F.coalesce(F.concat(F.lit("="), "price"), F.lit("NULL"))))
         return m.groupBy("state").agg(
             F.approx_count_distinct(item, rsd).cast("double").alias("distinct_items"),
             F.count_distinct("shop_code").cast("bigint").alias("shops"),

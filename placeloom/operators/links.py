@@ -75,7 +75,7 @@ def unwrap_redirect(href: Column) -> Column:
 
 def search_result_anchors(web_captures: DataFrame, latest: DataFrame) -> DataFrame:
     """Result anchors (class ``result__url``) of every latest 200 search page."""
-    rows = latest_page_rows(web_captures, latest, "search", anchors=True, mentions=False)
+    rows = latest_page_rows(web_captures, latest, "search", anchors=True, mentions=False, menu_flags=False)
     a = rows.filter(F.col("result_ord").isNotNull())
     href = F.coalesce(F.col("href"), F.lit(""))
     return a.select("request_key", F.col("result_ord").alias("anchor_ord"),

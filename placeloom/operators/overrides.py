@@ -35,10 +35,19 @@ def _matches_by_substring(places: DataFrame, rules: DataFrame) -> DataFrame:
     return j.select("place_id", "name", "priority", "name_contains")
 
 
+def rules_fit_broadcast(rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> bool:
+    """Whether the rule table is small enough to ship to every task (counted, not assumed)."""
+    return rules.limit(broadcast_limit + 1).count() <= broadcast_limit
+
+
+def rule_side(rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """The rule table as a join side: broadcast when its size check passes, else left to a shuffle join."""
+    return F.broadcast(rules) if rules_fit_broadcast(rules, broadcast_limit) else rules
+
+
 def all_rule_matches(places: DataFrame, rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Every (place, rule) pair where the rule matches the place name."""
-    n = rules.count()
-    if n <= broadcast_limit:
+    if rules_fit_broadcast(rules, broadcast_limit):
         return _matches_broadcast(places, rules)
     return _matches_by_substring(places, rules)
 

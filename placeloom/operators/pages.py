@@ -15,23 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.html import PAGE_ROW_SCHEMA, flatten_pages_fn
+from placeloom.session import spread
 
 
 def flatten(pages: DataFrame, anchors: bool = True, anchor_texts: bool = False,
-            mentions: bool = True, full_contexts: bool = False) -> DataFrame:
+            mentions: bool = True, full_contexts: bool = False, menu_flags: bool = True) -> DataFrame:
     """Run the HTML pass over (capture_id, url, body) rows."""
     fn = flatten_pages_fn(anchors=anchors, anchor_texts=anchor_texts, mentions=mentions,
-                          full_contexts=full_contexts)
-    return pages.select("capture_id", "url", "body").mapInArrow(fn, PAGE_ROW_SCHEMA)
+                          full_contexts=full_contexts, menu_flags=menu_flags)
+    return spread(pages.select("capture_id", "url", "body"), "capture_id").mapInArrow(fn, PAGE_ROW_SCHEMA)
 
 
 def latest_page_rows(web_captures: DataFrame, latest: DataFrame, kind: str, *,
                      anchors: bool = True, mentions: bool = True,
-                     full_contexts: bool = False) -> DataFrame:
+                     full_contexts: bool = False, menu_flags: bool = True) -> DataFrame:
     """Flattened rows of the latest status-200 captures of ``kind``, keyed by request_key."""
     scan = web_captures.filter((F.col("kind") == kind) & (F.col("status") == 200)).select(
         "capture_id", F.col("request_key").alias("url"), "body")
-    rows = flatten(scan, anchors=anchors, mentions=mentions, full_contexts=full_contexts)
+    rows = flatten(scan, anchors=anchors, mentions=mentions, full_contexts=full_contexts, menu_flags=menu_flags)
     chosen = latest.filter((F.col("kind") == kind) & (F.col("status") == 200)).select(
         "capture_id", "request_key")
     return rows.join(chosen, "capture_id", "inner").dropDuplicates(["capture_id", "rec", "ord"])
@@ -42,7 +43,7 @@ def raw_page_anchors(pages: DataFrame) -> DataFrame:
     src = pages.filter(F.col("html").isNotNull()).select(
         F.col("page_id").alias("capture_id"), "url", F.col("html").alias("body"))
     fn = flatten_pages_fn(anchors=True, anchor_texts=True, mentions=False)
-    rows = src.mapInArrow(fn, PAGE_ROW_SCHEMA)
+    rows = spread(src, "capture_id").mapInArrow(fn, PAGE_ROW_SCHEMA)
     return rows.filter(F.col("href_ord").isNotNull()).select(
         F.col("capture_id").alias("page_id"), F.col("href_ord").alias("anchor_ord"),
         "href", "resolved", "text")

@@ -30,3 +30,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def spread(df, key: str):
+    """Spread rows over the cluster's task slots before a CPU-heavy Python pass.
+
+    When the scan yields fewer partitions than there are slots (few large
+    files, one row group), the rows are hash-partitioned by ``key`` so the
+    pass runs in parallel; otherwise the input partitioning is kept and no
+    shuffle is added.  The check reads only the planned partition count.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
