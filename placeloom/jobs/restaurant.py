@@ -9,7 +9,7 @@ from placeloom.jobs.places import places
 from placeloom.operators import links as lk
 from placeloom.operators import menus as mn
 from placeloom.operators import overrides as ov
-from placeloom.operators.captures import latest_captures
+from placeloom.operators.captures import capture_index, latest_captures
 from placeloom.operators.enrichment import Enrichment
 from placeloom.operators.identity import identity_groups
 from placeloom.operators.pages import raw_page_anchors
@@ -27,7 +27,7 @@ def search_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_result_anchors(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return lk.search_result_anchors(t.web_captures, latest_captures(t.web_captures))
+    return lk.search_result_anchors(t.web_captures, capture_index(t.web_captures))
 
 
 def platform_link_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def page_menu_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def menu_pages_without_items(spark: SparkSession, folder: str) -> DataFrame:
     e = enrichment(spark, folder)
-    return mn.menu_pages_without_items(e.menu_pages, e.page_items, e.latest)
+    return mn.menu_pages_without_items(e.menu_pages, e.page_items, latest_captures(e.web_captures))
 
 
 def restaurant_menu_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from placeloom.sources.tables import Tables
 
 
 def _areas(t: Tables) -> DataFrame:
-    latest = cap.latest_captures(t.web_captures)
+    latest = cap.capture_index(t.web_captures)
     return sch.area_resolution(t.search_locations, latest, t.web_captures)
 
 

@@ -57,7 +57,7 @@ def capture_stream_status_windows(spark: SparkSession, folder: str) -> DataFrame
 def school_directory_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = _scratch(spark, "school_directory_stream")
     wc = read_table(spark, folder, "web_captures")
-    areas = sch.area_resolution(read_table(spark, folder, "search_locations"), cap.latest_captures(wc), wc)
+    areas = sch.area_resolution(read_table(spark, folder, "search_locations"), cap.capture_index(wc), wc)
     areas = areas.select("loc_ord", "location", "area_id", "outcome").cache()
     _run(ss.start_school_directory(areas, _table_stream(spark, folder, "map_elements"), f"{base}/table",
                                    f"{base}/checkpoint", {"availableNow": True}))

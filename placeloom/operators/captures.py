@@ -22,24 +22,31 @@ from placeloom.functions.text import url_host
 CAPTURE_KEY = ["kind", "request_key"]
 
 
-def unique_captures(web_captures: DataFrame) -> DataFrame:
+def unique_captures(web_captures: DataFrame, body_chars: bool = True) -> DataFrame:
     """One narrow row per ``capture_id`` (replayed rows are exact copies).
 
-    Columns: capture_id, kind, request_key, status, fetched_at, body_chars.
+    Columns: capture_id, kind, request_key, status, fetched_at, and body_chars
+    when asked for; without it the body column is never read.  Copies share
+    every value, so the dedupe keeps fixed-width ``max`` buffers and groups on
+    (capture_id, kind, request_key), which plans as a hash aggregate and
+    spreads a hot request over the shuffle by capture_id.
     """
-    narrow = web_captures.select(
-        "capture_id", "kind", "request_key", "status", "fetched_at",
-        F.char_length("body").cast("bigint").alias("body_chars"),
-    )
-    return narrow.dropDuplicates(["capture_id"])
+    aggs = [F.max("status").alias("status"), F.max("fetched_at").alias("fetched_at")]
+    if body_chars:
+        aggs.append(F.max(F.char_length("body")).cast("bigint").alias("body_chars"))
+    return web_captures.groupBy("capture_id", "kind", "request_key").agg(*aggs)
 
 
-def latest_captures(web_captures: DataFrame) -> DataFrame:
+def latest_captures(web_captures: DataFrame, body_chars: bool = True) -> DataFrame:
     """The effective capture of every (kind, request_key).
 
     Columns: kind, request_key, capture_id, status, fetched_at, body_chars, captures.
+    With ``body_chars=False`` (the index every lookup uses) body_chars is NULL
+    and bodies are not read.
     """
-    caps = unique_captures(web_captures)
+    caps = unique_captures(web_captures, body_chars)
+    if not body_chars:
+        caps = caps.withColumn("body_chars", F.lit(None).cast("bigint"))
     order = F.struct("fetched_at", "capture_id")
     best = F.max_by(F.struct("capture_id", "status", "fetched_at", "body_chars"), order)
     agg = caps.groupBy(*CAPTURE_KEY).agg(best.alias("b"), F.count(F.lit(1)).alias("captures"))
@@ -53,6 +60,11 @@ def latest_captures(web_captures: DataFrame) -> DataFrame:
     )
 
 
+def capture_index(web_captures: DataFrame) -> DataFrame:
+    """The latest capture per request without body sizes: what lookups join against."""
+    return latest_captures(web_captures, body_chars=False)
+
+
 def lookup(requests: DataFrame, latest: DataFrame, kind: str, key: Column | str,
            prefix: str) -> DataFrame:
     """Attach the latest capture of ``kind`` whose request_key equals ``key``.
@@ -72,8 +84,8 @@ def lookup(requests: DataFrame, latest: DataFrame, kind: str, key: Column | str,
 
 def capture_conflicts(web_captures: DataFrame) -> DataFrame:
     """Requests whose captures disagree in outcome (a status, or NULL for raised)."""
-    caps = unique_captures(web_captures)
-    latest = latest_captures(web_captures).select(*CAPTURE_KEY, F.col("status").alias("latest_status"))
+    caps = unique_captures(web_captures, body_chars=False)
+    latest = capture_index(web_captures).select(*CAPTURE_KEY, F.col("status").alias("latest_status"))
     outcome = F.coalesce(F.col("status").cast("string"), F.lit("raised"))
     per = caps.groupBy(*CAPTURE_KEY).agg(
         F.count(F.lit(1)).alias("captures"),
@@ -89,13 +101,13 @@ def capture_conflicts(web_captures: DataFrame) -> DataFrame:
 
 def capture_status_summary(web_captures: DataFrame) -> DataFrame:
     """Captures, requests and latest outcomes per (kind, status); NULL status is its own group."""
-    caps = unique_captures(web_captures)
+    caps = unique_captures(web_captures, body_chars=False)
     per_req = caps.groupBy("kind", "status", "request_key").agg(F.count(F.lit(1)).alias("n"))
     by_status = per_req.groupBy("kind", "status").agg(
         F.sum("n").cast("bigint").alias("captures"),
         F.count(F.lit(1)).cast("bigint").alias("requests"),
     )
-    latest = latest_captures(web_captures).groupBy("kind", "status").agg(
+    latest = capture_index(web_captures).groupBy("kind", "status").agg(
         F.count(F.lit(1)).cast("bigint").alias("latest"))
     cond = (by_status["kind"] == latest["kind"]) & by_status["status"].eqNullSafe(latest["status"])
     return by_status.join(latest, cond, "left").select(
@@ -106,7 +118,7 @@ def capture_status_summary(web_captures: DataFrame) -> DataFrame:
 
 def capture_freshness(web_captures: DataFrame, max_age_days: int = 30) -> DataFrame:
     """Per kind, requests whose latest capture is older than ``max_age_days`` before the newest, or raised."""
-    latest = latest_captures(web_captures)
+    latest = capture_index(web_captures)
     newest = web_captures.agg(F.max("fetched_at").alias("newest"))
     cutoff = F.col("newest") - F.make_dt_interval(F.lit(max_age_days))
     flagged = latest.crossJoin(F.broadcast(newest)).select(
@@ -140,7 +152,7 @@ def top_capture_hosts(web_captures: DataFrame, top: int = 20) -> DataFrame:
     The per-host count aggregates partially before the shuffle, so it costs
     about as much as a sketch and has no error; share is of all such captures.
     """
-    caps = unique_captures(web_captures).filter(F.col("kind").isin("head", "get"))
+    caps = unique_captures(web_captures.filter(F.col("kind").isin("head", "get")), body_chars=False)
     hosts = caps.select(url_host(F.col("request_key")).alias("host")).filter(F.col("host").isNotNull())
     counts = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("total"))

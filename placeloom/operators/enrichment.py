@@ -24,7 +24,7 @@ from placeloom.functions.text import READABLE_PRICE, squish, url_host
 from placeloom.operators import links as lk
 from placeloom.operators import menus as mn
 from placeloom.operators import overrides as ov
-from placeloom.operators.captures import latest_captures
+from placeloom.operators.captures import capture_index
 from placeloom.session import ensure_checkpoint_dir
 
 MENU_COLUMNS = ["shop_name", "shop_code", "item_ord", "name", "description", "price"]
@@ -52,7 +52,7 @@ class Enrichment:
     # -- shared inputs
     @cached_property
     def latest(self) -> DataFrame:
-        return self._freeze(latest_captures(self.web_captures))
+        return self._freeze(capture_index(self.web_captures))
 
     @cached_property
     def matches(self) -> DataFrame:

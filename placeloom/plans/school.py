@@ -52,7 +52,7 @@ def _with_sheet_row(out: DataFrame, prior: DataFrame | None) -> DataFrame:
 def build(locations: DataFrame, web_captures: DataFrame, map_elements: DataFrame,
           prior_schools: DataFrame | None, prior_report: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """(schools, report) with snake_case columns and a sheet_row ordinal."""
-    latest = cap.latest_captures(web_captures)
+    latest = cap.capture_index(web_captures)
     areas = sch.area_resolution(locations, latest, web_captures)
     capped = sch.capped_location_schools(areas, map_elements, CAP)
     ps = prior_table(prior_schools, sch.SCHOOL_COLUMNS, sch.SCHOOL_LABELS)
