@@ -96,8 +96,14 @@ def fallback_urls(web_captures: DataFrame, latest: DataFrame) -> DataFrame:
     return scan.join(chosen, "capture_id", "inner").dropDuplicates(["capture_id"]).select("request_key", "urls")
 
 
-def platform_link_candidates(requests: DataFrame, anchors: DataFrame, fallback: DataFrame) -> DataFrame:
-    """First rule-meeting anchor per (place, platform), else the first fallback URL with the marker."""
+def platform_link_candidates(requests: DataFrame, anchors: DataFrame, fallback: DataFrame,
+                             strict_domain: bool = False) -> DataFrame:
+    """First rule-meeting anchor per (place, platform), else the first fallback URL with the marker.
+
+    The fallback accepts a URL naming any platform's domain, as the original
+    rule does; ``strict_domain=True`` requires the platform's own domain.
+    """
+    fallback_rule = platform_rule if strict_domain else (lambda p, u: _has_marker(p, u))
     searched = requests.filter(F.col("search_status") == 200)
     keys = searched.select("query", "platform").distinct()
     a = keys.join(anchors.withColumnRenamed("request_key", "query"), "query", "inner")
@@ -105,7 +111,7 @@ def platform_link_candidates(requests: DataFrame, anchors: DataFrame, fallback:
     first_anchor = a.groupBy("query", "platform").agg(F.min_by("url", "anchor_ord").alias("a_url"))
     f = keys.join(fallback.withColumnRenamed("request_key", "query"), "query", "inner")
     f = f.select("query", "platform",
-                 F.get(F.filter("urls", lambda u: _has_marker(F.col("platform"), u)), 0).alias("f_url"))
+                 F.get(F.filter("urls", lambda u: fallback_rule(F.col("platform"), u)), 0).alias("f_url"))
     per_query = keys.join(first_anchor, ["query", "platform"], "left").join(f, ["query", "platform"], "left")
     per_query = per_query.select(
         "query", "platform",

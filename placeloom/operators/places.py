@@ -31,9 +31,21 @@ def header_role(header: Column) -> Column:
             .when(h.contains("website"), "website"))
 
 
-def role_position(columns: Column, role: str) -> Column:
-    """Index of the last header taking ``role``, or -1 (NULL for an empty header list)."""
-    return F.array_max(F.transform(columns, lambda h, i: F.when(header_role(h) == role, i).otherwise(-1)))
+def role_position(columns: Column, role: str, explicit: dict[str, str] | None = None) -> Column:
+    """Index of the last header taking ``role``, or -1 (NULL for an empty header list).
+
+    ``explicit`` maps headers, as written, to roles; a header listed there
+    takes that role (or none, when mapped to ``None``) instead of the
+    substring rules.
+    """
+    def role_of(h: Column) -> Column:
+        if not explicit:
+            return header_role(h)
+        out = header_role(h)
+        for header, r in explicit.items():
+            out = F.when(h == header, F.lit(r).cast("string")).otherwise(out)
+        return out
+    return F.array_max(F.transform(columns, lambda h, i: F.when(role_of(h) == role, i).otherwise(-1)))
 
 
 def place_column_roles(entries: DataFrame) -> DataFrame:
@@ -54,14 +66,18 @@ def _nan_to_empty(c: Column) -> Column:
     return F.when(c == "nan", F.lit("")).otherwise(c)
 
 
-def place_rows_cleaned(entries: DataFrame) -> DataFrame:
-    """Valid place rows of every member with both an id and a name role, stripped, not deduplicated."""
+def place_rows_cleaned(entries: DataFrame, explicit_roles: dict[str, str] | None = None) -> DataFrame:
+    """Valid place rows of every member with both an id and a name role, stripped, not deduplicated.
+
+    ``explicit_roles`` optionally maps headers to roles ahead of the substring rules.
+    """
     recs = records(entries)
     vals = {}
     for r in ROLES:
-        pos = role_position(F.col("columns"), r)
+        pos = role_position(F.col("columns"), r, explicit_roles)
         vals[r] = F.coalesce(strip_ws(F.get(F.col("values"), pos)), F.lit(""))
-    has_roles = (role_position(F.col("columns"), "place_id") >= 0) & (role_position(F.col("columns"), "name") >= 0)
+    has_roles = ((role_position(F.col("columns"), "place_id", explicit_roles) >= 0)
+                 & (role_position(F.col("columns"), "name", explicit_roles) >= 0))
     rows = recs.filter(has_roles).select(
         vals["place_id"].alias("place_id"), vals["name"].alias("name"),
         *[_nan_to_empty(vals[r]).alias(r) for r in ["address", "city", "state", "website"]],

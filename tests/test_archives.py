@@ -76,3 +76,12 @@ def test_column_roles_last_header_wins(spark):
     entries = arc.archive_entries(_listing(spark, {"file:/x/r.zip": z}))
     roles = {r.role: (r.header, r.position) for r in plc.place_column_roles(entries).collect()}
     assert roles == {"place_id": ("place_id", 1), "name": ("county_name", 3), "city": ("capacity", 4)}
+
+
+def test_explicit_roles_override_substring_rules(spark):
+    z = _zip({"m.csv": b"place_id,name,county_name\np1,Oak,Kent\n"})
+    entries = arc.archive_entries(_listing(spark, {"file:/x/r.zip": z}))
+    default = plc.place_rows_cleaned(entries).first()
+    assert default.name == "Kent"
+    mapped = plc.place_rows_cleaned(entries, {"county_name": None, "name": "name"}).first()
+    assert mapped.name == "Oak"

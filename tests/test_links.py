@@ -76,3 +76,18 @@ def test_override_rules_first_priority_wins_and_capitals_never_match(spark):
         usage = {r.priority: (r.matched, r.won, r.shadowed) for r in
                  ov.override_rule_usage(places, rules, limit).collect()}
         assert usage == {20: (1, 1, 0), 30: (1, 0, 1), 50: (0, 0, 0)}
+
+
+def test_strict_domain_fallback(spark):
+    from placeloom.operators.captures import capture_index
+    captures = _captures(spark, [("search", "Oak  Salem ubereats", 200, "see https://doordash.com/store/9 now")])
+    places = spark.createDataFrame([("p1", "Oak", "", "Salem")], "place_id string, name string, address string, "
+                                                                 "city string")
+    latest = capture_index(captures)
+    req = lk.search_requests(places, latest)
+    args = (req, lk.search_result_anchors(captures, latest), lk.fallback_urls(captures, latest))
+    loose = {(r.platform, r.url) for r in lk.platform_link_candidates(*args).collect()}
+    # Only the Uber Eats search was captured; its fallback accepts a DoorDash store URL.
+    assert loose == {("ubereats", "https://doordash.com/store/9")}
+    strict = {(r.platform, r.url) for r in lk.platform_link_candidates(*args, strict_domain=True).collect()}
+    assert strict == set()
