@@ -8,7 +8,7 @@ Several reports read the same intermediates under different column
 selections, which defeats exchange reuse, so with ``materialize=True`` the
 shared ones (places, the latest-capture index, override matches, flattened
 pages, candidates, validated links, chosen pages and their items) are written
-once with a reliable ``checkpoint`` to ``spark.checkpoint.dir`` and read back.
+once as Parquet under ``spark.checkpoint.dir`` and read back.
 They are small next to the inputs: narrow per-request rows, one row per
 place, and parsed rows instead of page bodies.
 """
@@ -25,7 +25,7 @@ from placeloom.operators import links as lk
 from placeloom.operators import menus as mn
 from placeloom.operators import overrides as ov
 from placeloom.operators.captures import capture_index
-from placeloom.session import ensure_checkpoint_dir
+from placeloom.session import checkpoint_dir, materialize
 
 MENU_COLUMNS = ["shop_name", "shop_code", "item_ord", "name", "description", "price"]
 LINK_COLUMNS = ["shop_name", "shop_code", "uber_eats_link", "doordash_link"]
@@ -40,26 +40,26 @@ class Enrichment:
                  full_contexts: bool = False, materialize: bool = False):
         self.materialize = materialize
         if materialize:
-            ensure_checkpoint_dir(places.sparkSession)
-        self.places = self._freeze(places)
+            checkpoint_dir(places.sparkSession)
+        self.places = self._freeze(places, "places")
         self.web_captures = web_captures
         self.rules = rules
         self.full_contexts = full_contexts
 
-    def _freeze(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+    def _freeze(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.materialize else df
 
     # -- shared inputs
     @cached_property
     def latest(self) -> DataFrame:
-        return self._freeze(capture_index(self.web_captures))
+        return self._freeze(capture_index(self.web_captures), "capture_index")
 
     @cached_property
     def matches(self) -> DataFrame:
         if self.rules is None:
             schema = "place_id string, name string, priority int, name_contains string"
             return self.places.sparkSession.createDataFrame([], schema)
-        return self._freeze(ov.override_matches(self.places, self.rules))
+        return self._freeze(ov.override_matches(self.places, self.rules), "override_matches")
 
     @cached_property
     def remaining(self) -> DataFrame:
@@ -81,11 +81,11 @@ class Enrichment:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return self._freeze(lk.platform_link_candidates(self.requests, self.anchors, self.fallback))
+        return self._freeze(lk.platform_link_candidates(self.requests, self.anchors, self.fallback), "candidates")
 
     @cached_property
     def validated(self) -> DataFrame:
-        return self._freeze(lk.validate_links(self.candidates, self.latest))
+        return self._freeze(lk.validate_links(self.candidates, self.latest), "validated")
 
     # -- menus
     @cached_property
@@ -94,7 +94,7 @@ class Enrichment:
 
     @cached_property
     def page_rows(self) -> DataFrame:
-        return self._freeze(mn.get_page_rows(self.web_captures, self.latest, self.full_contexts))
+        return self._freeze(mn.get_page_rows(self.web_captures, self.latest, self.full_contexts), "page_rows")
 
     @cached_property
     def menu_links(self) -> DataFrame:
@@ -102,7 +102,7 @@ class Enrichment:
 
     @cached_property
     def menu_pages(self) -> DataFrame:
-        return self._freeze(mn.menu_page_choice(self.homes, self.menu_links, self.latest))
+        return self._freeze(mn.menu_page_choice(self.homes, self.menu_links, self.latest), "menu_pages")
 
     @cached_property
     def mentions(self) -> DataFrame:
@@ -114,7 +114,7 @@ class Enrichment:
 
     @cached_property
     def page_items(self) -> DataFrame:
-        return self._freeze(mn.page_menu_items(self.item_candidates))
+        return self._freeze(mn.page_menu_items(self.item_candidates), "page_items")
 
     # -- outputs
     @cached_property

@@ -7,7 +7,8 @@ size), each place links to the key itself.  Each round sends the smallest
 label of every key to its places and keeps the smallest label per place;
 ``min`` aggregates combine partially before the shuffle, so a key held by a
 large chain costs one row per map task.  The loop stops when no label
-changes, and lineage is cut by checkpointing to ``spark.checkpoint.dir``.
+changes, and lineage is cut by writing the labels under ``spark.checkpoint.dir``
+every few rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.session import ensure_checkpoint_dir
+from placeloom.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
@@ -24,16 +25,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has a column ``node``; ``edges`` has ``node`` and ``key``.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select("node", "key").distinct().checkpoint(eager=True)
+    edges = materialize(edges.select("node", "key").distinct(), "edges")
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
     for i in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         via = edges.join(key_label, "key").select("node", F.col("kl").alias("label"))
         new = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
         if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
+            new = materialize(new, "labels")
         changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:

@@ -44,3 +44,20 @@ def spread(df, key: str):
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots, key)
     return df
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the data once (an
+    eager reliable checkpoint computes it twice unless persisted), and the
+    read-back scan keeps column pruning and filter pushdown for every
+    consumer.  The folder is shared storage, so a lost executor costs only a
+    re-read.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/placeloom-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
