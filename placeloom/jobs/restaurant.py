@@ -144,3 +144,12 @@ def place_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_page_anchors(spark: SparkSession, folder: str) -> DataFrame:
     return raw_page_anchors(Tables(spark, folder).pages)
+
+
+def recrawl_work_list(spark: SparkSession, folder: str, max_age_days: int = 30) -> DataFrame:
+    t = Tables(spark, folder)
+    return enrichment(spark, folder).recrawl_work_list(t.search_locations, max_age_days)
+
+
+def restaurant_funnel_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return enrichment(spark, folder).funnel_by_state()

@@ -247,7 +247,11 @@ class Enrichment:
             F.count_distinct("shop_code").cast("bigint").alias("shops"),
         )
 
-    def uncaptured_requests(self, locations: DataFrame | None = None) -> DataFrame:
+    def needed_requests(self, locations: DataFrame | None = None) -> DataFrame:
+        """(kind, request_key, who) for every request the enrichment and school runs look up.
+
+        who names the place, or the searched location by loc_ord, that needs it.
+        """
         ids = self.remaining.select("place_id")
         req = self.requests.join(ids, "place_id", "left_semi")
         cands = self.candidates.join(ids, "place_id", "left_semi")
@@ -268,13 +272,51 @@ class Enrichment:
         if locations is not None:
             need.append(locations.select(F.lit("geocode").alias("kind"), F.col("location").alias("request_key"),
                                          F.concat(F.lit("loc:"), F.col("loc_ord").cast("string")).alias("who")))
-        allneed = need[0]
+        out = need[0]
         for n in need[1:]:
-            allneed = allneed.unionByName(n)
+            out = out.unionByName(n)
+        return out
+
+    def uncaptured_requests(self, locations: DataFrame | None = None) -> DataFrame:
+        """Needed requests with no capture at all (a raised capture counts as captured)."""
         seen = self.web_captures.select("kind", "request_key").distinct()
-        missing = allneed.join(seen, ["kind", "request_key"], "left_anti")
+        missing = self.needed_requests(locations).join(seen, ["kind", "request_key"], "left_anti")
         return missing.groupBy("kind", "request_key").agg(F.count_distinct("who").cast("bigint").alias("needed_by"))
 
+    def recrawl_work_list(self, locations: DataFrame | None = None, max_age_days: int = 30) -> DataFrame:
+        """Needed requests to fetch again: never captured, latest capture raised, or older than the cutoff.
+
+        The cutoff is ``max_age_days`` before the newest capture in the log.
+        """
+        newest = self.web_captures.agg(F.max("fetched_at").alias("newest"))
+        idx = self.latest.select("kind", "request_key", "status", "fetched_at")
+        j = self.needed_requests(locations).join(idx, ["kind", "request_key"], "left").crossJoin(F.broadcast(newest))
+        cutoff = F.col("newest") - F.make_dt_interval(F.lit(max_age_days))
+        reason = (F.when(F.col("fetched_at").isNull(), "never_captured")
+                  .when(F.col("status").isNull(), "raised")
+                  .when(F.col("fetched_at") < cutoff, "stale"))
+        j = j.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+        return j.groupBy("kind", "request_key", "reason").agg(
+            F.count_distinct("who").cast("bigint").alias("needed_by"),
+            F.max("fetched_at").alias("last_fetched_at"))
+
+    def funnel_by_state(self) -> DataFrame:
+        """Per state: places, overridden, with a website, home page loaded, menu page followed, with items, with links."""
+        p = self.places.select("place_id", "state")
+        flags = [
+            self.matches.select("place_id", F.lit(True).alias("overridden")),
+            self.homes.select("place_id", F.lit(True).alias("with_website"), F.col("loaded").alias("home_loaded")),
+            self.menu_pages.select("place_id", (F.col("branch") == "menu").alias("menu_followed")),
+            self.menu_export.select(F.col("shop_code").alias("place_id")).distinct().withColumn("with_items", F.lit(True)),
+            self.links_export.select(F.col("shop_code").alias("place_id"), F.lit(True).alias("with_links")),
+        ]
+        for f in flags:
+            p = p.join(f, "place_id", "left")
+        cols = ["overridden", "with_website", "home_loaded", "menu_followed", "with_items", "with_links"]
+        return p.groupBy("state").agg(
+            F.count(F.lit(1)).cast("bigint").alias("places"),
+            *[F.count_if(F.coalesce(F.col(c), F.lit(False))).cast("bigint").alias(c) for c in cols])
+
     def place_identity_edges(self) -> DataFrame:
         """(place_id, key) links: a shared site host or a shared validated ordering link."""
         site = F.when(F.col("website").startswith("http"), F.col("website")).otherwise(

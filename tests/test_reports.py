@@ -126,3 +126,20 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_recrawl_list_covers_uncaptured_and_is_consistent(spark, folder, enrichment):
+    t_loc = spark.read.parquet(f"{folder}/search_locations.parquet")
+    work = enrichment.recrawl_work_list(t_loc).collect()
+    never = {(r.kind, r.request_key): r.needed_by for r in work if r.reason == "never_captured"}
+    unc = {(r.kind, r.request_key): r.needed_by for r in enrichment.uncaptured_requests(t_loc).collect()}
+    assert never == unc
+    assert all(r.last_fetched_at is not None for r in work if r.reason != "never_captured")
+
+
+def test_funnel_counts_agree_with_outputs(spark, enrichment):
+    rows = enrichment.funnel_by_state().collect()
+    assert sum(r.places for r in rows) == enrichment.places.count()
+    assert sum(r.with_links for r in rows) == enrichment.links_export.count()
+    shops_with_items = enrichment.menu_export.select("shop_code").distinct().count()
+    assert sum(r.with_items for r in rows) == shops_with_items
