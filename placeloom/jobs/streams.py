@@ -71,3 +71,16 @@ def place_archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     _run(sa.start_place_ingest(stream, f"{base}/places", f"{base}/errors", f"{base}/checkpoint",
                                {"availableNow": True}))
     return current(spark, f"{base}/places", sa.PLACES_SCHEMA)
+
+
+# Reference SQL (DuckDB, tables as views by name): the final tables equal these batch results.
+
+CAPTURE_STREAM_STATUS_WINDOWS_SQL = """
+WITH u AS (
+  SELECT capture_id, any_value(kind) AS kind, any_value(status) AS status, any_value(fetched_at) AS fetched_at
+  FROM web_captures GROUP BY capture_id)
+SELECT kind, date_trunc('hour', fetched_at) AS window_start, CAST(count(*) AS BIGINT) AS captures,
+       CAST(count(*) FILTER (WHERE status = 200) AS BIGINT) AS ok,
+       CAST(count(*) FILTER (WHERE status IS NULL) AS BIGINT) AS raised
+FROM u GROUP BY kind, date_trunc('hour', fetched_at)
+"""

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from placeloom.jobs import captures, schools
+from placeloom.jobs import captures, schools, streams
 
 TABLES = ["nation", "customer", "web_captures", "map_elements", "search_locations", "curated_schools",
           "curated_gaps"]
@@ -28,6 +28,9 @@ CASES = [
     (schools.curated_school_duplicates, schools.CURATED_SCHOOL_DUPLICATES_SQL),
     (schools.location_alias_groups, schools.LOCATION_ALIAS_GROUPS_SQL),
     (schools.gap_counts_by_location, schools.GAP_COUNTS_BY_LOCATION_SQL),
+    (streams.capture_stream_latest, captures.LATEST_CAPTURES_SQL),
+    (streams.capture_stream_status_windows, streams.CAPTURE_STREAM_STATUS_WINDOWS_SQL),
+    (streams.school_directory_stream, schools.SCHOOL_DIRECTORY_FULL_SQL),
 ]
 
 
