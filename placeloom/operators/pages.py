@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.html import PAGE_ROW_SCHEMA, flatten_pages_fn
-from placeloom.session import spread
+from placeloom.session import limit_arrow_batch, spread
+
+# Pages per Arrow batch sent to Python: bodies run to hundreds of KB.
+PAGE_BATCH_ROWS = 256
 
 
 def flatten(pages: DataFrame, anchors: bool = True, anchor_texts: bool = False,
@@ -23,6 +26,7 @@ def flatten(pages: DataFrame, anchors: bool = True, anchor_texts: bool = False,
     """Run the HTML pass over (capture_id, url, body) rows."""
     fn = flatten_pages_fn(anchors=anchors, anchor_texts=anchor_texts, mentions=mentions,
                           full_contexts=full_contexts, menu_flags=menu_flags)
+    limit_arrow_batch(pages.sparkSession, PAGE_BATCH_ROWS)
     return spread(pages.select("capture_id", "url", "body"), "capture_id").mapInArrow(fn, PAGE_ROW_SCHEMA)
 
 
@@ -43,6 +47,7 @@ def raw_page_anchors(pages: DataFrame) -> DataFrame:
     src = pages.filter(F.col("html").isNotNull()).select(
         F.col("page_id").alias("capture_id"), "url", F.col("html").alias("body"))
     fn = flatten_pages_fn(anchors=True, anchor_texts=True, mentions=False)
+    limit_arrow_batch(pages.sparkSession, PAGE_BATCH_ROWS)
     rows = spread(src, "capture_id").mapInArrow(fn, PAGE_ROW_SCHEMA)
     return rows.filter(F.col("href_ord").isNotNull()).select(
         F.col("capture_id").alias("page_id"), F.col("href_ord").alias("anchor_ord"),

@@ -61,3 +61,18 @@ def materialize(df, name: str):
     path = f"{checkpoint_dir(spark)}/placeloom-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_arrow_batch(spark, rows: int) -> None:
+    """Lower the session's Arrow batch size to at most ``rows`` (never raises it).
+
+    Passes that ship page bodies or whole archives to Python would otherwise
+    build batches of 10,000 rows: gigabytes of bodies, past the 2 GB limit of
+    an Arrow string column.  The setting is read when the plan runs.
+    """
+    current = int(spark.conf.get(ARROW_BATCH_ROWS, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(ARROW_BATCH_ROWS, str(rows))

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placeloom.session import limit_arrow_batch
+
 ENTRY_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
     T.StructField("member", T.StringType()),
@@ -56,6 +58,9 @@ CSV_NA_TOKENS = frozenset([
 
 _BATCH_ROWS = 4096
 
+# Archives per Arrow batch sent to Python: each row carries a whole ZIP.
+ARCHIVE_BATCH_ROWS = 16
+
 
 class DecodeError(Exception):
     pass
@@ -220,6 +225,7 @@ def zip_archives(listing: DataFrame) -> DataFrame:
 
 def archive_entries(listing: DataFrame) -> DataFrame:
     """Decode every ``.zip`` row of a binary file listing into entry rows (ENTRY_SCHEMA)."""
+    limit_arrow_batch(listing.sparkSession, ARCHIVE_BATCH_ROWS)
     return zip_archives(listing).mapInArrow(_decode_batches, ENTRY_SCHEMA)
 
 
