@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.plans import restaurant, school
-from placeloom.plans.outputs import read_output
+from placeloom.plans.outputs import read_output, write_output
 from placeloom.session import checkpoint_dir
 from placeloom.sources.tables import Tables
 
@@ -18,8 +18,8 @@ def enrichment_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     base = f"{checkpoint_dir(spark)}/enrichment_run-{uuid.uuid4().hex}"
     prior = f"{base}/prior"
-    t.curated_schools.write.parquet(f"{prior}/{school.SCHOOLS_NAME}")
-    t.curated_gaps.write.parquet(f"{prior}/{school.REPORT_NAME}")
+    write_output(t.curated_schools, f"{prior}/{school.SCHOOLS_NAME}")
+    write_output(t.curated_gaps, f"{prior}/{school.REPORT_NAME}")
     r = restaurant.run(spark, t.place_archives, t.web_captures, t.shop_overrides, f"{base}/restaurant/output")
     s = school.run(spark, t.search_locations, t.web_captures, t.map_elements, prior, f"{base}/school")
     counted = [

@@ -3,9 +3,10 @@
 One entry point takes the export folder and the output folder.  Archives are
 read with Spark's ``binaryFile`` source (only ``*.zip`` directly in the
 folder), decoded once, and the places and skipped-input tables are written
-first.  The places and the flattened pages are persisted because every
-output reads them; each output replaces earlier output and keeps its schema
-when empty.  The missing-shop report goes to the parent of the output folder.
+first; later steps read the written places back.  The flattened pages are
+persisted because every output reads them.  Each output is written as a new
+version that readers take over earlier runs, and keeps its schema when
+empty.  The missing-shop report goes to the parent of the output folder.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from placeloom.operators import places as plc
 from placeloom.operators.enrichment import Enrichment
-from placeloom.plans.outputs import write_output
+from placeloom.plans.outputs import read_output, write_output
 from placeloom.sources.archives import archive_entries
 
 MENU_LABELS = ["Shop Name", "Shop Code (Place Id)", "Name", "Description", "Price"]
@@ -57,10 +58,11 @@ def run(spark: SparkSession, listing: DataFrame, web_captures: DataFrame, rules:
     """Ingest, enrich and write every output; returns the written paths by name."""
     out = output_folder.rstrip("/")
     entries = archive_entries(listing).persist(StorageLevel.MEMORY_AND_DISK)
-    places = plc.dedupe_places(plc.place_rows_cleaned(entries)).persist(StorageLevel.MEMORY_AND_DISK)
+    places = plc.dedupe_places(plc.place_rows_cleaned(entries))
     paths = {"places": f"{out}/places", "place_errors": f"{out}/place_errors"}
     write_output(places, paths["places"], fmt)
     write_output(plc.place_ingest_errors(entries), paths["place_errors"], fmt)
+    places = read_output(spark, paths["places"], fmt).persist(StorageLevel.MEMORY_AND_DISK)
     enr = Enrichment(places, web_captures, rules)
     page_rows = enr.page_rows.persist(StorageLevel.MEMORY_AND_DISK)
     enr.__dict__["page_rows"] = page_rows

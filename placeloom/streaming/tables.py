@@ -1,19 +1,21 @@
 """Upsert targets for streaming jobs: versioned Parquet snapshots, one version per micro-batch.
 
-A batch writes ``<path>/v=<batch_id>`` holding the whole current table: the
-previous version with the batch's updated keys replaced.  Writing is keyed by
-the batch id, so a batch replayed after a failure rewrites the same version,
-and readers always take the highest version.  Partition pruning on ``v``
-keeps reads to one version.
+A batch writes ``<path>/v=<batch_id>-<id>`` holding the whole current table:
+the newest earlier version with the batch's updated keys replaced.  Versions
+are never overwritten or deleted; a batch replayed after a failure writes
+another folder for the same batch id with the same content, and readers take
+the highest complete batch id.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -25,16 +27,20 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append((int(name[2:].split("-")[0]), name))
     return sorted(out)
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The newest complete version (older than ``before`` when given), or an empty table."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    versions = [name for v, name in _versions(spark, path) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{path}/{versions[-1]}")
+
+
+def _version_path(path: str, batch_id: int) -> str:
+    return f"{path}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str], schema: StructType) -> None:
@@ -44,11 +50,11 @@ def upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str], schema:
     cols = [f.name for f in schema.fields]
     new = batch.select(*cols)
     kept = old.join(new.select(*keys), [old[k].eqNullSafe(new[k]) for k in keys], "left_anti")
-    kept.unionByName(new).write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    kept.unionByName(new).write.parquet(_version_path(path, batch_id))
 
 
 def merge_version(merged: DataFrame, batch_id: int, path: str) -> None:
-    merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    merged.write.parquet(_version_path(path, batch_id))
 
 
 def current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

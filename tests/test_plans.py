@@ -6,6 +6,7 @@ import os
 import zipfile
 
 from placeloom.plans import restaurant
+from placeloom.plans.outputs import read_output
 
 CAPTURE_SCHEMA = ("capture_id bigint, kind string, request_key string, status int, content_type string, "
                   "body string, fetched_at timestamp")
@@ -50,25 +51,25 @@ def test_run_writes_labelled_outputs(spark, scratch):
     out = f"{scratch}/restaurant/output"
     paths = restaurant.run(spark, listing, caps, rules, out)
     assert paths["missing_report"] == f"{scratch}/restaurant/missing_report"
-    menu = spark.read.parquet(paths["menu_data"])
+    menu = read_output(spark, paths["menu_data"])
     assert menu.columns == ["item_ord", "Shop Name", "Shop Code (Place Id)", "Name", "Description", "Price"]
     got = {(r["Shop Code (Place Id)"], r["Name"], r["Price"]) for r in menu.collect()}
     assert got == {("s1", "Jasmine Tea", "4.75"), ("s2", "Bagel", "2")}
-    links = spark.read.parquet(paths["External Shop Links Sheet"])
+    links = read_output(spark, paths["External Shop Links Sheet"])
     assert links.columns == ["Shop Name", "Shop Code", "Ubareats Links", "Doordash Links"]
     assert {(r["Shop Code"], r["Ubareats Links"], r["Doordash Links"]) for r in links.collect()} == {
         ("s1", "https://www.ubereats.com/store/lantern/1", ""), ("s2", "", "https://doordash.com/store/oak")}
-    missing = {(r["Shop Code"], r["Failure Reason"]) for r in spark.read.parquet(paths["missing_report"]).collect()}
+    missing = {(r["Shop Code"], r["Failure Reason"]) for r in read_output(spark, paths["missing_report"]).collect()}
     assert missing == {("s3", "Menu Not Found"), ("s3", "Ordering Links Not Found")}
     # A second run replaces the output instead of adding to it.
     restaurant.run(spark, listing, caps, rules, out)
-    assert spark.read.parquet(paths["menu_data"]).count() == 2
+    assert read_output(spark, paths["menu_data"]).count() == 2
 
 
 def test_empty_input_keeps_schemas(spark, scratch):
     listing, caps, rules = _inputs(spark, with_places=False)
     paths = restaurant.run(spark, listing, caps, rules, f"{scratch}/o/output")
     for name in ["menu_data", "ordering_links", "Menu Sheet", "External Shop Links Sheet", "missing_report"]:
-        df = spark.read.parquet(paths[name])
+        df = read_output(spark, paths[name])
         assert df.count() == 0 and len(df.columns) >= 4
         assert os.path.isdir(paths[name])

@@ -44,6 +44,7 @@ def test_fields_classification_and_cap(spark):
 
 def test_prior_rows_win_and_rerun_changes_nothing(spark, scratch):
     from placeloom.plans import school as plan
+    from placeloom.plans.outputs import read_output
     locs = spark.createDataFrame([(0, "Salem")], "loc_ord bigint, location string")
     import datetime
     caps = spark.createDataFrame(
@@ -60,11 +61,11 @@ def test_prior_rows_win_and_rerun_changes_nothing(spark, scratch):
                                   "Description string, `Verification Status` string, Address string, Phone string")
     prior.write.parquet(f"{scratch}/p0/Schools")
     first = plan.run(spark, locs, caps, els, f"{scratch}/p0", f"{scratch}/out1")
-    got = {r["School"]: r for r in spark.read.parquet(first["Schools"]).collect()}
+    got = {r["School"]: r for r in read_output(spark, first["Schools"]).collect()}
     assert got["Elm Academy"]["Description"] == "curated"
     assert set(got) == {"Elm Academy", "Oak School"}
     second = plan.run(spark, locs, caps, els, f"{scratch}/out1", f"{scratch}/out2")
     for name in ("Schools", "Missing Data Report"):
-        a = sorted(map(tuple, spark.read.parquet(first[name]).collect()), key=str)
-        b = sorted(map(tuple, spark.read.parquet(second[name]).collect()), key=str)
+        a = sorted(map(tuple, read_output(spark, first[name]).collect()), key=str)
+        b = sorted(map(tuple, read_output(spark, second[name]).collect()), key=str)
         assert a == b
