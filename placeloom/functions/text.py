@@ -16,13 +16,6 @@ WS = r"[\s\x1c-\x1f]"
 _STRIP = rf"(?U)^{WS}+|{WS}+$"
 _RUNS = rf"(?U){WS}+"
 
-# Cell texts that pandas' CSV reader treats as missing by default.
-CSV_NA_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-    "nan", "null",
-)
-
 # A price mention: a dollar sign, digits and optionally a dot with two digits.
 PRICE_PATTERN = r"\$\d+(?:\.\d{2})?"
 

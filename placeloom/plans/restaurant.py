@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placeloom.operators import places as plc
 from placeloom.operators.enrichment import Enrichment
-from placeloom.plans.outputs import read_output, write_output
+from placeloom.plans.outputs import labelled, read_output, write_output
 from placeloom.sources.archives import archive_entries
 
 MENU_LABELS = ["Shop Name", "Shop Code (Place Id)", "Name", "Description", "Price"]
@@ -43,13 +42,13 @@ def outputs(enr: Enrichment) -> dict[str, DataFrame]:
     links = enr.links_export
     m_cols = ["shop_name", "shop_code", "name", "description", "price"]
     l_cols = ["shop_name", "shop_code", "uber_eats_link", "doordash_link"]
+    missing_cols = ["shop_name", "shop_code", "place_id", "failure_reason"]
     return {
-        "menu_data": menu.select("item_ord", *[F.col(c).alias(x) for c, x in zip(m_cols, MENU_LABELS)]),
-        "ordering_links": links.select(*[F.col(c).alias(x) for c, x in zip(l_cols, LINK_LABELS)]),
-        "Menu Sheet": menu.select("item_ord", *[F.col(c).alias(x) for c, x in zip(m_cols, MENU_SHEET_LABELS)]),
-        "External Shop Links Sheet": links.select(*[F.col(c).alias(x) for c, x in zip(l_cols, LINK_SHEET_LABELS)]),
-        "missing_report": enr.missing_report.select(*[F.col(c).alias(x) for c, x in zip(
-            ["shop_name", "shop_code", "place_id", "failure_reason"], MISSING_LABELS)]),
+        "menu_data": labelled(menu, ["item_ord"] + m_cols, ["item_ord"] + MENU_LABELS),
+        "ordering_links": labelled(links, l_cols, LINK_LABELS),
+        "Menu Sheet": labelled(menu, ["item_ord"] + m_cols, ["item_ord"] + MENU_SHEET_LABELS),
+        "External Shop Links Sheet": labelled(links, l_cols, LINK_SHEET_LABELS),
+        "missing_report": labelled(enr.missing_report, missing_cols, MISSING_LABELS),
     }
 
 

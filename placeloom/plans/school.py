@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from placeloom.operators import captures as cap
 from placeloom.operators import schools as sch
-from placeloom.plans.outputs import read_optional, write_output
+from placeloom.plans.outputs import labelled, read_optional, write_output
 
 SCHOOLS_NAME = "Schools"
 REPORT_NAME = "Missing Data Report"
@@ -69,8 +69,8 @@ def run(spark: SparkSession, locations: DataFrame, web_captures: DataFrame, map_
     prior_report = read_optional(spark, f"{prior_path}/{REPORT_NAME}" if prior_path else None, fmt)
     schools, report = build(locations, web_captures, map_elements, prior_schools, prior_report)
     paths = {SCHOOLS_NAME: f"{output_path}/{SCHOOLS_NAME}", REPORT_NAME: f"{output_path}/{REPORT_NAME}"}
-    write_output(schools.select("sheet_row", *[F.col(c).alias(lbl) for c, lbl in
-                                               zip(sch.SCHOOL_COLUMNS, sch.SCHOOL_LABELS)]), paths[SCHOOLS_NAME], fmt)
-    write_output(report.select("sheet_row", *[F.col(c).alias(lbl) for c, lbl in
-                                              zip(sch.GAP_COLUMNS, sch.GAP_LABELS)]), paths[REPORT_NAME], fmt)
+    write_output(labelled(schools, ["sheet_row"] + sch.SCHOOL_COLUMNS, ["sheet_row"] + sch.SCHOOL_LABELS),
+                 paths[SCHOOLS_NAME], fmt)
+    write_output(labelled(report, ["sheet_row"] + sch.GAP_COLUMNS, ["sheet_row"] + sch.GAP_LABELS),
+                 paths[REPORT_NAME], fmt)
     return paths

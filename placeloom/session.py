@@ -24,14 +24,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register ``spark.checkpoint.dir`` with the context so ``DataFrame.checkpoint`` can use it."""
-    path = checkpoint_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def spread(df, key: str):
     """Spread rows over the cluster's task slots before a CPU-heavy Python pass.
 
