@@ -44,14 +44,14 @@ def capture_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
     base = _scratch(spark, "capture_stream_latest")
     _run(sc.start_latest_captures(_table_stream(spark, folder, "web_captures"), f"{base}/table",
                                   f"{base}/checkpoint", {"availableNow": True}))
-    return current(spark, f"{base}/table", sc.LATEST_SCHEMA)
+    return current(spark, f"{base}/table", sc.LATEST_SCHEMA, ["kind", "request_key"])
 
 
 def capture_stream_status_windows(spark: SparkSession, folder: str) -> DataFrame:
     base = _scratch(spark, "capture_stream_status_windows")
     _run(sc.start_status_windows(_table_stream(spark, folder, "web_captures"), f"{base}/table",
                                  f"{base}/checkpoint", {"availableNow": True}))
-    return current(spark, f"{base}/table", sc.WINDOW_SCHEMA)
+    return current(spark, f"{base}/table", sc.WINDOW_SCHEMA, ["kind", "window_start"])
 
 
 def school_directory_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def school_directory_stream(spark: SparkSession, folder: str) -> DataFrame:
     _run(ss.start_school_directory(areas, _table_stream(spark, folder, "map_elements"), f"{base}/table",
                                    f"{base}/checkpoint", {"availableNow": True}))
     areas.unpersist()
-    return current(spark, f"{base}/table", ss.DIRECTORY_SCHEMA)
+    return current(spark, f"{base}/table", ss.DIRECTORY_SCHEMA, ["school", "city"])
 
 
 def place_archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def place_archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     stream = _table_stream(spark, folder, "place_archives").select("path", "content")
     _run(sa.start_place_ingest(stream, f"{base}/places", f"{base}/errors", f"{base}/checkpoint",
                                {"availableNow": True}))
-    return current(spark, f"{base}/places", sa.PLACES_SCHEMA)
+    return sa.current_places(spark, f"{base}/places")
 
 
 # Reference SQL (DuckDB, tables as views by name): the final tables equal these batch results.

@@ -32,7 +32,8 @@ def test_capture_stream_survives_restart_and_shuffled_arrival(spark, data_dir, s
             q = sc.start_latest_captures(stream, out, ck, {"availableNow": True})
             q.awaitTermination()
             q.stop()
-    assert _rows(current(spark, out, sc.LATEST_SCHEMA)) == _rows(captures.latest_captures(spark, folder))
+    got = current(spark, out, sc.LATEST_SCHEMA, ["kind", "request_key"])
+    assert _rows(got) == _rows(captures.latest_captures(spark, folder))
 
 
 def test_archive_stream_matches_batch_ingest(spark, data_dir, scratch):
@@ -54,6 +55,32 @@ def test_archive_stream_matches_batch_ingest(spark, data_dir, scratch):
     from placeloom.operators import places as plc
     from placeloom.sources.archives import archive_entries
     batch = plc.dedupe_places(plc.place_rows_cleaned(archive_entries(listing.select("path", "content"))))
-    got = current(spark, f"{scratch}/places", sa.PLACES_SCHEMA)
+    got = sa.current_places(spark, f"{scratch}/places")
     strip = lambda df: _rows(df.select("place_id", "name", "address", "city", "state", "website", "member", "row_no"))
     assert strip(got) == strip(batch)
+
+
+def test_change_log_merges_and_compacts(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from placeloom.streaming import tables
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = f"{scratch}/t"
+    for b in range(13):
+        rows = [(f"k{b % 4}", b), ("all", b)]
+        tables.upsert(spark.createDataFrame(rows, schema), b, path, ["k"], schema, compact_every=5)
+    # A replayed batch writes the same rows again under the same batch number.
+    tables.upsert(spark.createDataFrame([("k0", 12), ("all", 12)], schema), 12, path, ["k"], schema, compact_every=5)
+    latest = {r.k: r.v for r in tables.current(spark, path, schema, ["k"]).collect()}
+    assert latest == {"k0": 12, "k1": 9, "k2": 10, "k3": 11, "all": 12}
+    # A first-wins table: values arrive in any order over increasing batches; the smallest v wins.
+    path2 = f"{scratch}/first"
+    for b, v in enumerate([7, 3, 12, 0, 9, 5, 11, 1, 10, 2, 8, 4, 6]):
+        rows = [(f"k{v % 4}", v), ("all", v)]
+        tables.append_changes(spark.createDataFrame(rows, schema), b, path2, schema)
+        if b % 5 == 0 and b > 0:
+            tables.compact(spark, path2, schema, ["k"], b, F.col("v"))
+    first = {r.k: r.v for r in tables.current(spark, path2, schema, ["k"], F.col("v")).collect()}
+    assert first == {"k0": 0, "k1": 1, "k2": 2, "k3": 3, "all": 0}
