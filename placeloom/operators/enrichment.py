@@ -161,13 +161,18 @@ class Enrichment:
 
     @cached_property
     def missing_report(self) -> DataFrame:
+        """One row per place and failure reason.
+
+        Places are unique by place_id and the two reasons are disjoint, so the
+        rows are distinct without a dedupe shuffle.
+        """
         p = self.places.select("place_id", "name")
         no_menu = p.join(self.menu_export.select(F.col("shop_code").alias("place_id")), "place_id", "left_anti")
         no_link = p.join(self.links_export.select(F.col("shop_code").alias("place_id")), "place_id", "left_anti")
         rows = no_menu.select("name", "place_id", F.lit(MENU_NOT_FOUND).alias("failure_reason")).unionByName(
             no_link.select("name", "place_id", F.lit(LINKS_NOT_FOUND).alias("failure_reason")))
         return rows.select(F.col("name").alias("shop_name"), F.col("place_id").alias("shop_code"),
-                           "place_id", "failure_reason").distinct()
+                           "place_id", "failure_reason")
 
     # -- reports
     def shop_menu_summary(self) -> DataFrame:
