@@ -163,7 +163,8 @@ def decode_archive(archive: str, content: bytes) -> Iterator[tuple]:
     """Entry tuples (see ENTRY_SCHEMA) for one archive."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        infos = [i for i in zf.infolist() if not i.is_dir()]
+        # A name stored twice keeps its later entry, as extracting the archive would.
+        infos = list({i.filename: i for i in zf.infolist() if not i.is_dir()}.values())
         payloads = {}
         for info in infos:
             fmt = member_format(info.filename)

@@ -85,3 +85,16 @@ def test_explicit_roles_override_substring_rules(spark):
     assert default.name == "Kent"
     mapped = plc.place_rows_cleaned(entries, {"county_name": None, "name": "name"}).first()
     assert mapped.name == "Oak"
+
+
+def test_repeated_member_name_keeps_the_later_entry(spark):
+    import warnings
+    buf = io.BytesIO()
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr("a.csv", b"place_id,name\np1,Old\n")
+            z.writestr("a.csv", b"place_id,name\np1,New\n")
+    entries = arc.archive_entries(_listing(spark, {"file:/x/d.zip": buf.getvalue()}))
+    assert arc.archive_member_listing(entries).count() == 1
+    assert plc.place_rows_cleaned(entries).first().name == "New"
