@@ -240,3 +240,82 @@ SELECT l.loc_ord, l.location, coalesce(a.outcome = 'resolved', false) AS resolve
 FROM search_locations l LEFT JOIN areas a ON a.loc_ord = l.loc_ord LEFT JOIN c ON c.loc_ord = l.loc_ord
 GROUP BY l.loc_ord, l.location, a.outcome
 """
+
+GEOCODE_HIT_AMBIGUITY_SQL = f"""
+WITH latest AS ({LATEST_CAPTURES_SQL}),
+b AS (SELECT capture_id, any_value(body) AS body FROM web_captures WHERE kind = 'geocode' GROUP BY capture_id),
+v AS (SELECT capture_id, CASE WHEN json_valid(body) THEN body END AS jb FROM b),
+areas AS ({AREA_RESOLUTION_SQL}),
+h AS (
+  SELECT l.loc_ord, CAST(json_array_length(v.jb) AS INTEGER) AS hits,
+         json_extract_string(v.jb, '$[0].osm_type') AS first_type
+  FROM search_locations l
+  JOIN latest c ON c.kind = 'geocode' AND c.request_key = l.location
+  JOIN v ON v.capture_id = c.capture_id
+  WHERE json_type(v.jb) = 'ARRAY')
+SELECT a.loc_ord, a.location, h.hits, h.first_type
+FROM areas a JOIN h ON h.loc_ord = a.loc_ord
+WHERE a.outcome = 'resolved' AND (h.hits >= 2 OR h.first_type IS NULL OR h.first_type <> 'relation')
+"""
+
+_AREA_ELEMENTS = f"""
+areas AS ({AREA_RESOLUTION_SQL}),
+first_loc AS (SELECT area_id, arg_min(location, loc_ord) AS location FROM areas
+              WHERE outcome = 'resolved' GROUP BY area_id),
+e AS (SELECT DISTINCT area_id, osm_type, osm_id, seq, tags FROM map_elements
+      WHERE tags['amenity'] = 'school' AND tags['name'] IS NOT NULL AND tags['name'] <> ''),
+el AS (
+  SELECT e.area_id, e.osm_type, e.osm_id, e.seq,
+         e.tags['name'] AS school,
+         coalesce(e.tags['website'], '') AS website,
+         coalesce(e.tags['phone'], e.tags['contact:phone'], '') AS phone,
+         array_to_string(list_filter([coalesce(e.tags['addr:housenumber'], ''), coalesce(e.tags['addr:street'], ''),
+                                      coalesce(e.tags['addr:city'], f.location), coalesce(e.tags['addr:postcode'], '')],
+                                     lambda x: x <> ''), ', ') AS address
+  FROM e JOIN first_loc f ON f.area_id = e.area_id)"""
+
+SCHOOL_CATEGORY_COUNTS_SQL = f"""
+WITH {_AREA_ELEMENTS},
+c AS (SELECT *, CASE WHEN lower(school) LIKE '%private%' THEN 'Private Schools'
+                     WHEN lower(school) LIKE '%public%' OR lower(school) LIKE '%high school%' THEN 'Public Schools'
+                     ELSE 'Schools' END AS category FROM el)
+SELECT area_id, category, CAST(count(*) AS BIGINT) AS schools,
+       CAST(count(*) FILTER (WHERE website <> '' AND phone <> '') AS BIGINT) AS verified
+FROM c GROUP BY area_id, category
+"""
+
+SCHOOL_CONTACT_COMPLETENESS_SQL = f"""
+WITH {_AREA_ELEMENTS}
+SELECT area_id, CAST(count(*) AS BIGINT) AS schools,
+       CAST(count(*) FILTER (WHERE website <> '') AS BIGINT) AS with_website,
+       CAST(count(*) FILTER (WHERE phone <> '') AS BIGINT) AS with_phone,
+       CAST(count(*) FILTER (WHERE address <> '') AS BIGINT) AS with_address,
+       CAST(count(*) FILTER (WHERE website <> '' AND phone <> '' AND address <> '') AS BIGINT) AS complete
+FROM el GROUP BY area_id
+"""
+
+CURATED_VS_OSM_CHANGES_SQL = f"""
+WITH n AS ({NEW_SCHOOL_ROWS_SQL}),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY school, city ORDER BY sheet_row) AS rn
+                     FROM curated_schools) WHERE rn = 1),
+q AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY school, city ORDER BY loc_ord, rank) AS rn
+                     FROM n) WHERE rn = 1),
+j AS (SELECT p.school, p.city,
+             [('category', p.category, q.category), ('website', p.website, q.website),
+              ('description', p.description, q.description),
+              ('verification_status', p.verification_status, q.verification_status),
+              ('address', p.address, q.address), ('phone', p.phone, q.phone)] AS pairs
+      FROM p JOIN q ON p.school IS NOT DISTINCT FROM q.school AND p.city IS NOT DISTINCT FROM q.city),
+u AS (SELECT school, city, unnest(pairs) AS d FROM j)
+SELECT school, city, d[1] AS field, d[2] AS prior_value, d[3] AS new_value
+FROM u WHERE coalesce(d[2], '') <> coalesce(d[3], '')
+"""
+
+STALE_GAP_ROWS_SQL = f"""
+WITH c AS ({CAPPED_LOCATION_SCHOOLS_SQL})
+SELECT g.sheet_row, g.location, g.school_name, g.missing_fields
+FROM curated_gaps g
+WHERE g.school_name IS NOT NULL AND g.school_name <> 'N/A'
+  AND EXISTS (SELECT 1 FROM c WHERE c.location = g.location AND c.school = g.school_name
+              AND c.website <> '' AND c.phone <> '' AND c.address <> '')
+"""

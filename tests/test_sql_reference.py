@@ -28,6 +28,11 @@ CASES = [
     (schools.curated_school_duplicates, schools.CURATED_SCHOOL_DUPLICATES_SQL),
     (schools.location_alias_groups, schools.LOCATION_ALIAS_GROUPS_SQL),
     (schools.gap_counts_by_location, schools.GAP_COUNTS_BY_LOCATION_SQL),
+    (schools.geocode_hit_ambiguity, schools.GEOCODE_HIT_AMBIGUITY_SQL),
+    (schools.school_category_counts, schools.SCHOOL_CATEGORY_COUNTS_SQL),
+    (schools.school_contact_completeness, schools.SCHOOL_CONTACT_COMPLETENESS_SQL),
+    (schools.curated_vs_osm_changes, schools.CURATED_VS_OSM_CHANGES_SQL),
+    (schools.stale_gap_rows, schools.STALE_GAP_ROWS_SQL),
     (streams.capture_stream_latest, captures.LATEST_CAPTURES_SQL),
     (streams.capture_stream_status_windows, streams.CAPTURE_STREAM_STATUS_WINDOWS_SQL),
     (streams.school_directory_stream, schools.SCHOOL_DIRECTORY_FULL_SQL),
