@@ -69,3 +69,21 @@ def test_prior_rows_win_and_rerun_changes_nothing(spark, scratch):
         a = sorted(map(tuple, read_output(spark, first[name]).collect()), key=str)
         b = sorted(map(tuple, read_output(spark, second[name]).collect()), key=str)
         assert a == b
+
+
+def test_stale_gap_rows_flags_contradicted_prior_rows(spark):
+    areas = spark.createDataFrame([(0, "Salem", 3600000042, "resolved")], AREA_SCHEMA)
+    elements = spark.createDataFrame([
+        (3600000042, 1, "node", 1, {"amenity": "school", "name": "Oak School", "website": "w", "phone": "p"}),
+        (3600000042, 2, "node", 2, {"amenity": "school", "name": "Elm School"}),
+    ], EL_SCHEMA)
+    capped = sch.capped_location_schools(areas, elements)
+    gaps = spark.createDataFrame([
+        (0, "Salem", "Oak School", "Phone", "Data not provided by OpenStreetMap"),
+        (1, "Salem", "Elm School", "Website", None),
+        (2, "Salem", "N/A", "All", None),
+        (3, "Boston", "Oak School", "Phone", None),
+        (4, "Salem", None, "Phone", None),
+    ], "sheet_row bigint, location string, school_name string, missing_fields string, reason string")
+    got = [tuple(r) for r in sch.stale_gap_rows(gaps, capped).collect()]
+    assert got == [(0, "Salem", "Oak School", "Phone")]
