@@ -26,8 +26,8 @@ def test_thousands_separator_stops_the_price():
 def test_void_elements_do_not_open_and_stray_end_tags_are_ignored():
     doc = parse("<div>a<br>b</span><p>c</div>d")
     assert doc.nodes == ["a", "b", "c", "d"]
-    div = [e for e in [doc.root]]
-    assert div  # document exists
+    div = next(e for e in [*doc.anchors, doc.root] if e is doc.root)
+    assert (div.start, div.end) == (0, 4)
     rows = _mentions("<div><p>$5</div>$6")
     # $5's ancestors: p, div, document; $6 sits directly in the document.
     assert [len(r[2]) for r in rows] == [3, 1]
