@@ -30,11 +30,13 @@ def search_result_anchors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_link_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return enrichment(spark, folder).candidates
+    e = enrichment(spark, folder)
+    return lk.platform_link_candidates(e.requests, e.anchors, e.fallback)
 
 
 def validated_platform_links(spark: SparkSession, folder: str) -> DataFrame:
-    return enrichment(spark, folder).validated
+    e = enrichment(spark, folder)
+    return lk.validate_links(e.candidates, e.latest)
 
 
 def override_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +73,8 @@ def menu_link_choice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def menu_page_choice(spark: SparkSession, folder: str) -> DataFrame:
-    return enrichment(spark, folder).menu_pages
+    e = enrichment(spark, folder)
+    return mn.menu_page_choice(e.homes, e.menu_links, e.latest)
 
 
 def price_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +86,8 @@ def menu_item_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_menu_items(spark: SparkSession, folder: str) -> DataFrame:
-    return enrichment(spark, folder).page_items
+    e = enrichment(spark, folder)
+    return mn.page_menu_items(e.item_candidates)
 
 
 def menu_pages_without_items(spark: SparkSession, folder: str) -> DataFrame:
