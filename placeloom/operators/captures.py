@@ -119,9 +119,9 @@ def capture_status_summary(web_captures: DataFrame) -> DataFrame:
 def capture_freshness(web_captures: DataFrame, max_age_days: int = 30) -> DataFrame:
     """Per kind, requests whose latest capture is older than ``max_age_days`` before the newest, or raised."""
     latest = capture_index(web_captures)
-    newest = web_captures.agg(F.max("fetched_at").alias("newest"))
-    cutoff = F.col("newest") - F.make_dt_interval(F.lit(max_age_days))
-    flagged = latest.crossJoin(F.broadcast(newest)).select(
+    newest = web_captures.agg(F.max("fetched_at")).scalar()
+    cutoff = newest - F.make_dt_interval(F.lit(max_age_days))
+    flagged = latest.select(
         "kind",
         (F.col("fetched_at") < cutoff).alias("stale"),
         F.col("status").isNull().alias("raised"),
@@ -155,7 +155,7 @@ def top_capture_hosts(web_captures: DataFrame, top: int = 20) -> DataFrame:
     caps = unique_captures(web_captures.filter(F.col("kind").isin("head", "get")), body_chars=False)
     hosts = caps.select(url_host(F.col("request_key")).alias("host")).filter(F.col("host").isNotNull())
     counts = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
+    total = counts.agg(F.sum("n")).scalar()
     top_hosts = counts.orderBy(F.col("n").desc(), F.col("host").asc()).limit(top)
-    return top_hosts.crossJoin(F.broadcast(total)).select(
-        "host", F.col("n").cast("double").alias("captures"), (F.col("n") / F.col("total")).alias("share"))
+    return top_hosts.select(
+        "host", F.col("n").cast("double").alias("captures"), (F.col("n") / total).alias("share"))

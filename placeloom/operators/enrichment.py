@@ -293,10 +293,10 @@ class Enrichment:
 
         The cutoff is ``max_age_days`` before the newest capture in the log.
         """
-        newest = self.web_captures.agg(F.max("fetched_at").alias("newest"))
+        newest = self.web_captures.agg(F.max("fetched_at")).scalar()
         idx = self.latest.select("kind", "request_key", "status", "fetched_at")
-        j = self.needed_requests(locations).join(idx, ["kind", "request_key"], "left").crossJoin(F.broadcast(newest))
-        cutoff = F.col("newest") - F.make_dt_interval(F.lit(max_age_days))
+        j = self.needed_requests(locations).join(idx, ["kind", "request_key"], "left")
+        cutoff = newest - F.make_dt_interval(F.lit(max_age_days))
         reason = (F.when(F.col("fetched_at").isNull(), "never_captured")
                   .when(F.col("status").isNull(), "raised")
                   .when(F.col("fetched_at") < cutoff, "stale"))

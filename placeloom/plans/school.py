@@ -41,12 +41,12 @@ def prior_table(df: DataFrame | None, columns: list[str], labels: list[str]) ->
 
 def _with_sheet_row(out: DataFrame, prior: DataFrame | None) -> DataFrame:
     if prior is None:
-        base = out.sparkSession.range(1).select(F.lit(-1).cast("bigint").alias("_base"))
+        base = F.lit(-1).cast("bigint")
     else:
-        base = prior.agg(F.coalesce(F.max("sheet_row"), F.lit(-1)).cast("bigint").alias("_base"))
+        base = prior.agg(F.coalesce(F.max("sheet_row"), F.lit(-1)).cast("bigint")).scalar()
     o = F.col("_o")
-    row = F.when(o["src"] == 0, o["a"]).otherwise(F.col("_base") + 1 + o["a"] * (CAP + 1) + o["b"])
-    return out.crossJoin(F.broadcast(base)).withColumn("sheet_row", row).drop("_base", "_o")
+    row = F.when(o["src"] == 0, o["a"]).otherwise(base + 1 + o["a"] * (CAP + 1) + o["b"])
+    return out.withColumn("sheet_row", row).drop("_o")
 
 
 def build(locations: DataFrame, web_captures: DataFrame, map_elements: DataFrame,
