@@ -209,15 +209,21 @@ class Enrichment:
             self.places.select(F.col("place_id").alias("shop_code"), "state", "city"), "shop_code", "inner")
 
     def menu_price_stats_by_city(self) -> DataFrame:
+        """Per (state, city): items, shops, and the least, greatest and mean readable price.
+
+        Extremes are kept exact as decimals and rounded half up to cents; a
+        value too wide for the output type becomes NULL instead of failing.
+        """
         m = self._menu_with_place()
-        val = F.when(F.col("price").rlike(READABLE_PRICE), F.col("price").try_cast("decimal(38,10)"))
-        m = m.withColumn("_v", val)
+        readable = F.col("price").rlike(READABLE_PRICE)
+        m = m.withColumn("_v", F.when(readable, F.col("price").try_cast("decimal(38,10)")))
+        m = m.withColumn("_d", F.when(readable, F.col("price").try_cast("double")))
         return m.groupBy("state", "city").agg(
             F.count(F.lit(1)).cast("bigint").alias("items"),
             F.count_distinct("shop_code").cast("bigint").alias("shops"),
-            F.round(F.min("_v"), 2).cast("decimal(12,2)").alias("min_price"),
-            F.round(F.max("_v"), 2).cast("decimal(12,2)").alias("max_price"),
-            F.avg(F.col("_v").cast("double")).alias("avg_price"),
+            F.round(F.min("_v"), 2).try_cast("decimal(12,2)").alias("min_price"),
+            F.round(F.max("_v"), 2).try_cast("decimal(12,2)").alias("max_price"),
+            F.avg("_d").alias("avg_price"),
         )
 
     def menu_price_quantiles_by_city(self, accuracy: int = 10_000) -> DataFrame:

@@ -143,3 +143,22 @@ def test_funnel_counts_agree_with_outputs(spark, enrichment):
     assert sum(r.with_links for r in rows) == enrichment.links_export.count()
     shops_with_items = enrichment.menu_export.select("shop_code").distinct().count()
     assert sum(r.with_items for r in rows) == shops_with_items
+
+
+def test_price_stats_round_half_up_and_tolerate_wide_values(spark):
+    from placeloom.operators.enrichment import Enrichment
+
+    e = Enrichment(spark.createDataFrame([("a", "A", "", "Salem", "MA", "")],
+                                         "place_id string, name string, address string, city string, "
+                                         "state string, website string"),
+                   spark.createDataFrame([], "capture_id bigint, kind string, request_key string, status int, "
+                                             "content_type string, body string, fetched_at timestamp"))
+    e.__dict__["menu_export"] = spark.createDataFrame(
+        [("A", "a", 0, "x", "", "1.005"), ("A", "a", 1, "y", "", "2.5"), ("A", "a", 2, "z", "", "n/a"),
+         ("A", "a", 3, "w", "", "123456789012345")],
+        "shop_name string, shop_code string, item_ord int, name string, description string, price string")
+    row = e.menu_price_stats_by_city().first()
+    assert (row.items, row.shops) == (4, 1)
+    assert str(row.min_price) == "1.01"
+    assert row.max_price is None
+    assert abs(row.avg_price - (1.005 + 2.5 + 123456789012345) / 3) < 1e-3
