@@ -118,14 +118,23 @@ def test_each_shop_has_a_menu_or_a_menu_gap_never_both(spark, enrichment):
 
 
 def test_results_do_not_depend_on_partitioning(spark, folder):
-    a = sorted(map(tuple, restaurant.restaurant_menu_export(spark, folder).collect()), key=str)
+    from placeloom.jobs.places import places
+    from placeloom.operators.enrichment import Enrichment
+    from placeloom.sources.tables import Tables
+
+    def fresh_menu():
+        t = Tables(spark, folder)
+        e = Enrichment(places(t), t.web_captures, t.shop_overrides)
+        return sorted(map(tuple, e.menu_export.collect()), key=str)
+
+    a = fresh_menu()
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        b = sorted(map(tuple, restaurant.restaurant_menu_export(spark, folder).collect()), key=str)
+        b = fresh_menu()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
-    assert a == b
+    assert a == b and len(a) > 0
 
 
 def test_recrawl_list_covers_uncaptured_and_is_consistent(spark, folder, enrichment):
