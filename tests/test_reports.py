@@ -174,6 +174,7 @@ def test_price_stats_round_half_up_and_tolerate_wide_values(spark):
 
 
 def test_enrichment_is_rebuilt_when_inputs_change(spark, data_dir, scratch):
+    import os
     import shutil
 
     src = f"{data_dir}/sf0.001"
@@ -184,7 +185,7 @@ def test_enrichment_is_rebuilt_when_inputs_change(spark, data_dir, scratch):
     rules = spark.read.parquet(f"{src}/shop_overrides.parquet").limit(0)
     rules.write.parquet(f"{scratch}/rules-empty")
     # Replace the rule table with an empty one of the same schema.
-    empty = [f for f in __import__("os").listdir(f"{scratch}/rules-empty") if f.endswith(".parquet")][0]
+    empty = [f for f in os.listdir(f"{scratch}/rules-empty") if f.endswith(".parquet")][0]
     shutil.copy(f"{scratch}/rules-empty/{empty}", f"{scratch}/shop_overrides.parquet")
     second = restaurant.enrichment(spark, scratch)
     assert second is not first
