@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from placeloom.jobs.captures import LATEST_CAPTURES_SQL
 from placeloom.operators import captures as cap
 from placeloom.operators import schools as sch
+from placeloom.session import materialize
 from placeloom.sources.tables import Tables
 
 
 def _areas(t: Tables) -> DataFrame:
+    """Resolved locations, written once under spark.checkpoint.dir.
+
+    The table has one row per searched location; read back from its files it
+    carries its real size, so the planner can broadcast it into the join with
+    the much larger map elements instead of shuffling them.
+    """
     latest = cap.capture_index(t.web_captures)
-    return sch.area_resolution(t.search_locations, latest, t.web_captures)
+    return materialize(sch.area_resolution(t.search_locations, latest, t.web_captures), "areas")
 
 
 def _capped(t: Tables) -> DataFrame:
