@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from placeloom.operators import captures as cap
 from placeloom.operators import schools as sch
 from placeloom.plans.outputs import labelled, read_optional, write_output
+from placeloom.session import materialize
 
 SCHOOLS_NAME = "Schools"
 REPORT_NAME = "Missing Data Report"
@@ -53,7 +54,7 @@ def build(locations: DataFrame, web_captures: DataFrame, map_elements: DataFrame
           prior_schools: DataFrame | None, prior_report: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """(schools, report) with snake_case columns and a sheet_row ordinal."""
     latest = cap.capture_index(web_captures)
-    areas = sch.area_resolution(locations, latest, web_captures)
+    areas = materialize(sch.area_resolution(locations, latest, web_captures), "areas")
     capped = sch.capped_location_schools(areas, map_elements, CAP)
     ps = prior_table(prior_schools, sch.SCHOOL_COLUMNS, sch.SCHOOL_LABELS)
     pr = prior_table(prior_report, sch.GAP_COLUMNS, sch.GAP_LABELS)

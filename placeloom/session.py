@@ -32,8 +32,13 @@ def spread(df, key: str):
     pass runs in parallel; otherwise the input partitioning is kept and no
     shuffle is added.  The check reads only the planned partition count.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        planned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input partitioning.
+        return df
+    if planned < slots:
         return df.repartition(slots, key)
     return df
 
