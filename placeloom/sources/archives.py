@@ -22,7 +22,7 @@ import csv
 import io
 import json
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,30 +75,56 @@ def member_format(name: str) -> str | None:
     return None
 
 
-def decode_csv(data: bytes) -> tuple[list[str], list[list[str | None]]]:
-    """Header and rows of a UTF-8 CSV member; missing tokens become None."""
+def _csv_text(data: bytes) -> str:
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError as exc:
         raise DecodeError("not utf-8") from exc
-    if text.startswith("\ufeff"):
-        text = text[1:]
+    return text[1:] if text.startswith("\ufeff") else text
+
+
+def _csv_rows(text: str) -> Iterator[list[str]]:
     try:
-        rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        for r in csv.reader(io.StringIO(text, newline="")):
+            if r:
+                yield r
     except csv.Error as exc:
         raise DecodeError(str(exc)) from exc
-    if not rows:
+
+
+def scan_csv(data: bytes) -> tuple[list[str], int, Callable[[], Iterator[list[str | None]]]]:
+    """Validate a CSV member in one pass; return its header, record count and a re-reader.
+
+    Missing tokens become None and short rows are padded; a row longer than
+    the header, a missing header or invalid UTF-8 spoils the member.  Nothing
+    but the text is held, so a large member costs its size once.
+    """
+    text = _csv_text(data)
+    rows = _csv_rows(text)
+    header = next(rows, None)
+    if header is None:
         raise DecodeError("no header")
-    header = rows[0]
     width = len(header)
-    out = []
-    for r in rows[1:]:
+    n = 0
+    for r in rows:
         if len(r) > width:
             raise DecodeError("row longer than header")
-        vals = [None if c in CSV_NA_TOKENS else c for c in r]
-        vals.extend([None] * (width - len(vals)))
-        out.append(vals)
-    return header, out
+        n += 1
+
+    def records() -> Iterator[list[str | None]]:
+        it = _csv_rows(text)
+        next(it)
+        for r in it:
+            vals = [None if c in CSV_NA_TOKENS else c for c in r]
+            vals.extend([None] * (width - len(vals)))
+            yield vals
+    return header, n, records
+
+
+def decode_csv(data: bytes) -> tuple[list[str], list[list[str | None]]]:
+    """Header and rows of a UTF-8 CSV member; missing tokens become None."""
+    header, _, records = scan_csv(data)
+    return header, list(records())
 
 
 class _Num(str):
@@ -133,48 +159,68 @@ def _loads(s: str):
     return json.loads(s, parse_int=_Num, parse_float=_Num, parse_constant=lambda c: _Num(c))
 
 
-def decode_json(data: bytes) -> tuple[list[str], list[list[str | None]]]:
-    """Header (union of keys, first-seen order) and rows of a JSON or JSON-lines member."""
+def scan_json(data: bytes) -> tuple[list[str], int, Callable[[], Iterator[list[str | None]]]]:
+    """Validate a JSON or JSON-lines member; return its header (keys in first-seen order), count and a re-reader.
+
+    JSON lines are parsed once to validate and collect keys and again to emit,
+    so only the text is held; an array must be parsed whole.
+    """
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError as exc:
         raise DecodeError("not utf-8") from exc
+    header: dict[str, None] = {}
     try:
         if text[:1] == "[":
             objs = _loads(text)
             if not isinstance(objs, list):
                 raise DecodeError("not an array")
+
+            def source() -> Iterator:
+                return iter(objs)
         else:
-            lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
-            objs = [_loads(line) for line in lines if line.strip()]
+            lines = text.replace("\r\n", "\n").replace("\r", "\n")
+
+            def source() -> Iterator:
+                return (_loads(ln) for ln in lines.split("\n") if ln.strip())
+        n = 0
+        for o in source():
+            if not isinstance(o, dict):
+                raise DecodeError("record is not an object")
+            for k in o:
+                header.setdefault(k, None)
+            n += 1
     except ValueError as exc:
         raise DecodeError(str(exc)) from exc
-    header: dict[str, None] = {}
-    for o in objs:
-        if not isinstance(o, dict):
-            raise DecodeError("record is not an object")
-        for k in o:
-            header.setdefault(k, None)
     cols = list(header)
-    return cols, [[_json_text(o.get(c)) for c in cols] for o in objs]
+
+    def records() -> Iterator[list[str | None]]:
+        for o in source():
+            yield [_json_text(o.get(c)) for c in cols]
+    return cols, n, records
+
+
+def decode_json(data: bytes) -> tuple[list[str], list[list[str | None]]]:
+    """Header (union of keys, first-seen order) and rows of a JSON or JSON-lines member."""
+    cols, _, records = scan_json(data)
+    return cols, list(records())
 
 
 def decode_archive(archive: str, content: bytes) -> Iterator[tuple]:
-    """Entry tuples (see ENTRY_SCHEMA) for one archive."""
+    """Entry tuples (see ENTRY_SCHEMA) for one archive.
+
+    Every member must extract, decoded or not, or the whole archive is bad;
+    that check streams each member without keeping it.  Members are then
+    decoded one at a time.
+    """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         # A name stored twice keeps its later entry, as extracting the archive would.
         infos = list({i.filename: i for i in zf.infolist() if not i.is_dir()}.values())
-        payloads = {}
         for info in infos:
-            fmt = member_format(info.filename)
-            if fmt is not None:
-                payloads[info.filename] = zf.read(info)
-            else:
-                # Extraction must succeed for every member, decoded or not.
-                with zf.open(info) as fh:
-                    while fh.read(1 << 20):
-                        pass
+            with zf.open(info) as fh:
+                while fh.read(1 << 20):
+                    pass
     except Exception:
         yield (archive, None, None, None, "bad_archive", None, None, None, None)
         return
@@ -186,14 +232,13 @@ def decode_archive(archive: str, content: bytes) -> Iterator[tuple]:
             yield (archive, name, None, size, None, None, None, None, None)
             continue
         try:
-            cols, rows = (decode_csv if fmt == "csv" else decode_json)(payloads[name])
+            cols, n, records = (scan_csv if fmt == "csv" else scan_json)(zf.read(info))
         except DecodeError:
             yield (archive, name, fmt, size, "bad_csv" if fmt == "csv" else "bad_json",
                    None, None, None, None)
             continue
-        n = len(rows)
         yield (archive, name, fmt, size, None, n, None, cols, None)
-        for i, vals in enumerate(rows):
+        for i, vals in enumerate(records()):
             yield (archive, name, fmt, size, None, n, i, cols, vals)
 
 
