@@ -9,26 +9,32 @@ from placeloom.sources.tables import Tables
 
 
 def latest_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The effective response of every request: its latest capture, with body size and capture count."""
     return cap.latest_captures(Tables(spark, folder).web_captures)
 
 
 def capture_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose repeated captures disagree in outcome, for recrawl and audit."""
     return cap.capture_conflicts(Tables(spark, folder).web_captures)
 
 
 def capture_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures, requests and latest outcomes per request kind and HTTP status."""
     return cap.capture_status_summary(Tables(spark, folder).web_captures)
 
 
 def capture_freshness(spark: SparkSession, folder: str, max_age_days: int = 30) -> DataFrame:
+    """Per request kind, requests whose latest capture is stale or raised and need a recrawl."""
     return cap.capture_freshness(Tables(spark, folder).web_captures, max_age_days)
 
 
 def capture_body_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Body sizes of the latest captures per kind, to plan for long pages."""
     return cap.capture_body_size_profile(Tables(spark, folder).web_captures)
 
 
 def approx_top_capture_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """The hosts with the most page captures (HEAD and GET): the hot keys of joins on captures."""
     return cap.top_capture_hosts(Tables(spark, folder).web_captures)
 
 

@@ -55,138 +55,169 @@ def enrichment(spark: SparkSession, folder: str, full_contexts: bool = False) ->
 
 
 def search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The platform search query of every place and platform, with its captured search status."""
     return enrichment(spark, folder).requests
 
 
 def search_result_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Result links of every captured search page, with redirect links unwrapped."""
     t = Tables(spark, folder)
     return lk.search_result_anchors(t.web_captures, capture_index(t.web_captures))
 
 
 def platform_link_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per place and platform, the first ordering-link candidate from results or the page text."""
     e = enrichment(spark, folder)
     return lk.platform_link_candidates(e.requests, e.anchors, e.fallback)
 
 
 def validated_platform_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates whose captured HEAD, or HEAD then GET, check returned 200."""
     e = enrichment(spark, folder)
     return lk.validate_links(e.candidates, e.latest)
 
 
 def override_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Places matched by a caller's override rule, with the winning rule."""
     t = Tables(spark, folder)
     return ov.override_matches(places(t), t.shop_overrides)
 
 
 def override_rule_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per override rule, how many places it wins and how many it matches but loses."""
     t = Tables(spark, folder)
     return ov.override_rule_usage(places(t), t.shop_overrides)
 
 
 def link_validation_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform, places searched, candidates found by source, and validation outcomes."""
     e = enrichment(spark, folder)
     return lk.link_validation_funnel(e.remaining, e.requests, e.candidates, e.validated)
 
 
 def platform_cross_domain_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Fallback links that name another platform's domain, and whether they validated."""
     e = enrichment(spark, folder)
     return lk.platform_cross_domain_links(e.candidates, e.validated)
 
 
 def platform_presence_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and platform, places with a candidate and with a validated link."""
     e = enrichment(spark, folder)
     return lk.platform_presence_by_state(e.remaining, e.candidates, e.validated)
 
 
 def home_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's home page URL as built from its website, and whether its capture loaded."""
     return enrichment(spark, folder).homes
 
 
 def menu_link_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """The menu link found on each loaded home page, resolved to an absolute URL."""
     return enrichment(spark, folder).menu_links
 
 
 def menu_page_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop, which captured page its menu comes from under the one-hop rule."""
     e = enrichment(spark, folder)
     return mn.menu_page_choice(e.homes, e.menu_links, e.latest)
 
 
 def price_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price mention on the chosen pages with the texts of its three nearest ancestors."""
     return enrichment(spark, folder, full_contexts=True).mentions
 
 
 def menu_item_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """A named menu item candidate per price mention, from its nearest usable ancestor."""
     return enrichment(spark, folder).item_candidates
 
 
 def page_menu_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu items of each chosen page: first fifteen candidates, then first per name and price."""
     e = enrichment(spark, folder)
     return mn.page_menu_items(e.item_candidates)
 
 
 def menu_pages_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen menu pages that yield no items, for parser or crawl follow-up."""
     e = enrichment(spark, folder)
     return mn.menu_pages_without_items(e.menu_pages, e.page_items, latest_captures(e.web_captures))
 
 
 def restaurant_menu_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu items per shop: override items, or the items of the shop's chosen page."""
     return enrichment(spark, folder).menu_export
 
 
 def restaurant_links_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Shops with an Uber Eats or DoorDash ordering link, from overrides or validated results."""
     return enrichment(spark, folder).links_export
 
 
 def restaurant_missing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Shops that ended without menu items or without ordering links."""
     return enrichment(spark, folder).missing_report
 
 
 def shop_menu_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop, where its menu came from and how many (priced) items it got."""
     return enrichment(spark, folder).shop_menu_summary()
 
 
 def link_coverage_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and city, shops with links, with menus, with both and with neither."""
     return enrichment(spark, folder).link_coverage_by_city()
 
 
 def menu_price_stats_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and city, item counts and the range and mean of readable prices."""
     return enrichment(spark, folder).menu_price_stats_by_city()
 
 
 def menu_price_quantiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile menu prices per state and city."""
     return enrichment(spark, folder).menu_price_quantiles_by_city()
 
 
 def menu_item_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred menu item names offered by the most shops."""
     return enrichment(spark, folder).menu_item_popularity()
 
 
 def menu_price_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Items a shop lists under one name at several prices."""
     return enrichment(spark, folder).menu_price_variants()
 
 
 def approx_distinct_menu_items_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct (name, price) menu items per state, in one cheap pass."""
     return enrichment(spark, folder).approx_distinct_menu_items_by_state()
 
 
 def uncaptured_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests the runs need that were never captured: the next crawl's work list."""
     t = Tables(spark, folder)
     return enrichment(spark, folder).uncaptured_requests(t.search_locations)
 
 
 def place_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of places sharing a site host or a validated ordering link."""
     e = enrichment(spark, folder)
     return identity_groups(e.places.select("place_id"), e.place_identity_edges())
 
 
 def shared_page_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hyperlink of the shared raw pages table, resolved against the page URL."""
     return raw_page_anchors(Tables(spark, folder).pages)
 
 
 def recrawl_work_list(spark: SparkSession, folder: str, max_age_days: int = 30) -> DataFrame:
+    """Needed requests never captured, raised, or older than the cutoff, with the reason."""
     t = Tables(spark, folder)
     return enrichment(spark, folder).recrawl_work_list(t.search_locations, max_age_days)
 
 
 def restaurant_funnel_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, how many places reach each stage of the enrichment."""
     return enrichment(spark, folder).funnel_by_state()

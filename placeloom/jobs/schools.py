@@ -27,75 +27,91 @@ def _capped(t: Tables) -> DataFrame:
 
 
 def area_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each searched location resolved to a map area from its geocoder capture, or why not."""
     return _areas(Tables(spark, folder)).select("loc_ord", "location", "area_id", "outcome")
 
 
 def capped_location_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten named schools of each resolved location, with fields read from tags."""
     return _capped(Tables(spark, folder))
 
 
 def new_school_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """This run's classified directory rows, before the merge with curated rows."""
     return sch.new_school_rows(_capped(Tables(spark, folder)))
 
 
 def school_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The Schools directory: curated rows, then new rows, first per (school, city)."""
     t = Tables(spark, folder)
     return sch.school_directory(t.curated_schools, sch.new_school_rows(_capped(t)))
 
 
 def school_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The Missing Data Report: curated rows, then schools lacking contact fields and empty locations."""
     t = Tables(spark, folder)
     return sch.school_gap_report(t.curated_gaps, sch.gap_rows(t.search_locations, _capped(t)))
 
 
 def school_directory_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Every named school of every resolved location, classified, without cap or curated rows."""
     t = Tables(spark, folder)
     return sch.school_directory_full(_areas(t), t.map_elements)
 
 
 def school_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per map area, named schools by category and how many are verified."""
     t = Tables(spark, folder)
     return sch.school_category_counts(_areas(t), t.map_elements)
 
 
 def school_contact_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per map area, schools with a website, a phone, an address, and all three."""
     t = Tables(spark, folder)
     return sch.school_contact_completeness(_areas(t), t.map_elements)
 
 
 def school_duplicates_across_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """School elements returned by more than one searched area."""
     return sch.school_duplicates_across_areas(Tables(spark, folder).map_elements)
 
 
 def gap_counts_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Per searched location, capped schools and how many lack each contact field."""
     t = Tables(spark, folder)
     areas = _areas(t)
     return sch.gap_counts_by_location(t.search_locations, areas, sch.capped_location_schools(areas, t.map_elements))
 
 
 def location_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Map areas reached from several differently written locations."""
     return sch.location_alias_groups(_areas(Tables(spark, folder)))
 
 
 def geocode_hit_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved locations whose geocoder answer had several hits or a non-relation first hit."""
     return sch.geocode_hit_ambiguity(_areas(Tables(spark, folder)))
 
 
 def curated_school_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated (school, city) pairs with several rows, of which the merge keeps the first."""
     return sch.curated_school_duplicates(Tables(spark, folder).curated_schools)
 
 
 def curated_vs_osm_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields where new map data differs from the curated row the merge keeps."""
     t = Tables(spark, folder)
     return sch.curated_vs_osm_changes(t.curated_schools, sch.new_school_rows(_capped(t)))
 
 
 def stale_gap_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated gap rows that new complete data contradicts but the merge keeps."""
     t = Tables(spark, folder)
     return sch.stale_gap_rows(t.curated_gaps, _capped(t))
 
 
 def approx_distinct_school_names_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct school names per map area over the full element table."""
     return sch.approx_distinct_school_names_by_area(Tables(spark, folder).map_elements)
 
 

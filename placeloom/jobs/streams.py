@@ -41,6 +41,7 @@ def _run(query) -> None:
 
 
 def capture_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest capture per request, kept current from the capture log read as a stream."""
     base = _scratch(spark, "capture_stream_latest")
     _run(sc.start_latest_captures(_table_stream(spark, folder, "web_captures"), f"{base}/table",
                                   f"{base}/checkpoint", {"availableNow": True}))
@@ -48,6 +49,7 @@ def capture_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_stream_status_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures, successes and raised requests per kind and hour, from a stream."""
     base = _scratch(spark, "capture_stream_status_windows")
     _run(sc.start_status_windows(_table_stream(spark, folder, "web_captures"), f"{base}/table",
                                  f"{base}/checkpoint", {"availableNow": True}))
@@ -55,6 +57,7 @@ def capture_stream_status_windows(spark: SparkSession, folder: str) -> DataFrame
 
 
 def school_directory_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The uncapped school directory, kept current while map elements arrive as a stream."""
     base = _scratch(spark, "school_directory_stream")
     wc = read_table(spark, folder, "web_captures")
     areas = sch.area_resolution(read_table(spark, folder, "search_locations"), cap.capture_index(wc), wc)
@@ -66,6 +69,7 @@ def school_directory_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct-places table, kept current while export archives arrive as a stream."""
     base = _scratch(spark, "place_archive_stream_ingest")
     stream = _table_stream(spark, folder, "place_archives").select("path", "content")
     _run(sa.start_place_ingest(stream, f"{base}/places", f"{base}/errors", f"{base}/checkpoint",
