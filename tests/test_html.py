@@ -96,3 +96,62 @@ def test_name_length_bounds(spark):
     assert got[0] == (1, "x" * 99, "")
     assert 1 not in got
     assert got[2] == (2, "Name", "a b")
+
+
+def _random_tree(rng, depth=0):
+    tags = ["div", "p", "li", "ul", "b", "i", "span", "td"]
+    words = ["Soup", "Tea", "hot", "  leek ", "$4.50", "$12", "Pie $3", "x", "", "Latte $4.50", "$1,299.00"]
+    parts = []
+    for _ in range(rng.randint(0, 4)):
+        if depth < 4 and rng.random() < 0.5:
+            t = rng.choice(tags)
+            parts.append(f"<{t}>{_random_tree(rng, depth + 1)}</{t}>")
+        else:
+            parts.append(rng.choice(words))
+    return "".join(parts)
+
+
+def _tree_contexts(markup):
+    import xml.etree.ElementTree as ET
+    from placeloom.functions.html import PRICE_RE
+
+    root = ET.fromstring(f"<root>{markup}</root>")
+    parents = {c: p for p in root.iter() for c in p}
+    out = []
+
+    def chain(el):
+        seq = []
+        while el is not None and len(seq) < 3:
+            seq.append(el)
+            el = parents.get(el)
+        return seq
+
+    def visit(el):
+        if el.text and PRICE_RE.search(el.text):
+            out.append((el.text, chain(el)))
+        for child in el:
+            visit(child)
+            if child.tail and PRICE_RE.search(child.tail):
+                out.append((child.tail, chain(el)))
+
+    visit(root)
+    rows = []
+    for text, ancestors in out:
+        matched = PRICE_RE.search(text).group(0)
+        contexts = [[t.strip() for t in a.itertext() if t.strip() and t.strip() != matched] for a in ancestors]
+        rows.append((matched, contexts))
+    return rows
+
+
+def test_ancestor_contexts_match_an_independent_tree_model():
+    import random
+
+    rng = random.Random(11)
+    checked = 0
+    for _ in range(300):
+        markup = _random_tree(rng)
+        want = _tree_contexts(markup)
+        got = [(m, c) for _, m, _, c in mention_rows(parse(markup), True)]
+        assert got == want, markup
+        checked += len(want)
+    assert checked > 100
