@@ -31,27 +31,37 @@ def header_role(header: Column) -> Column:
             .when(h.contains("website"), "website"))
 
 
-def role_position(columns: Column, role: str, explicit: dict[str, str] | None = None) -> Column:
-    """Index of the last header taking ``role``, or -1 (NULL for an empty header list).
+def header_roles(columns: Column, explicit: dict[str, str] | None = None) -> Column:
+    """The role of each header, in header order (NULL for a header with none).
 
     ``explicit`` maps headers, as written, to roles; a header listed there
     takes that role (or none, when mapped to ``None``) instead of the
     substring rules.
     """
     def role_of(h: Column) -> Column:
-        if not explicit:
-            return header_role(h)
         out = header_role(h)
-        for header, r in explicit.items():
+        for header, r in (explicit or {}).items():
             out = F.when(h == header, F.lit(r).cast("string")).otherwise(out)
         return out
-    return F.array_max(F.transform(columns, lambda h, i: F.when(role_of(h) == role, i).otherwise(-1)))
+    return F.transform(columns, role_of)
+
+
+def last_position(roles: Column, role: str) -> Column:
+    """0-based index of the last header taking ``role``, or -1 (NULL for an empty header list)."""
+    from_end = F.array_position(F.reverse(roles), F.lit(role))
+    return F.when(F.size(roles) > 0, F.when(from_end > 0, F.size(roles) - from_end).otherwise(-1))
+
+
+def role_position(columns: Column, role: str, explicit: dict[str, str] | None = None) -> Column:
+    """Index of the last header taking ``role``, or -1 (NULL for an empty header list)."""
+    return last_position(header_roles(columns, explicit), role)
 
 
 def place_column_roles(entries: DataFrame) -> DataFrame:
     """Per decoded member and role, the header that takes it and its position."""
-    heads = member_heads(entries).filter(F.col("columns").isNotNull())
-    pos = F.array(*[F.struct(F.lit(r).alias("role"), role_position(F.col("columns"), r).alias("position"))
+    heads = member_heads(entries).filter(F.col("columns").isNotNull()).withColumn(
+        "_roles", header_roles(F.col("columns")))
+    pos = F.array(*[F.struct(F.lit(r).alias("role"), last_position(F.col("_roles"), r).alias("position"))
                     for r in ROLES])
     ex = heads.select("archive", "member", "columns", F.explode(pos).alias("p"))
     ex = ex.filter(F.col("p.position") >= 0)
@@ -69,15 +79,14 @@ def _nan_to_empty(c: Column) -> Column:
 def place_rows_cleaned(entries: DataFrame, explicit_roles: dict[str, str] | None = None) -> DataFrame:
     """Valid place rows of every member with both an id and a name role, stripped, not deduplicated.
 
-    ``explicit_roles`` optionally maps headers to roles ahead of the substring rules.
+    Each record's headers are mapped to roles once; every role then takes the
+    value at its last header.  ``explicit_roles`` optionally maps headers to
+    roles ahead of the substring rules.
     """
-    recs = records(entries)
-    vals = {}
-    for r in ROLES:
-        pos = role_position(F.col("columns"), r, explicit_roles)
-        vals[r] = F.coalesce(strip_ws(F.get(F.col("values"), pos)), F.lit(""))
-    has_roles = ((role_position(F.col("columns"), "place_id", explicit_roles) >= 0)
-                 & (role_position(F.col("columns"), "name", explicit_roles) >= 0))
+    recs = records(entries).withColumn("_roles", header_roles(F.col("columns"), explicit_roles))
+    roles = F.col("_roles")
+    vals = {r: F.coalesce(strip_ws(F.get(F.col("values"), last_position(roles, r))), F.lit("")) for r in ROLES}
+    has_roles = F.array_contains(roles, "place_id") & F.array_contains(roles, "name")
     rows = recs.filter(has_roles).select(
         vals["place_id"].alias("place_id"), vals["name"].alias("name"),
         *[_nan_to_empty(vals[r]).alias(r) for r in ["address", "city", "state", "website"]],
@@ -99,9 +108,9 @@ def place_ingest_errors(entries: DataFrame) -> DataFrame:
     """Every skipped archive or member, with the reason."""
     heads = member_heads(entries)
     decode_errors = heads.filter(F.col("error").isNotNull()).select("archive", "member", F.col("error").alias("reason"))
-    decoded = heads.filter(F.col("columns").isNotNull())
-    lacking = ~((role_position(F.col("columns"), "place_id") >= 0) & (role_position(F.col("columns"), "name") >= 0))
-    no_roles = decoded.filter(F.coalesce(lacking, F.lit(True))).select(
+    decoded = heads.filter(F.col("columns").isNotNull()).withColumn("_roles", header_roles(F.col("columns")))
+    complete = F.array_contains("_roles", "place_id") & F.array_contains("_roles", "name")
+    no_roles = decoded.filter(~F.coalesce(complete, F.lit(False))).select(
         "archive", "member", F.lit("no_id_or_name").alias("reason"))
     return decode_errors.unionByName(no_roles)
 
@@ -136,9 +145,10 @@ def export_header_inventory(entries: DataFrame) -> DataFrame:
     per = heads.groupBy(F.col("columns").alias("headers")).agg(
         F.count(F.lit(1)).cast("bigint").alias("members"),
         F.sum("n_records").cast("bigint").alias("records"),
-    )
+    ).withColumn("_roles", header_roles(F.col("headers")))
+
     def role_header(role):
-        pos = role_position(F.col("headers"), role)
+        pos = last_position(F.col("_roles"), role)
         return F.when(pos >= 0, F.get(F.col("headers"), pos))
     return per.select("headers", "members", "records",
                       role_header("place_id").alias("id_header"), role_header("name").alias("name_header"))
