@@ -84,3 +84,38 @@ def test_change_log_merges_and_compacts(spark, scratch):
             tables.compact(spark, path2, schema, ["k"], b, F.col("v"))
     first = {r.k: r.v for r in tables.current(spark, path2, schema, ["k"], F.col("v")).collect()}
     assert first == {"k0": 0, "k1": 1, "k2": 2, "k3": 3, "all": 0}
+
+
+def test_archive_stream_resumes_after_a_stop(spark, data_dir, scratch):
+    from placeloom.operators import places as plc
+    from placeloom.sources.archives import archive_entries
+
+    folder = f"{data_dir}/sf0.01"
+    rows = spark.read.parquet(f"{folder}/place_archives.parquet").select("path", "content").collect()
+    random.Random(5).shuffle(rows)
+    src = f"{scratch}/exports"
+    os.makedirs(src)
+
+    def land(batch):
+        for r in batch:
+            with open(f"{src}/{r.path.rsplit('/', 1)[-1]}", "wb") as fh:
+                fh.write(r.content)
+
+    def run_until_idle():
+        q = sa.start_place_ingest(sa.archive_file_stream(spark, src, max_files_per_trigger=1), f"{scratch}/places",
+                                  f"{scratch}/errors", f"{scratch}/ck", {"availableNow": True})
+        q.awaitTermination()
+        q.stop()
+
+    land(rows[:3])
+    run_until_idle()
+    land(rows[3:])
+    run_until_idle()
+    run_until_idle()  # a restart with nothing new changes nothing
+    listing = spark.read.format("binaryFile").load(src).select("path", "content")
+    entries = archive_entries(listing)
+    cols = ["place_id", "name", "address", "city", "state", "website", "member", "row_no"]
+    got = sa.current_places(spark, f"{scratch}/places").select(*cols)
+    assert _rows(got) == _rows(plc.dedupe_places(plc.place_rows_cleaned(entries)).select(*cols))
+    errs = sa.current_errors(spark, f"{scratch}/errors").select("member", "reason")
+    assert _rows(errs) == _rows(plc.place_ingest_errors(entries).select("member", "reason"))
