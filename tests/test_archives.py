@@ -1,4 +1,7 @@
-"""Decoding export archives: formats, quirks and skipped inputs."""
+"""Decoding export archives: formats, quirks and skipped inputs.
+
+The archives, members and places here are made up for the tests, some deliberately broken.
+"""
 
 import io
 import zipfile
@@ -43,6 +46,7 @@ def test_bad_members_and_archives_are_reported(spark):
         "ids.csv": b"id,name\n1,A\n",
         "county.csv": b"place_id,name,county_name\nc1,Cee,Kent County\n",
     })
+    # bad.zip is a deliberately truncated archive, made up for the test.
     listing = _listing(spark, {"file:/x/good.zip": good, "file:/x/bad.zip": b"PK\x03\x04trunc",
                                "file:/x/UPPER.ZIP": good})
     entries = arc.archive_entries(listing)

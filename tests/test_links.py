@@ -1,4 +1,7 @@
-"""Search queries, redirect unwrapping, candidate choice and link validation."""
+"""Search queries, redirect unwrapping, candidate choice and link validation.
+
+All shops, search pages, store URLs and HTTP outcomes here are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

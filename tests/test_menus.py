@@ -1,4 +1,7 @@
-"""Home page, menu link and one-hop page choice, with the items each branch yields."""
+"""Home page, menu link and one-hop page choice, with the items each branch yields.
+
+All sites, pages, store URLs and HTTP outcomes here are made up for the tests.
+"""
 
 import datetime
 

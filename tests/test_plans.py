@@ -1,4 +1,7 @@
-"""The restaurant run writes every labelled output, replaces old output and keeps schemas when empty."""
+"""The restaurant run writes every labelled output, replaces old output and keeps schemas when empty.
+
+Shops, pages, store URLs and the override rule are made up for the tests.
+"""
 
 import datetime
 import io
