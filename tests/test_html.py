@@ -1,4 +1,7 @@
-"""Hand-traced cases for the lenient HTML pass and the menu mining rules."""
+"""Hand-traced cases for the lenient HTML pass and the menu mining rules.
+
+The pages here are made up for the tests, many deliberately malformed.
+"""
 
 from placeloom.functions.html import anchor_text, mention_rows, page_rows, parse
 from placeloom.operators import menus as mn

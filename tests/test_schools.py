@@ -1,4 +1,7 @@
-"""School directory rules on hand-built map elements, and the rerun idempotence of the school run."""
+"""School directory rules on hand-built map elements, and the rerun idempotence of the school run.
+
+The map elements, geocoder answers and curated rows here are made up for the tests.
+"""
 
 from placeloom.operators import schools as sch
 
