@@ -44,9 +44,9 @@ def outputs(enr: Enrichment) -> dict[str, DataFrame]:
     l_cols = ["shop_name", "shop_code", "uber_eats_link", "doordash_link"]
     missing_cols = ["shop_name", "shop_code", "place_id", "failure_reason"]
     return {
-        "menu_data": labelled(menu, ["item_ord"] + m_cols, ["item_ord"] + MENU_LABELS),
+        "menu_data": labelled(menu, m_cols + ["item_ord"], MENU_LABELS + ["item_ord"]),
         "ordering_links": labelled(links, l_cols, LINK_LABELS),
-        "Menu Sheet": labelled(menu, ["item_ord"] + m_cols, ["item_ord"] + MENU_SHEET_LABELS),
+        "Menu Sheet": labelled(menu, m_cols + ["item_ord"], MENU_SHEET_LABELS + ["item_ord"]),
         "External Shop Links Sheet": labelled(links, l_cols, LINK_SHEET_LABELS),
         "missing_report": labelled(enr.missing_report, missing_cols, MISSING_LABELS),
     }

@@ -2,8 +2,9 @@
 
 Prior sheets are read as datasets with either the sheet labels (``School``,
 ``Verification Status``, ...) or snake_case names; an absent or unreadable
-one counts as empty.  Outputs keep a ``sheet_row`` ordinal beside the labels,
-so a rerun with them as prior rows keeps their order and changes nothing.
+one counts as empty.  Outputs carry the sheet labels in order, then a
+``sheet_row`` ordinal, so a rerun with them as prior rows keeps their order
+and changes nothing.
 New rows get ordinals after every prior one, from their location order and
 rank; no global sort or single-partition numbering is needed.
 """
@@ -70,8 +71,8 @@ def run(spark: SparkSession, locations: DataFrame, web_captures: DataFrame, map_
     prior_report = read_optional(spark, f"{prior_path}/{REPORT_NAME}" if prior_path else None, fmt)
     schools, report = build(locations, web_captures, map_elements, prior_schools, prior_report)
     paths = {SCHOOLS_NAME: f"{output_path}/{SCHOOLS_NAME}", REPORT_NAME: f"{output_path}/{REPORT_NAME}"}
-    write_output(labelled(schools, ["sheet_row"] + sch.SCHOOL_COLUMNS, ["sheet_row"] + sch.SCHOOL_LABELS),
+    write_output(labelled(schools, sch.SCHOOL_COLUMNS + ["sheet_row"], sch.SCHOOL_LABELS + ["sheet_row"]),
                  paths[SCHOOLS_NAME], fmt)
-    write_output(labelled(report, ["sheet_row"] + sch.GAP_COLUMNS, ["sheet_row"] + sch.GAP_LABELS),
+    write_output(labelled(report, sch.GAP_COLUMNS + ["sheet_row"], sch.GAP_LABELS + ["sheet_row"]),
                  paths[REPORT_NAME], fmt)
     return paths

@@ -55,7 +55,7 @@ def test_run_writes_labelled_outputs(spark, scratch):
     paths = restaurant.run(spark, listing, caps, rules, out)
     assert paths["missing_report"] == f"{scratch}/restaurant/missing_report"
     menu = read_output(spark, paths["menu_data"])
-    assert menu.columns == ["item_ord", "Shop Name", "Shop Code (Place Id)", "Name", "Description", "Price"]
+    assert menu.columns == ["Shop Name", "Shop Code (Place Id)", "Name", "Description", "Price", "item_ord"]
     got = {(r["Shop Code (Place Id)"], r["Name"], r["Price"]) for r in menu.collect()}
     assert got == {("s1", "Jasmine Tea", "4.75"), ("s2", "Bagel", "2")}
     links = read_output(spark, paths["External Shop Links Sheet"])
