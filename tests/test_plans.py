@@ -76,3 +76,13 @@ def test_empty_input_keeps_schemas(spark, scratch):
         df = read_output(spark, paths[name])
         assert df.count() == 0 and len(df.columns) >= 4
         assert os.path.isdir(paths[name])
+
+
+def test_command_line_runs_the_school_flow(spark, data_dir, scratch):
+    from placeloom import cli
+
+    folder = f"{data_dir}/sf0.001"
+    paths = cli.main(["school", "--locations", f"{folder}/search_locations.parquet",
+                      "--captures", f"{folder}/web_captures.parquet", "--elements", f"{folder}/map_elements.parquet",
+                      "--output", f"{scratch}/school"])
+    assert read_output(spark, paths["Schools"]).columns[:2] == ["School", "City"]
