@@ -100,8 +100,8 @@ def platform_link_candidates(requests: DataFrame, anchors: DataFrame, fallback:
                              strict_domain: bool = False) -> DataFrame:
     """First rule-meeting anchor per (place, platform), else the first fallback URL with the marker.
 
-    The fallback accepts a URL naming any platform's domain, as the original
-    rule does; ``strict_domain=True`` requires the platform's own domain.
+    By default the fallback accepts a URL naming any platform's domain;
+    ``strict_domain=True`` requires the platform's own domain.
     """
     fallback_rule = platform_rule if strict_domain else (lambda p, u: _has_marker(p, u))
     searched = requests.filter(F.col("search_status") == 200)

@@ -1,7 +1,7 @@
 """Place rows from decoded exports: column roles, cleaning, first-wins dedupe, audits.
 
 Each export member keeps its own header list, so the six place roles are
-found per member by the original substring rules, evaluated with array
+found per member by substring rules on the lower-cased header, evaluated with array
 expressions on every record (no shuffle).  The distinct-places table keeps the
 first listing of each place_id by (archive, member, row_no); the dedupe is a
 ``min_by`` aggregate, which combines partially before the shuffle.

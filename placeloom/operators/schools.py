@@ -93,7 +93,7 @@ def named_school_elements(map_elements: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fields
 
 def school_fields(location: Column) -> list[Column]:
-    """Directory fields read from ``tags`` by the original defaults; nothing is trimmed."""
+    """Directory fields read from ``tags`` with the directory defaults; nothing is trimmed."""
     tags = F.col("tags")
     city = F.coalesce(tags["addr:city"], location)
     parts = F.array(
