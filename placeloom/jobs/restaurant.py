@@ -221,3 +221,8 @@ def recrawl_work_list(spark: SparkSession, folder: str, max_age_days: int = 30)
 def restaurant_funnel_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, how many places reach each stage of the enrichment."""
     return enrichment(spark, folder).funnel_by_state()
+
+
+def menu_link_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site host, shops with loaded home pages, with a menu link, and with a menu link to another host."""
+    return enrichment(spark, folder).menu_link_hosts()

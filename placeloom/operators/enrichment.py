@@ -328,6 +328,25 @@ class Enrichment:
             F.count(F.lit(1)).cast("bigint").alias("places"),
             *[F.count_if(F.coalesce(F.col(c), F.lit(False))).cast("bigint").alias(c) for c in cols])
 
+    def menu_link_hosts(self) -> DataFrame:
+        """Per site host: shops with a loaded home page, those with a menu link, and links leaving the site.
+
+        A menu link is off-site when its host (``www.`` and port removed) differs
+        from the site's: menus kept on another platform, which the one-hop rule
+        follows like any page.
+        """
+        homes = self.homes.filter("loaded").select("place_id", "site_url")
+        j = homes.join(self.menu_links, "site_url", "left")
+        site_host = url_host(F.col("site_url"), strip_port=True, strip_www=True)
+        menu_host = url_host(F.col("menu_url"), strip_port=True, strip_www=True)
+        j = j.select(site_host.alias("site_host"), F.col("menu_url").isNotNull().alias("linked"),
+                     (F.col("menu_url").isNotNull() & ~menu_host.eqNullSafe(site_host)).alias("off_site"))
+        return j.groupBy("site_host").agg(
+            F.count(F.lit(1)).cast("bigint").alias("shops"),
+            F.count_if("linked").cast("bigint").alias("with_menu_link"),
+            F.count_if("off_site").cast("bigint").alias("off_site_links"),
+        )
+
     def place_identity_edges(self) -> DataFrame:
         """(place_id, key) links: a shared site host or a shared validated ordering link."""
         site = F.when(F.col("website").startswith("http"), F.col("website")).otherwise(

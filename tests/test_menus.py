@@ -65,3 +65,22 @@ def test_grubhub_only_shop_reports_missing_links(spark):
     assert [(r.platform, r.head_status) for r in e.validated.collect()] == [("grubhub", 200)]
     assert e.links_export.count() == 0
     assert {r.failure_reason for r in e.missing_report.collect()} == {"Menu Not Found", "Ordering Links Not Found"}
+
+
+def test_menu_link_hosts_counts_off_site_links(spark):
+    t0 = datetime.datetime(2026, 1, 1)
+    places = spark.createDataFrame([
+        ("a", "A", "", "", "", "www.a.example"),
+        ("b", "B", "", "", "", "http://a.example:8080/"),
+        ("c", "C", "", "", "", "c.example"),
+    ], PLACE_SCHEMA)
+    rows = [
+        ("get", "http://www.a.example", 200, '<a href="/menu">Menu</a>'),
+        ("get", "http://a.example:8080/", 200, '<a href="https://menus.example/a">Our menu</a>'),
+        ("get", "http://c.example", 200, "<p>no links</p>"),
+    ]
+    caps = spark.createDataFrame([(i, k, key, st, "text/html", body, t0) for i, (k, key, st, body) in enumerate(rows)],
+                                 CAPTURE_SCHEMA)
+    got = {r.site_host: (r.shops, r.with_menu_link, r.off_site_links)
+           for r in Enrichment(places, caps, None).menu_link_hosts().collect()}
+    assert got == {"a.example": (2, 2, 1), "c.example": (1, 0, 0)}
