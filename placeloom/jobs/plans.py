@@ -5,10 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placeloom.plans import restaurant, school
-from placeloom.plans.outputs import read_output, write_output
+from placeloom.plans.outputs import run_counts, write_output
 from placeloom.session import checkpoint_dir
 from placeloom.sources.tables import Tables
 
@@ -22,15 +21,9 @@ def enrichment_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     write_output(t.curated_gaps, f"{prior}/{school.REPORT_NAME}")
     r = restaurant.run(spark, t.place_archives, t.web_captures, t.shop_overrides, f"{base}/restaurant/output")
     s = school.run(spark, t.search_locations, t.web_captures, t.map_elements, prior, f"{base}/school")
-    counted = [
-        ("places_processed", r["places"]), ("menu_rows", r["menu_data"]), ("link_rows", r["ordering_links"]),
-        ("missing_rows", r["missing_report"]), ("schools_loaded", f"{prior}/{school.SCHOOLS_NAME}"),
-        ("schools_saved", s[school.SCHOOLS_NAME]), ("gaps_loaded", f"{prior}/{school.REPORT_NAME}"),
-        ("gaps_saved", s[school.REPORT_NAME]),
-    ]
-    parts = [read_output(spark, p).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             .select(F.lit(name).alias("output"), "row_count") for name, p in counted]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return run_counts(spark, {
+        "places_processed": r["places"], "menu_rows": r["menu_data"], "link_rows": r["ordering_links"],
+        "missing_rows": r["missing_report"], "schools_loaded": f"{prior}/{school.SCHOOLS_NAME}",
+        "schools_saved": s[school.SCHOOLS_NAME], "gaps_loaded": f"{prior}/{school.REPORT_NAME}",
+        "gaps_saved": s[school.REPORT_NAME],
+    })

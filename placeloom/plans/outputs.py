@@ -74,3 +74,13 @@ def read_optional(spark: SparkSession, path: str | None, fmt: str = "parquet") -
         return df
     except Exception:
         return None
+
+
+def run_counts(spark: SparkSession, outputs: dict[str, str], fmt: str = "parquet") -> DataFrame:
+    """(output, row_count) for each named dataset, counted from what was written."""
+    parts = [read_output(spark, path, fmt).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+             .select(F.lit(name).alias("output"), "row_count") for name, path in outputs.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -64,12 +64,17 @@ def build(locations: DataFrame, web_captures: DataFrame, map_elements: DataFrame
     return schools, report
 
 
+def prior_tables(spark: SparkSession, prior_path: str | None, fmt: str = "parquet") -> dict[str, DataFrame | None]:
+    """The prior Schools and Missing Data Report datasets under ``prior_path``; each is None when absent or unreadable."""
+    return {name: read_optional(spark, f"{prior_path}/{name}" if prior_path else None, fmt)
+            for name in (SCHOOLS_NAME, REPORT_NAME)}
+
+
 def run(spark: SparkSession, locations: DataFrame, web_captures: DataFrame, map_elements: DataFrame,
         prior_path: str | None, output_path: str, fmt: str = "parquet") -> dict[str, str]:
     """The school flow's one entry point: read the prior sheets, build both, write them under ``output_path``."""
-    prior_schools = read_optional(spark, f"{prior_path}/{SCHOOLS_NAME}" if prior_path else None, fmt)
-    prior_report = read_optional(spark, f"{prior_path}/{REPORT_NAME}" if prior_path else None, fmt)
-    schools, report = build(locations, web_captures, map_elements, prior_schools, prior_report)
+    prior = prior_tables(spark, prior_path, fmt)
+    schools, report = build(locations, web_captures, map_elements, prior[SCHOOLS_NAME], prior[REPORT_NAME])
     paths = {SCHOOLS_NAME: f"{output_path}/{SCHOOLS_NAME}", REPORT_NAME: f"{output_path}/{REPORT_NAME}"}
     write_output(labelled(schools, sch.SCHOOL_COLUMNS + ["sheet_row"], sch.SCHOOL_LABELS + ["sheet_row"]),
                  paths[SCHOOLS_NAME], fmt)
