@@ -12,7 +12,7 @@ from placeloom.operators.captures import capture_index, latest_captures
 from placeloom.operators.enrichment import Enrichment
 from placeloom.operators.identity import identity_groups
 from placeloom.operators.pages import raw_page_anchors
-from placeloom.sources.tables import Tables
+from placeloom.sources.tables import Tables, input_signature
 
 
 # Enrichments already built in this process, by session, folder and input signature.
@@ -20,23 +20,6 @@ _BUILT: dict[tuple, Enrichment] = {}
 _INPUTS = ("place_archives", "web_captures", "shop_overrides")
 
 
-def _signature(spark: SparkSession, folder: str) -> tuple:
-    """Size, file count and newest modification time of each input table: a change rebuilds."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in _INPUTS:
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        files = fs.listFiles(path, True)
-        newest = 0
-        while files.hasNext():
-            newest = max(newest, files.next().getModificationTime())
-        out.append((name, summary.getLength(), summary.getFileCount(), newest))
-    return tuple(out)
-
-
 def enrichment(spark: SparkSession, folder: str, full_contexts: bool = False) -> Enrichment:
     """The restaurant flow over a folder's tables, with its shared intermediates materialized.
 
@@ -44,7 +27,7 @@ def enrichment(spark: SparkSession, folder: str, full_contexts: bool = False) ->
     they would share a materialized view; any change to the input files
     (size, count or modification time) starts a new build.
     """
-    key = (spark.sparkContext.applicationId, folder, full_contexts, _signature(spark, folder))
+    key = (spark.sparkContext.applicationId, folder, full_contexts, input_signature(spark, folder, _INPUTS))
     built = _BUILT.get(key)
     if built is None:
         t = Tables(spark, folder)

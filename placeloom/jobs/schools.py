@@ -8,18 +8,29 @@ from placeloom.jobs.captures import LATEST_CAPTURES_SQL
 from placeloom.operators import captures as cap
 from placeloom.operators import schools as sch
 from placeloom.session import materialize
-from placeloom.sources.tables import Tables
+from placeloom.sources.tables import Tables, input_signature
+
+
+# Resolved-area tables already written in this process, by session, folder and input signature.
+_AREAS: dict[tuple, DataFrame] = {}
+_AREA_INPUTS = ("search_locations", "web_captures")
 
 
 def _areas(t: Tables) -> DataFrame:
-    """Resolved locations, written once under spark.checkpoint.dir.
+    """Resolved locations, written once under spark.checkpoint.dir and shared by the jobs of a session.
 
     The table has one row per searched location; read back from its files it
     carries its real size, so the planner can broadcast it into the join with
-    the much larger map elements instead of shuffling them.
+    the much larger map elements instead of shuffling them.  A change to the
+    input files starts a new build.
     """
-    latest = cap.capture_index(t.web_captures)
-    return materialize(sch.area_resolution(t.search_locations, latest, t.web_captures), "areas")
+    key = (t.spark.sparkContext.applicationId, t.folder, input_signature(t.spark, t.folder, _AREA_INPUTS))
+    areas = _AREAS.get(key)
+    if areas is None:
+        latest = cap.capture_index(t.web_captures)
+        areas = materialize(sch.area_resolution(t.search_locations, latest, t.web_captures), "areas")
+        _AREAS[key] = areas
+    return areas
 
 
 def _capped(t: Tables) -> DataFrame:

@@ -24,3 +24,20 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
+
+
+def input_signature(spark: SparkSession, folder: str, names: tuple[str, ...]) -> tuple:
+    """Size, file count and newest modification time of each named table: changes when the inputs change."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        files = fs.listFiles(path, True)
+        newest = 0
+        while files.hasNext():
+            newest = max(newest, files.next().getModificationTime())
+        out.append((name, summary.getLength(), summary.getFileCount(), newest))
+    return tuple(out)
