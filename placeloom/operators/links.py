@@ -64,13 +64,24 @@ def search_requests(places: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def unwrap_redirect(href: Column) -> Column:
-    """The ``uddg`` target of an ``/l/`` redirect link, else the href unchanged."""
-    path = F.regexp_extract(href, r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
+    """The ``uddg`` target of an ``/l/`` redirect link, else the href unchanged.
+
+    A host with unbalanced ``[`` and ``]``, or brackets around something other
+    than an IPv6 literal (hex digits, colons and dots with at least one colon)
+    or a ``v``-prefixed future address, makes the href malformed: it is kept
+    as it is, never unwrapped.
+    """
+    parts = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://([^/?#]*))?([^?#]*)"
+    host = F.regexp_extract(href, parts, 1)
+    path = F.regexp_extract(href, parts, 2)
+    bracketed = F.regexp_extract(host, r"\[([^\]]*)\]", 1)
+    literal = bracketed.rlike(r"^(?:[0-9A-Fa-f.]*:[0-9A-Fa-f:.]*(?:%.+)?|v[0-9A-Fa-f]+\..+)$")
+    malformed = (host.contains("[") != host.contains("]")) | (host.contains("[") & ~literal)
     query = F.regexp_extract(href, r"^[^?#]*\?([^#]*)", 1)
     params = F.filter(F.split(query, "&"), lambda x: x.startswith("uddg=") & (F.length(x) > 5))
     raw = F.substr(F.get(params, 0), F.lit(6), F.lit(1 << 30))
     decoded = form_decode(raw)
-    return F.when((path == "/l/") & decoded.isNotNull(), decoded).otherwise(href)
+    return F.when((path == "/l/") & ~malformed & decoded.isNotNull(), decoded).otherwise(href)
 
 
 def search_result_anchors(web_captures: DataFrame, latest: DataFrame) -> DataFrame:

@@ -49,3 +49,39 @@ def test_form_encoding_matches_python(spark, values):
 def test_percent_and_form_decoding_match_python(spark, values):
     assert _apply(spark, values, percent_decode) == [urllib.parse.unquote(v) for v in values]
     assert _apply(spark, values, form_decode) == [urllib.parse.unquote_plus(v) for v in values]
+
+
+def _model_unwrap(href):
+    """The redirect rule written with Python's URL parser: path exactly /l/ and a non-empty uddg value."""
+    try:
+        parts = urllib.parse.urlsplit(href)
+    except ValueError:
+        return href
+    if parts.path != "/l/":
+        return href
+    values = urllib.parse.parse_qs(parts.query).get("uddg")
+    return values[0] if values else href
+
+
+hrefs = st.lists(
+    st.lists(st.sampled_from([
+        "https:", "//s.example", "//[::1]", "//[bad", "//[bad]", "//[1.2.3.4]", "//[v1.x]", "/l/", "/x/", "l/", "?", "#", "&", "uddg=", "uddg=",
+        "https%3A%2F%2Fdoordash.com%2Fstore%2F1", "a+b", "%zz", "rut=9", "=", ";p", "é", "%C3%A9",
+    ]), max_size=7).map("".join),
+    min_size=1, max_size=80)
+
+
+@SETTINGS
+@given(values=hrefs)
+def test_redirect_unwrapping_matches_python_url_parsing(spark, values):
+    from placeloom.operators.links import unwrap_redirect
+
+    assert _apply(spark, values, unwrap_redirect) == [_model_unwrap(v) for v in values]
+
+
+def test_bracketed_hosts(spark):
+    from placeloom.operators.links import unwrap_redirect
+
+    values = ["//[bad]/l/?uddg=x", "//[::1]/l/?uddg=x", "//[v1.x]/l/?uddg=x", "//[1.2.3.4]/l/?uddg=x",
+              "//[bad/l/?uddg=x", "https://[2001:db8::1]:8080/l/?uddg=y+z"]
+    assert _apply(spark, values, unwrap_redirect) == [_model_unwrap(v) for v in values]
