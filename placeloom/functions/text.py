@@ -71,7 +71,7 @@ def url_host(col: Column, strip_port: bool = False, strip_www: bool = False) ->
     rest = F.substr(col, at + 3, F.lit(1 << 30))
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
     if strip_port:
-        host = F.regexp_replace(host, r":[^:]*$", "")
+        host = F.regexp_replace(host, r":[0-9]*$", "")
     host = F.lower(host)
     if strip_www:
         host = F.regexp_replace(host, r"^www\.", "")

@@ -7,7 +7,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from placeloom.functions.text import collapse_ws, form_decode, form_encode, percent_decode, squish, strip_ws
+from placeloom.functions.text import (collapse_ws, form_decode, form_encode, percent_decode, squish, strip_ws,
+                                      url_host)
 
 # Characters that stress the rules: white space of several kinds (including the separators
 # U+001C..U+001F and no-break spaces), URL punctuation, escapes and non-ASCII letters.
@@ -85,3 +86,32 @@ def test_bracketed_hosts(spark):
     values = ["//[bad]/l/?uddg=x", "//[::1]/l/?uddg=x", "//[v1.x]/l/?uddg=x", "//[1.2.3.4]/l/?uddg=x",
               "//[bad/l/?uddg=x", "https://[2001:db8::1]:8080/l/?uddg=y+z"]
     assert _apply(spark, values, unwrap_redirect) == [_model_unwrap(v) for v in values]
+
+
+def _model_host(url, strip_port, strip_www):
+    """The host rule in plain Python: after the first '://', up to '/', '?', '#' or the end."""
+    if "://" not in url:
+        return None
+    host = re.match(r"[^/?#]*", url.split("://", 1)[1]).group(0)
+    if strip_port:
+        host = re.sub(r":[0-9]*$", "", host)
+    host = host.lower()
+    if strip_www and host.startswith("www."):
+        host = host[4:]
+    return host
+
+
+urls = st.lists(
+    st.lists(st.sampled_from([
+        "http", "HTTP", "://", "www.", "WWW.", "Shop.Example", "[::1]", ":8080", ":", "/menu", "?q=1", "#top",
+        "user:pw@", "www.www.", "é", "x",
+    ]), max_size=6).map("".join),
+    min_size=1, max_size=80)
+
+
+@SETTINGS
+@given(values=urls)
+def test_url_host_matches_the_python_rule(spark, values):
+    for strip_port, strip_www in [(False, False), (True, True)]:
+        got = _apply(spark, values, lambda c: url_host(c, strip_port=strip_port, strip_www=strip_www))
+        assert got == [_model_host(v, strip_port, strip_www) for v in values]
