@@ -1,4 +1,4 @@
-"""Command line for the two runs: ``python -m placeloom.cli restaurant|school ...`` or via spark-submit.
+"""Command line for the two runs: ``python -m placeloom.cli restaurant|school ...``.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 resources and ``spark.checkpoint.dir`` are whatever the launcher configures.
