@@ -1,7 +1,10 @@
-"""Session settings the jobs rely on."""
+"""Session helpers shared by the jobs: the checkpoint folder, materialized intermediates, Python-pass sizing."""
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +21,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         # A single-machine session: its local disk is the storage every task shares.
-        import tempfile
         path = tempfile.mkdtemp(prefix="placeloom-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
@@ -52,8 +54,6 @@ def materialize(df, name: str):
     consumer.  The folder is shared storage, so a lost executor costs only a
     re-read.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/placeloom-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
