@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeloom.jobs.places import places
 from placeloom.operators import links as lk
@@ -125,7 +126,8 @@ def page_menu_items(spark: SparkSession, folder: str) -> DataFrame:
 def menu_pages_without_items(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen menu pages that yield no items, for parser or crawl follow-up."""
     e = enrichment(spark, folder)
-    return mn.menu_pages_without_items(e.menu_pages, e.page_items, latest_captures(e.web_captures))
+    pages_log = e.web_captures.filter(F.col("kind") == "get")
+    return mn.menu_pages_without_items(e.menu_pages, e.page_items, latest_captures(pages_log))
 
 
 def restaurant_menu_export(spark: SparkSession, folder: str) -> DataFrame:
