@@ -119,3 +119,33 @@ def test_archive_stream_resumes_after_a_stop(spark, data_dir, scratch):
     assert _rows(got) == _rows(plc.dedupe_places(plc.place_rows_cleaned(entries)).select(*cols))
     errs = sa.current_errors(spark, f"{scratch}/errors").select("member", "reason")
     assert _rows(errs) == _rows(plc.place_ingest_errors(entries).select("member", "reason"))
+
+
+def test_status_windows_survive_restart_and_replays(spark, data_dir, scratch):
+    import duckdb
+
+    from placeloom.jobs.streams import CAPTURE_STREAM_STATUS_WINDOWS_SQL
+
+    folder = f"{data_dir}/sf0.01"
+    table = pq.read_table(f"{folder}/web_captures.parquet")
+    idx = list(range(table.num_rows))
+    random.Random(9).shuffle(idx)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    schema = spark.read.parquet(f"{folder}/web_captures.parquet").schema
+    out, ck = f"{scratch}/table", f"{scratch}/ck"
+    # The last part replays rows already seen, as a re-sent log segment would.
+    parts = [idx[: len(idx) // 2], idx[len(idx) // 2:], idx[: len(idx) // 4]]
+    for n, part in enumerate(parts):
+        pq.write_table(table.take(part), f"{src}/part-{n}.parquet")
+        stream = spark.readStream.schema(schema).parquet(src)
+        q = sc.start_status_windows(stream, out, ck, {"availableNow": True})
+        q.awaitTermination()
+        q.stop()
+    got = current(spark, out, sc.WINDOW_SCHEMA, ["kind", "window_start"])
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW web_captures AS SELECT * FROM read_parquet('{folder}/web_captures.parquet')")
+    want = sorted((k, w.replace(tzinfo=None), c, o, r)
+                  for k, w, c, o, r in con.sql(CAPTURE_STREAM_STATUS_WINDOWS_SQL).fetchall())
+    assert sorted(tuple(r) for r in got.collect()) == want
