@@ -20,6 +20,9 @@ from placeloom.session import limit_arrow_batch, spread
 # Pages per Arrow batch sent to Python: bodies run to hundreds of KB.
 PAGE_BATCH_ROWS = 256
 
+# Chosen capture ids broadcast to filter the scan before parsing (8 bytes each, about 8 MB at the limit).
+CHOSEN_BROADCAST_LIMIT = 1_000_000
+
 
 def flatten(pages: DataFrame, anchors: bool = True, anchor_texts: bool = False,
             mentions: bool = True, full_contexts: bool = False, menu_flags: bool = True) -> DataFrame:
@@ -36,9 +39,13 @@ def latest_page_rows(web_captures: DataFrame, latest: DataFrame, kind: str, *,
     """Flattened rows of the latest status-200 captures of ``kind``, keyed by request_key."""
     scan = web_captures.filter((F.col("kind") == kind) & (F.col("status") == 200)).select(
         "capture_id", F.col("request_key").alias("url"), "body")
-    rows = flatten(scan, anchors=anchors, mentions=mentions, full_contexts=full_contexts, menu_flags=menu_flags)
     chosen = latest.filter((F.col("kind") == kind) & (F.col("status") == 200)).select(
         "capture_id", "request_key")
+    ids = chosen.select("capture_id")
+    if ids.limit(CHOSEN_BROADCAST_LIMIT + 1).count() <= CHOSEN_BROADCAST_LIMIT:
+        # A checked-size id set: a map-side semi-join drops superseded captures before parsing.
+        scan = scan.join(F.broadcast(ids), "capture_id", "left_semi")
+    rows = flatten(scan, anchors=anchors, mentions=mentions, full_contexts=full_contexts, menu_flags=menu_flags)
     return rows.join(chosen, "capture_id", "inner").dropDuplicates(["capture_id", "rec", "ord"])
 
 
