@@ -1,14 +1,9 @@
-"""Connected components over a bipartite place-key graph, by iterative min-label propagation.
+"""Groups of places that share a site or an ordering link, directly or through other places.
 
-Places that share a key (a site host, an ordering link) belong together, and
-so, transitively, do places linked through chains of keys.  Instead of
-emitting every pair of places that share a key (quadratic in a chain's
-size), each place links to the key itself.  Each round sends the smallest
-label of every key to its places and keeps the smallest label per place;
-``min`` aggregates combine partially before the shuffle, so a key held by a
-large chain costs one row per map task.  The loop stops when no label
-changes, and lineage is cut by writing the labels under ``spark.checkpoint.dir``
-every few rounds.
+Places that share a key belong together, and so, transitively, do places
+linked through chains of keys.  Each place links to the smallest place of each
+of its keys, never to every other place of the key, so a chain with a million
+shops gives a million links.
 """
 
 from __future__ import annotations
@@ -16,34 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.session import materialize
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 2) -> DataFrame:
-    """(node, label): label is the smallest node id in the node's component.
-
-    ``nodes`` has a column ``node``; ``edges`` has ``node`` and ``key``.
-    """
-    edges = materialize(edges.select("node", "key").distinct(), "edges")
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for i in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        via = edges.join(key_label, "key").select("node", F.col("kl").alias("label"))
-        new = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            new = materialize(new, "labels")
-        changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+from placeloom.operators.components import component_labels
 
 
 def identity_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(place_id, group_id, group_size) from place nodes and (place_id, key) edges."""
-    labels = connected_components(nodes.select(F.col("place_id").alias("node")),
-                                  edges.select(F.col("place_id").alias("node"), "key"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("place_id"), F.col("label").alias("group_id"), "group_size")
+    firsts = edges.groupBy("key").agg(F.min("place_id").alias("first"))
+    links = edges.join(firsts, "key").select(F.col("place_id").alias("a"), F.col("first").alias("b"))
+    labels = component_labels(links).withColumnRenamed("node", "place_id")
+    labels = (nodes.select("place_id").distinct().join(labels, "place_id", "left")
+              .select("place_id", F.coalesce("label", "place_id").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    return labels.join(sizes, "group_id").select("place_id", "group_id", "group_size")

@@ -60,6 +60,33 @@ def materialize(df, name: str):
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """Named intermediate tables of one job, kept as Parquet under ``spark.checkpoint.dir``.
+
+    Every workspace has a folder of its own.  ``drop`` removes a table that
+    the same workspace wrote, once nothing will read it again.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = f"{checkpoint_dir(spark)}/placeloom-{job}-{uuid.uuid4().hex}"
+        self._written: set[str] = set()
+
+    def save(self, df, name: str):
+        """Write ``df`` and return it as a table read back from storage."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            if name in self._written:
+                self._written.remove(name)
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
