@@ -8,18 +8,16 @@ are one stretch of memory, so a signature is the minimum of a few such stretches
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 from placeloom.llm.words import mix
+from placeloom.llm.worker import once
 
 #: Places on the circle.
 PLACES_BITS = 21
 ROWS_AT_ONCE = 1024
 
 
-@cache
 def _ranks(coordinates: int) -> np.ndarray:
     """Row ``p``: the ranks at places p, p + 1, ... around the circle, as a view of one table."""
     table = np.random.Generator(np.random.PCG64(7)).permutation(1 << PLACES_BITS).astype(np.uint32)
@@ -27,7 +25,7 @@ def _ranks(coordinates: int) -> np.ndarray:
 
 
 def signature(elements: np.ndarray, coordinates: int) -> np.ndarray:
-    ranks = _ranks(coordinates)
+    ranks = once(_ranks, coordinates)
     places = (mix(elements) >> np.uint64(64 - PLACES_BITS)).astype(np.int64)
     lowest = np.full(coordinates, np.iinfo(np.uint32).max, np.uint32)
     for i in range(0, len(places), ROWS_AT_ONCE):

@@ -12,7 +12,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.llm.word_tables import WordTable, batches_of_texts
+from placeloom.llm.worker import once
 
 #: Printable Latin characters: lower-casing is all that the vocabulary's normalizer does to them.
 PLAIN = re.compile("[!-~¡-ɏ]+")
@@ -74,7 +74,6 @@ def _counter(definition: str, whole: frozenset[str]):
     return count
 
 
-@cache
 def _table(definition: str, whole: frozenset[str]) -> WordTable:
     return WordTable(_counter(definition, whole))
 
@@ -92,7 +91,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048, id_col
     whole = whole_tokens(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(definition, whole)
+        table = once(_table, definition, whole)
         for batch in batches:
             for first, texts in batches_of_texts(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
