@@ -154,3 +154,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     component = F.coalesce("label", "doc_id")
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row for each group of near-duplicates, that of the smallest id; rows without an id all stay."""
+    others = near_duplicates(docs, percent, words, id_col, text_col).filter("not kept").select(F.col("doc_id").alias(id_col)).distinct()
+    work = Workspace(docs.sparkSession, "kept-documents")
+    again = work.save(docs.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col), "repeated-ids")
+    left = with_keys(docs, work.save(others, "dropped"), id_col, "left_anti")
+    return with_keys(left, again, id_col, "left_anti").select(docs.columns).unionByName(
+        with_keys(left, again, id_col).select(docs.columns).dropDuplicates([id_col]))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.llm.words import BYTE_CODES, SPACES, Words, _hash, find_words, mix, text_chunks, windows
@@ -77,27 +77,39 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", *(c.split()[0] for c in SCHEMA.split(", "))]
+    names = ["row", *(c.split()[0] for c in SCHEMA.split(", "))]
     for batch in batches:
         for row, data, offsets in text_chunks(batch.column(1)):
             columns = [pa.array(c, pa.int64()) for c in measure(data, offsets)]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(offsets) - 1), *columns], names)
 
 
-def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Measures and a verdict for each row of ``docs``.
-
-    ``base_failed``: under 50 words, or over half of them in repeated three-word
-    runs.  ``kept``: not so, and no more repetition than MOST_REPEATED
-    and MOST_IN_LINES allow, nor more symbols than MOST_SYMBOLS.  A null or empty text has no words and fails.  Ids may be null
-    or repeated, and other columns aren't read.
-    """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    measured = texts.mapInArrow(_measure, f"doc_id {kind}, {SCHEMA}")
+def _judged(docs: DataFrame, row: Column, text_col: str) -> DataFrame:
+    """``row``, the measures of its text, ``base_failed`` and ``kept``."""
+    rows = docs.select(row.alias("row"), F.col(text_col).cast("string").alias("text"))
+    schema = rows.drop("text")
+    for column in SCHEMA.split(", "):
+        schema = schema.withColumn(column.split()[0], F.lit(0).cast("bigint"))
     within = F.lit(100) * F.col("chars_in_dup_lines") <= F.lit(MOST_IN_LINES) * F.col("word_chars")
     within = within & (F.lit(100) * F.col("n_symbols") <= F.lit(MOST_SYMBOLS) * F.col("n_words"))
     for n, most in MOST_REPEATED.items():
         within = within & (F.lit(100) * F.col(f"chars_in_{n}_word_repeats") <= F.lit(most) * F.col("word_chars"))
     failed = (F.col("n_words") < 50) | (F.lit(100) * F.col("n_repeat_words") > F.lit(50) * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & within)
+    return rows.mapInArrow(_measure, schema.schema).withColumn("base_failed", failed).withColumn("kept", ~failed & within)
+
+
+def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, measures and a verdict for each row of ``docs``.
+
+    ``base_failed``: under 50 words, or over half of them in repeated three-word
+    runs.  ``kept``: not so, and no more repetition than MOST_REPEATED and
+    MOST_IN_LINES allow, nor more symbols than MOST_SYMBOLS.  A null or empty text
+    has no words and fails.  Ids may be null or repeated, and other columns aren't
+    read.
+    """
+    return _judged(docs, F.col(id_col), text_col).withColumnRenamed("row", "doc_id")
+
+
+def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``quality`` keeps, with all their columns."""
+    return _judged(docs, F.struct("*"), text_col).filter("kept").select("row.*")

@@ -33,10 +33,13 @@ def pick(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class WordTable:
-    """The ids of each word, by ``encode``, which takes words and returns a sequence of ids for each."""
+    """The ids of each word, by ``encode``, which takes words and returns a sequence of ids for each.
 
-    def __init__(self, encode: Callable[[list[str]], list], most_words: int = MOST_WORDS) -> None:
-        self.encode, self.most_words = encode, most_words
+    ``split`` cuts a text into words, if not white space does.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list], most_words: int = MOST_WORDS, split: Callable[[bytes], list[bytes]] = bytes.split) -> None:
+        self.encode, self.most_words, self.split = encode, most_words, split
         self._clear()
 
     def _clear(self) -> None:
@@ -59,7 +62,7 @@ class WordTable:
             self._clear()
         get, parts = self.numbers.__getitem__, []
         for text in texts:
-            words = text.split()
+            words = self.split(text)
             parts.append(np.fromiter(map(get, words), np.int64, len(words)))
         self._learn()
         return np.concatenate(parts) if parts else np.zeros(0, np.int64), np.fromiter(map(len, parts), np.int64, len(parts))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from placeloom.llm.quality import MOST_REPEATED, _measure, quality
+from placeloom.llm.quality import MOST_REPEATED, _measure, keep_good, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -42,7 +42,10 @@ def test_measures_equal_plain_counting(texts):
 def test_verdicts(spark):
     clean = " ".join(f"word{i}" for i in range(200))
     rows = [(1, clean), (2, " ".join(["same old thing"] * 60)), (3, "short"), (4, None), (5, "\n".join([clean[:400]] * 3) + clean), (1, clean), (None, clean)]
-    got = quality(spark.createDataFrame([(i, t, True) for i, t in rows], "doc_id long, text string, kept boolean")).collect()
+    docs = spark.createDataFrame([(i, t, True) for i, t in rows], "doc_id long, text string, kept boolean")
+    got = quality(docs).collect()
     assert [(r.doc_id, r.base_failed, r.kept) for r in got] == [
         (1, False, True), (2, True, False), (3, True, False), (4, True, False), (5, True, False), (1, False, True), (None, False, True)]
+    good = keep_good(docs)
+    assert good.columns == docs.columns and sorted(map(tuple, good.collect()), key=str) == sorted([(1, clean, True), (1, clean, True), (None, clean, True)], key=str)
     assert quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
