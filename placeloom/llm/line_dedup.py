@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from placeloom.llm.joins import with_keys
 from placeloom.session import Workspace
 
-SPACE = "[\\x20\\x09-\\x0D]+"
 #: Shorter lines are compared as a whole only: one word is too much of them.
 LEAST_WORDS = 10
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, SPACE), lambda w: w != "")
+    """Words between ASCII white space; a plain space as separator needs no regular expression per line."""
+    for space in "\t\r\v\f":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _halves() -> Column:
@@ -83,27 +85,32 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     text = F.col(f"row.{text_col}").cast("string")
     rows = docs.select(F.struct("*").alias("row"))
     rows = rows.select("row", F.xxhash64(f"row.{id_col}", text).alias("doc"), F.length(text).alias("chars"))
-    lines = rows.select(F.col(f"row.{id_col}").alias("id"), "doc", "chars", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    lines = (lines.withColumn("words", _words(F.col("line"))).withColumn("n", F.size("words")).filter("n > 0")
-             .select(F.struct("id", "doc", "chars", "pos").alias("place"), "words", "n", F.xxhash64("words").alias("l1"), F.hash("words").alias("l2")))
-    listed = work.save(lines.select("place", "l1", "l2", _halves().alias("halves")), "lines")
+    every = rows.select(F.col(f"row.{id_col}").alias("id"), "doc", "chars", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+    hashed = every.withColumn("words", _words(F.col("line"))).withColumn("n", F.size("words"))
+    # Lines without words have no hashes, so that they never match, but they keep their places.
+    has_words = F.col("n") > 0
+    listed = work.save(hashed.select(F.struct("id", "doc", "chars", "pos").alias("place"), F.when(has_words, F.xxhash64("words")).alias("l1"),
+                                     F.when(has_words, F.hash("words")).alias("l2"), _halves().alias("halves")), "lines")
 
     halves = listed.select("l1", F.explode("halves").alias("half"))
     crowded = halves.groupBy("half").agg(F.min("l1").alias("a"), F.max("l1").alias("b")).filter("a != b").select("half")
     maybe = work.save(with_keys(halves, work.save(crowded, "halves"), "half").select("l1").distinct(), "maybe")
-    near = with_keys(lines, maybe, "l1").groupBy("l1", "l2").agg(F.min("place").alias("first"), F.first("words").alias("words"))
+    firsts = with_keys(listed, maybe, "l1").groupBy("l1", "l2").agg(F.min("place").alias("first"))
+    firsts = work.save(firsts.select("first.doc", "first.chars", "first.pos", "first", "l1", "l2"), "maybe-firsts")
+    near = with_keys(every.drop("id"), firsts, ["doc", "chars", "pos"], "inner").select("l1", "l2", "first", _words(F.col("line")).alias("words"))
     later = work.save(_near_lines(work.save(near, "near")), "near-lines")
 
     # A repeated line stays at its first place; a line near an earlier one stays nowhere.
-    firsts = listed.groupBy("l1", "l2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"))
-    firsts = (firsts.join(later.withColumn("near", F.lit(True)), ["l1", "l2"], "left").filter("near or times > 1")
-              .select("l1", "l2", F.when(F.col("near").isNull(), F.col("first")).alias("stays")))
-    gone = with_keys(listed.select("place", "l1", "l2"), work.save(firsts, "firsts"), ["l1", "l2"], "inner").filter("stays is null or place != stays")
-    gone = gone.groupBy("place.doc", "place.chars").agg(F.collect_set("place.pos").alias("gone"))
-    gone = work.save(gone, "gone")
-    work.drop("lines", "halves", "maybe", "near", "near-lines", "firsts")
-    parts = F.split(text, "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
-    shorter = F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n")
-    kept = with_keys(rows, gone, ["doc", "chars"], "left")
-    return kept.select(F.col("row").withField(text_col, F.when(F.col("gone").isNull(), F.col(f"row.{text_col}")).otherwise(shorter)).alias("row")).select("row.*")
+    known = listed.filter("l1 is not null").groupBy("l1", "l2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"))
+    known = (known.join(later.withColumn("near", F.lit(True)), ["l1", "l2"], "left").filter("near or times > 1")
+             .select("l1", "l2", F.lit(True).alias("again"), F.when(F.col("near").isNull(), F.col("first")).alias("first")))
+    stays = F.col("again").isNull() | F.coalesce(F.col("place") == F.col("first"), F.lit(False))
+    marked = with_keys(listed.select("place", "l1", "l2"), work.save(known, "known"), ["l1", "l2"], "left").select("place.*", stays.alias("stays"))
+    stay = F.transform(F.array_sort(F.collect_set(F.struct("pos", "stays"))), lambda x: x["stays"])
+    changed = marked.groupBy("doc", "chars").agg(stay.alias("stay")).filter(F.exists("stay", lambda x: ~x))
+    changed = work.save(changed, "changed")
+    work.drop("lines", "halves", "maybe", "maybe-firsts", "near", "near-lines", "known")
+    left = F.filter(F.arrays_zip(F.split(text, "\n").alias("line"), F.col("stay").alias("stay")), lambda x: x["stay"])
+    shorter = F.array_join(F.transform(left, lambda x: x["line"]), "\n")
+    rows = with_keys(rows, changed, ["doc", "chars"], "left")
+    return rows.select(F.col("row").withField(text_col, F.when(F.col("stay").isNull(), F.col(f"row.{text_col}")).otherwise(shorter)).alias("row")).select("row.*")
