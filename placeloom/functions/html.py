@@ -102,6 +102,15 @@ class FlatDocument(HTMLParser):
         if data.startswith("CDATA["):
             self._add_node(data[len("CDATA["):], TEXT)
 
+    def parse_html_declaration(self, i):
+        """Read ``<![`` that opens no CDATA section as a comment up to the next ``>``."""
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            end = self.rawdata.find(">", i)
+            end = len(self.rawdata) if end < 0 else end
+            self.handle_comment(self.rawdata[i + 2:end])
+            return min(end + 1, len(self.rawdata))
+        return super().parse_html_declaration(i)
+
     def handle_decl(self, decl):
         self._flush()
 
@@ -232,7 +241,8 @@ def _resolve(base, href):
     try:
         return urljoin(base, href)
     except ValueError:
-        return None
+        # A malformed host can't be joined, but the link still leads somewhere.
+        return f"{base.partition(':')[0]}:{href}" if href.lstrip().startswith("//") else href
 
 
 def page_rows(key: int, url: str | None, body: str, anchors: bool, anchor_texts: bool,

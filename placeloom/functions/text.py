@@ -16,9 +16,6 @@ WS = r"[\s\x1c-\x1f]"
 _STRIP = rf"(?U)^{WS}+|{WS}+$"
 _RUNS = rf"(?U){WS}+"
 
-# A price mention: a dollar sign, digits and optionally a dot with two digits.
-PRICE_PATTERN = r"\$\d+(?:\.\d{2})?"
-
 # A readable price text: digits with an optional dot and digits.
 READABLE_PRICE = r"^[0-9]+(\.[0-9]+)?$"
 
@@ -76,8 +73,3 @@ def url_host(col: Column, strip_port: bool = False, strip_www: bool = False) ->
     if strip_www:
         host = F.regexp_replace(host, r"^www\.", "")
     return F.when(at > 0, host)
-
-
-def readable_price(col: Column) -> Column:
-    """The price as a double when it is digits with an optional dot and digits, else NULL."""
-    return F.when(col.rlike(READABLE_PRICE), col.try_cast("double"))

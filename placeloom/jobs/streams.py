@@ -26,11 +26,14 @@ def _scratch(spark: SparkSession, name: str) -> str:
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    schema = read_table(spark, folder, name).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table as a stream of its files, whether it is a folder of parts or one file."""
+    r = spark.readStream.schema(read_table(spark, folder, name).schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return r.parquet(str(path))
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _run(query) -> None:

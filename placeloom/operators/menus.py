@@ -62,11 +62,11 @@ def menu_page_choice(homes: DataFrame, links: DataFrame, latest: DataFrame) -> D
     h = homes.filter("loaded").select("place_id", "site_url").join(links, "site_url", "left")
     h = lookup(h, latest, "get", "menu_url", "menu")
     st = F.col("menu_status")
-    branch = (F.when(F.col("menu_url").isNull(), "home")
+    branch = (F.when(F.col("menu_href").isNull(), "home")
               .when(st == 200, "menu")
               .when(st.isNotNull(), "home_after_failed_link")
               .otherwise("link_raised"))
-    page = (F.when(F.col("menu_url").isNull(), F.col("site_url"))
+    page = (F.when(F.col("menu_href").isNull(), F.col("site_url"))
             .when(st == 200, F.col("menu_url"))
             .when(st.isNotNull(), F.col("site_url")))
     return h.select("place_id", page.alias("page_url"), branch.alias("branch"))

@@ -20,7 +20,7 @@ from placeloom.session import limit_arrow_batch, spread
 # Pages per Arrow batch sent to Python: bodies run to hundreds of KB.
 PAGE_BATCH_ROWS = 256
 
-# Chosen capture ids broadcast to filter the scan before parsing (8 bytes each, about 8 MB at the limit).
+# Up to so many chosen capture ids (8 bytes each) are broadcast to filter the scan before parsing; more are shuffled.
 CHOSEN_BROADCAST_LIMIT = 1_000_000
 
 
@@ -42,9 +42,9 @@ def latest_page_rows(web_captures: DataFrame, latest: DataFrame, kind: str, *,
     chosen = latest.filter((F.col("kind") == kind) & (F.col("status") == 200)).select(
         "capture_id", "request_key")
     ids = chosen.select("capture_id")
-    if ids.limit(CHOSEN_BROADCAST_LIMIT + 1).count() <= CHOSEN_BROADCAST_LIMIT:
-        # A checked-size id set: a map-side semi-join drops superseded captures before parsing.
-        scan = scan.join(F.broadcast(ids), "capture_id", "left_semi")
+    small = ids.limit(CHOSEN_BROADCAST_LIMIT + 1).count() <= CHOSEN_BROADCAST_LIMIT
+    # Superseded captures are never parsed.
+    scan = scan.join(F.broadcast(ids) if small else ids, "capture_id", "left_semi")
     rows = flatten(scan, anchors=anchors, mentions=mentions, full_contexts=full_contexts, menu_flags=menu_flags)
     return rows.join(chosen, "capture_id", "inner").dropDuplicates(["capture_id", "rec", "ord"])
 

@@ -53,25 +53,30 @@ def area_resolution(locations: DataFrame, latest: DataFrame, web_captures: DataF
     j = req.join(bodies, "geo_capture_id", "left")
     opts = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     is_array = F.col("body").rlike(r"^[ \t\n\r]*\[")
-    hits = F.when(is_array, F.from_json("body", "array<string>", opts))
+    # The reader ignores what follows a JSON value.  Inside other brackets it can't.
+    in_array = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<array<string>>", opts)
+    in_object = F.from_json(F.concat(F.lit('{"hits":'), "body", F.lit("}")), "struct<hits:array<string>>", opts)
+    alone = (F.size(in_array) == 1) & in_object["hits"].isNotNull()
+    hits = F.when(is_array & alone, F.from_json("body", "array<string>", opts))
     first = F.from_json(F.get(F.col("hits_arr"), 0), "struct<osm_id:string,osm_type:string>", opts)
     j = j.withColumn("hits_arr", hits).withColumn("first", first)
     osm_id = F.col("first.osm_id")
     good_id = osm_id.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$")
     id_val = F.trim(F.regexp_replace(osm_id, r"(?U)\s", "")).try_cast("bigint")
+    area_id = F.try_add(id_val, F.lit(AREA_OFFSET))
     status = F.col("geo_status")
     outcome = (
         F.when(status.isNull(), "raised")
         .when(status >= 400, "http_error")
         .when(F.col("body").rlike(r"^[ \t\n\r]*null[ \t\n\r]*$"), "no_hit")
         .when(F.col("hits_arr").isNotNull() & (F.size("hits_arr") == 0), "no_hit")
-        .when(good_id & id_val.isNotNull(), "resolved")
+        .when(good_id & area_id.isNotNull(), "resolved")
         .otherwise("bad_payload")
     )
     j = j.withColumn("outcome", outcome)
     return j.select(
         "loc_ord", "location",
-        F.when(F.col("outcome") == "resolved", id_val + F.lit(AREA_OFFSET)).alias("area_id"),
+        F.when(F.col("outcome") == "resolved", area_id).alias("area_id"),
         "outcome",
         F.when(F.col("hits_arr").isNotNull(), F.size("hits_arr")).alias("hits"),
         F.col("first.osm_type").alias("first_type"),

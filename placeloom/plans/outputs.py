@@ -43,13 +43,18 @@ def complete_versions(spark: SparkSession, path: str, prefix: str = RUN_PREFIX)
     return sorted(names)
 
 
+#: Text comes back as it was written: quotes doubled, line breaks inside quotes, edge spaces kept.  CSV readers
+#: see no difference between an empty cell and a missing one, so an empty text comes back as NULL.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_output(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version under ``path``; an empty result still writes its schema."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     target = f"{path.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     w = df.write
     if fmt == "csv":
-        w.option("header", True).csv(target)
+        w.options(**CSV_OPTIONS).csv(target)
     else:
         w.format(fmt).save(target)
     return target
@@ -60,7 +65,7 @@ def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     versions = complete_versions(spark, path)
     target = f"{path.rstrip('/')}/{versions[-1]}" if versions else path
     if fmt == "csv":
-        return spark.read.option("header", True).csv(target)
+        return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(target)
     return spark.read.format(fmt).load(target)
 
 

@@ -21,6 +21,8 @@ from __future__ import annotations
 import csv
 import io
 import json
+import sys
+import re
 import zipfile
 from collections.abc import Callable, Iterator
 
@@ -84,6 +86,8 @@ def _csv_text(data: bytes) -> str:
 
 
 def _csv_rows(text: str) -> Iterator[list[str]]:
+    # By default a cell over 131,072 characters is an error.
+    csv.field_size_limit(sys.maxsize)
     try:
         for r in csv.reader(io.StringIO(text, newline="")):
             if r:
@@ -131,14 +135,16 @@ class _Num(str):
     """A JSON number kept as its source text."""
 
 
+# JSON escapes can spell half of a character pair, which no UTF-8 text can hold.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _json_text(v) -> str | None:
     if v is None:
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, str):
-        return str(v)
-    return _compact(v)
+    return _LONE_SURROGATE.sub("\ufffd", str(v) if isinstance(v, str) else _compact(v))
 
 
 def _compact(v) -> str:
@@ -187,17 +193,19 @@ def scan_json(data: bytes) -> tuple[list[str], int, Callable[[], Iterator[list[s
         for o in source():
             if not isinstance(o, dict):
                 raise DecodeError("record is not an object")
-            for k in o:
+            for k, v in o.items():
                 header.setdefault(k, None)
+                if isinstance(v, (dict, list)):
+                    _compact(v)  # nested too deep to write out is as bad as too deep to read
             n += 1
-    except ValueError as exc:
+    except (ValueError, RecursionError) as exc:
         raise DecodeError(str(exc)) from exc
     cols = list(header)
 
     def records() -> Iterator[list[str | None]]:
         for o in source():
             yield [_json_text(o.get(c)) for c in cols]
-    return cols, n, records
+    return [_json_text(c) for c in cols], n, records
 
 
 def decode_json(data: bytes) -> tuple[list[str], list[list[str | None]]]:

@@ -179,14 +179,14 @@ def test_enrichment_is_rebuilt_when_inputs_change(spark, data_dir, scratch):
 
     src = f"{data_dir}/sf0.001"
     for name in ("place_archives", "web_captures", "shop_overrides"):
-        shutil.copy(f"{src}/{name}.parquet", f"{scratch}/{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", f"{scratch}/{name}.parquet")
     first = restaurant.enrichment(spark, scratch)
     assert restaurant.enrichment(spark, scratch) is first
     rules = spark.read.parquet(f"{src}/shop_overrides.parquet").limit(0)
     rules.write.parquet(f"{scratch}/rules-empty")
     # Replace the rule table with an empty one of the same schema.
     empty = [f for f in os.listdir(f"{scratch}/rules-empty") if f.endswith(".parquet")][0]
-    shutil.copy(f"{scratch}/rules-empty/{empty}", f"{scratch}/shop_overrides.parquet")
+    shutil.copyfile(f"{scratch}/rules-empty/{empty}", f"{scratch}/shop_overrides.parquet")
     second = restaurant.enrichment(spark, scratch)
     assert second is not first
     assert second.matches.count() == 0
