@@ -19,7 +19,11 @@ from placeloom.llm.worker import once
 UNITS = re.compile(rb" *[^ \n]+| +|\n")
 #: A word is segmented in so many ways over the corpus; a document keeps to one of them.
 WAYS = 4
-MOST_WORDS = 150_000
+MOST_WORDS = 100_000
+#: Segmentation takes about a kilobyte for each of the words that it works on at once.
+WORDS_AT_ONCE = 20_000
+#: Texts that are decoded before they are handed on.
+ROWS_AT_ONCE = 500
 
 
 def _units(text: bytes) -> list[bytes]:
@@ -31,8 +35,11 @@ def _tables(model: bytes, rate: float, seed: int) -> list[WordTable]:
 
     def encoder(way: int):
         def encode(words: list[str]) -> list[np.ndarray]:
-            flat, sizes = segment(words, vocabulary, rate, seed * WAYS + way)
-            return np.split(flat, np.cumsum(sizes)[:-1])
+            out = []
+            for i in range(0, len(words), WORDS_AT_ONCE):
+                flat, sizes = segment(words[i:i + WORDS_AT_ONCE], vocabulary, rate, seed * WAYS + way)
+                out += np.split(flat, np.cumsum(sizes)[:-1])
+            return out
         return encode
     return [WordTable(encoder(way), MOST_WORDS, _units) for way in range(WAYS)]
 
@@ -77,7 +84,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, pieces_col: str = "pieces
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = once(Vocabulary.load, model).texts.__getitem__
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, max(1, b.num_rows), ROWS_AT_ONCE)):
             lists = batch.column(place)
             texts = [b"".join(map(get, x.values.to_pylist()))[1:].decode() if x.is_valid else "" for x in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LANES = 512
+LANES = 2048
 #: Rows of LANES ids between checkpoints.
-CHECKPOINT_ROWS = 256
+CHECKPOINT_ROWS = 128
 LOW, WORD = np.uint64(1 << 31), np.uint64(32)
 
 

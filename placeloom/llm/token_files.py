@@ -69,8 +69,10 @@ def _count(kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
+            _, where, what = batch.column(0).buffers()
+            ends = np.frombuffer(where, np.int32)[batch.column(0).offset:][[0, len(batch)]] if len(batch) else (0, 0)
+            if ends[1] > ends[0]:
+                found = np.bincount(np.frombuffer(what, "u1")[ends[0]:ends[1]].view(kind), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         ids = np.flatnonzero(total)
