@@ -11,9 +11,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -24,6 +26,13 @@ from placeloom.llm.worker import once
 
 #: Printable Latin characters: lower-casing is all that the vocabulary's normalizer does to them.
 PLAIN = re.compile("[!-~¡-ɏ]+")
+#: The letters that stand for bytes in a byte-level vocabulary: a printable byte for itself, the others for 256 and on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = np.zeros(256, "<u4")
+BYTE_LETTERS[PRINTABLE] = PRINTABLE
+BYTE_LETTERS[BYTE_LETTERS == 0] = 256 + np.arange(256 - len(PRINTABLE))
+#: White space never is part of a piece, so a space can part them.
+BYTE_LETTERS[32] = 32
 
 
 def load_tokenizer(definition: str):
@@ -37,45 +46,64 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
-def whole_tokens(definition: str) -> frozenset[str]:
-    """The vocabulary's strings that encode alone as a single token."""
+def whole_tokens(definition: str) -> dict[str, int]:
+    """The vocabulary's strings that encode alone as a single token, with its id."""
     tokenizer = load_tokenizer(definition)
     strings = list({s.removesuffix("</w>") for s in tokenizer.get_vocab(with_added_tokens=False)} - {""})
-    return frozenset(s for s, e in zip(strings, tokenizer.encode_batch_fast(strings, add_special_tokens=False))
-                     if len(e.ids) == 1 and PLAIN.fullmatch(s) and s == s.lower())
+    return {s: e.ids[0] for s, e in zip(strings, tokenizer.encode_batch_fast(strings, add_special_tokens=False))
+            if len(e.ids) == 1 and PLAIN.fullmatch(s) and s == s.lower()}
 
 
-def _counter(definition: str, whole: frozenset[str]):
-    """A function from words to one sequence for each, as long as the word has tokens."""
+def _merger(rules: dict) -> Callable[[list[str]], list[list[int]]]:
+    """A function from pieces to the ids that the vocabulary's merges give each."""
+    from tokenizers.models import BPE
+
+    options = {k: v for k, v in rules.items() if k not in ("type", "vocab", "merges") and v is not None}
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in rules["merges"]]
+    # Every piece comes once, so a cache would only cost time.
+    tokenize = BPE(rules["vocab"], merges, cache_capacity=0, **options).tokenize
+
+    def merge(pieces: list[str]) -> list[list[int]]:
+        letters = BYTE_LETTERS[np.frombuffer(" ".join(pieces).encode(), np.uint8)].tobytes().decode("utf-32-le")
+        return [[t.id for t in tokenize(piece)] for piece in letters.split(" ")] if pieces else []
+    return merge
+
+
+def word_encoder(definition: str, whole: dict[str, int]) -> Callable[[list[str]], list]:
+    """A function from words to the ids of each, which merges only what isn't a whole token.
+
+    Words with other than printable Latin characters, and those with a special
+    string inside, go through all steps of the library.
+    """
     tokenizer = load_tokenizer(definition)
     rules = json.loads(definition)
-    split = (rules.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
-    pieces = regex.compile(split).findall if split else None
-    added = [t["content"] for t in rules["added_tokens"]]
-
-    def count(words: list[str]) -> list[range]:
-        out, rest = [0] * len(words), []
+    steps = (rules.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    known = [s["type"] for s in steps] == ["Split", "ByteLevel"] and rules["model"]["type"] == "BPE"
+    cut = regex.compile(steps[0]["pattern"]["Regex"]).findall if known else None
+    merge = _merger(rules["model"]) if known else None
+    single = {piece: (i,) for piece, i in whole.items()}
+    special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or "(?!)").search
+
+    def encode(words: list[str]) -> list:
+        cuts, rest = [], []
         for i, word in enumerate(words):
-            if pieces is None or not PLAIN.fullmatch(word) or any(a in word for a in added):
-                rest.append((i, word))
-                continue
-            word = word.lower()
-            if word in whole:
-                out[i] = 1
+            if cut is None or not PLAIN.fullmatch(word) or special(word):
+                rest.append(i)
+                cuts.append(())
             else:
-                for piece in pieces(word):
-                    if piece in whole:
-                        out[i] += 1
-                    else:
-                        rest.append((i, piece))
-        for (i, _), e in zip(rest, tokenizer.encode_batch_fast([w for _, w in rest], add_special_tokens=False)):
-            out[i] += len(e.ids)
-        return [range(n) for n in out]
-    return count
+                word = word.lower()
+                cuts.append((word,) if word.isalpha() else cut(word))
+        new = list({p for pieces in cuts for p in pieces if p not in whole})
+        ids = (single | dict(zip(new, merge(new)))).__getitem__
+        out = [ids(pieces[0]) if len(pieces) == 1 else [*chain.from_iterable(map(ids, pieces))] for pieces in cuts]
+        for i, e in zip(rest, tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            out[i] = e.ids
+        return out
+    return encode
 
 
-def _table(definition: str, whole: frozenset[str]) -> WordTable:
-    return WordTable(_counter(definition, whole))
+def word_table(definition: str) -> WordTable:
+    return WordTable(word_encoder(definition, whole_tokens(definition)))
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,10 +116,9 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048, id_col
     be null or repeated, and other columns aren't read.
     """
     definition = Path(tokenizer_file).read_text()
-    whole = whole_tokens(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = once(_table, definition, whole)
+        table = once(word_table, definition)
         for batch in batches:
             for first, texts in batches_of_texts(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(

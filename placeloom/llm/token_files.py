@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from placeloom.llm.joins import with_keys
 from placeloom.llm.range_coder import LANES, Coded, FrequencyTable, decode, encode
-from placeloom.llm.token_counts import load_tokenizer
-from placeloom.llm.word_tables import WordTable, batches_of_texts
+from placeloom.llm.token_counts import load_tokenizer, word_table
+from placeloom.llm.word_tables import batches_of_texts
 from placeloom.llm.worker import once
 from placeloom.session import Workspace
 
@@ -39,17 +39,12 @@ BLOCK_IDS = 1 << 19
 FILE_IDS = 1 << 23
 
 
-def _words(definition: str) -> WordTable:
-    tokenizer = load_tokenizer(definition)
-    return WordTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
-
-
 def _tokenize(definition: str, end_id: int):
     """doc_id, text -> doc_id, n, ids as little-endian u16 or, for larger vocabularies, u32."""
     kind = _id_type(definition, end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = once(_words, definition)
+        table = once(word_table, definition)
         for batch in batches:
             for first, texts in batches_of_texts(batch.column(1)):
                 flat, sizes = table.ids(texts)

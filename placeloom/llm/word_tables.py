@@ -7,6 +7,7 @@ here joins text across them, so a text's tokens are those of its words in turn.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -51,7 +52,7 @@ class WordTable:
         if new:
             ids = self.encode([w.decode("utf-8", "replace") for w in new])
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.flat = np.concatenate([self.flat, flat])

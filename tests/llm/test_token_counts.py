@@ -5,7 +5,7 @@ import os
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placeloom.llm.token_counts import _counter, load_tokenizer, token_counts, whole_tokens
+from placeloom.llm.token_counts import load_tokenizer, token_counts, whole_tokens, word_encoder
 from placeloom.llm.word_tables import WordTable
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -28,11 +28,13 @@ def test_no_documents(spark):
 def test_any_text_counts_as_in_the_library():
     definition = open(FILE).read()
     tokenizer = load_tokenizer(definition)
-    table = WordTable(_counter(definition, whole_tokens(definition)), most_words=50)
+    table = WordTable(word_encoder(definition, whole_tokens(definition)), most_words=50)
 
     @settings(max_examples=400, deadline=None)
-    @given(st.lists(st.text(), max_size=4))
+    @given(st.lists(st.text() | st.text("aeS'é1ÑLtİ.,$ȿ\u00ad"), max_size=4))
     def check(texts):
         texts = [t.encode("utf-8", "replace").decode() for t in texts]
-        assert table.counts([t.encode() for t in texts]).tolist() == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+        expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert table.counts([t.encode() for t in texts]).tolist() == [len(ids) for ids in expected]
+        assert table.ids([t.encode() for t in texts])[0].tolist() == [i for ids in expected for i in ids]
     check()
