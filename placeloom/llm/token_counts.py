@@ -46,12 +46,12 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
-def whole_tokens(definition: str) -> dict[str, int]:
-    """The vocabulary's strings that encode alone as a single token, with its id."""
+def whole_tokens(definition: str) -> tuple[tuple[str, int], ...]:
+    """The vocabulary's strings that encode alone as a single token, each with its id."""
     tokenizer = load_tokenizer(definition)
     strings = list({s.removesuffix("</w>") for s in tokenizer.get_vocab(with_added_tokens=False)} - {""})
-    return {s: e.ids[0] for s, e in zip(strings, tokenizer.encode_batch_fast(strings, add_special_tokens=False))
-            if len(e.ids) == 1 and PLAIN.fullmatch(s) and s == s.lower()}
+    return tuple((s, e.ids[0]) for s, e in zip(strings, tokenizer.encode_batch_fast(strings, add_special_tokens=False))
+                 if len(e.ids) == 1 and PLAIN.fullmatch(s) and s == s.lower())
 
 
 def _merger(rules: dict) -> Callable[[list[str]], list[list[int]]]:
@@ -69,7 +69,7 @@ def _merger(rules: dict) -> Callable[[list[str]], list[list[int]]]:
     return merge
 
 
-def word_encoder(definition: str, whole: dict[str, int]) -> Callable[[list[str]], list]:
+def word_encoder(definition: str, whole: tuple[tuple[str, int], ...]) -> Callable[[list[str]], list]:
     """A function from words to the ids of each, which merges only what isn't a whole token.
 
     Words with other than printable Latin characters, and those with a special
@@ -81,7 +81,7 @@ def word_encoder(definition: str, whole: dict[str, int]) -> Callable[[list[str]]
     known = [s["type"] for s in steps] == ["Split", "ByteLevel"] and rules["model"]["type"] == "BPE"
     cut = regex.compile(steps[0]["pattern"]["Regex"]).findall if known else None
     merge = _merger(rules["model"]) if known else None
-    single = {piece: (i,) for piece, i in whole.items()}
+    single = {piece: (i,) for piece, i in whole}
     special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or "(?!)").search
 
     def encode(words: list[str]) -> list:
@@ -93,7 +93,7 @@ def word_encoder(definition: str, whole: dict[str, int]) -> Callable[[list[str]]
             else:
                 word = word.lower()
                 cuts.append((word,) if word.isalpha() else cut(word))
-        new = list({p for pieces in cuts for p in pieces if p not in whole})
+        new = list({p for pieces in cuts for p in pieces if p not in single})
         ids = (single | dict(zip(new, merge(new)))).__getitem__
         out = [ids(pieces[0]) if len(pieces) == 1 else [*chain.from_iterable(map(ids, pieces))] for pieces in cuts]
         for i, e in zip(rest, tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
@@ -102,8 +102,8 @@ def word_encoder(definition: str, whole: dict[str, int]) -> Callable[[list[str]]
     return encode
 
 
-def word_table(definition: str) -> WordTable:
-    return WordTable(word_encoder(definition, whole_tokens(definition)))
+def word_table(definition: str, whole: tuple[tuple[str, int], ...]) -> WordTable:
+    return WordTable(word_encoder(definition, whole))
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,9 +116,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048, id_col
     be null or repeated, and other columns aren't read.
     """
     definition = Path(tokenizer_file).read_text()
+    whole = whole_tokens(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = once(word_table, definition)
+        table = once(word_table, definition, whole)
         for batch in batches:
             for first, texts in batches_of_texts(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from placeloom.llm.joins import with_keys
 from placeloom.llm.range_coder import LANES, Coded, FrequencyTable, decode, encode
-from placeloom.llm.token_counts import load_tokenizer, word_table
+from placeloom.llm.token_counts import load_tokenizer, whole_tokens, word_table
 from placeloom.llm.word_tables import batches_of_texts
 from placeloom.llm.worker import once
 from placeloom.session import Workspace
@@ -41,10 +41,10 @@ FILE_IDS = 1 << 23
 
 def _tokenize(definition: str, end_id: int):
     """doc_id, text -> doc_id, n, ids as little-endian u16 or, for larger vocabularies, u32."""
-    kind = _id_type(definition, end_id)
+    kind, whole = _id_type(definition, end_id), whole_tokens(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = once(word_table, definition)
+        table = once(word_table, definition, whole)
         for batch in batches:
             for first, texts in batches_of_texts(batch.column(1)):
                 flat, sizes = table.ids(texts)

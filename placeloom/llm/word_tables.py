@@ -86,7 +86,7 @@ def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
-def batches_of_texts(column, limit: int = 1 << 22):
+def batches_of_texts(column, limit: int = 1 << 20):
     """(first row, texts as bytes) of an Arrow string column, about ``limit`` bytes at a time; null is empty."""
     texts, size, first = [], 0, 0
     for row, value in enumerate(column):
