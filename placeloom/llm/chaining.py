@@ -8,6 +8,10 @@ import numpy as np
 
 #: What a word between two seeds costs, on either side, against what a seed's word gains.
 GAP_COST = 0.1
+#: Words past the ends of a chain that are compared, the words left out at once on either side, and the loss that ends the search.
+REACH = 64
+SKIPS = [(1, 1), (0, 1), (1, 0), (2, 2), (1, 2), (2, 1), (0, 2), (2, 0), (3, 3)]
+MOST_LOSS = 8
 
 
 class _PrefixMax:
@@ -74,19 +78,49 @@ def _common(x: np.ndarray, y: np.ndarray) -> int:
     return sum(m.size for m in SequenceMatcher(None, x.tolist(), y.tolist(), autojunk=False).get_matching_blocks())
 
 
-def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], seed: int) -> tuple[int, int, int, int, int]:
+def _beyond(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
+    """(words of a, words of b, equal words) up to each place where a passage that goes on past unequal words may end.
+
+    An equal word gains one and an unequal one costs two, so that a common word
+    here and there doesn't lengthen a passage.
+    """
+    ends, i, j, equal, score, most = [(0, 0, 0)], 0, 0, 0, 0, 0
+    while score > most - MOST_LOSS:
+        best = None
+        for x, y in SKIPS:
+            n = 0
+            while i + x + n < len(a) and j + y + n < len(b) and a[i + x + n] == b[j + y + n]:
+                n += 1
+            if n and (best is None or n - 2 * max(x, y) > best[0]):
+                best = n - 2 * max(x, y), x + n, y + n, n
+        if best is None:
+            break
+        score, i, j, equal = score + best[0], i + best[1], j + best[2], equal + best[3]
+        if score >= most:
+            most = score
+            ends.append((i, j, equal))
+    return ends
+
+
+def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], least_equal: int) -> tuple[int, int, int, int, int]:
     """(start, end, source start, source end, equal words) of a chain between the words ``a`` and ``b``.
 
-    The ends reach as far as the words are equal.
+    The ends reach past unequal words as long as ``least_equal`` per cent of all words are equal.
     """
     (p, q), (p_last, q_last) = chain[0], chain[-1]
     back = _equal_run(a[:p][::-1], b[:q][::-1])
     on = _equal_run(a[p_last:], b[q_last:])
     start, end, source_start, source_end = p - back, p_last + on, q - back, q_last + on
     if all(x - y == p - q for x, y in chain):
-        return start, end, source_start, source_end, int(np.count_nonzero(a[start:end] == b[source_start:source_end]))
-    equal = back
-    for (p1, q1), (p2, q2) in zip(chain, chain[1:]):
-        run = min(_equal_run(a[p1:p2], b[q1:q2]), p2 - p1, q2 - q1)
-        equal += run + _common(a[p1 + run:p2], b[q1 + run:q2])
-    return start, end, source_start, source_end, equal + on
+        equal = int(np.count_nonzero(a[start:end] == b[source_start:source_end]))
+    else:
+        equal = back + on
+        for (p1, q1), (p2, q2) in zip(chain, chain[1:]):
+            run = min(_equal_run(a[p1:p2], b[q1:q2]), p2 - p1, q2 - q1)
+            equal += run + _common(a[p1 + run:p2], b[q1 + run:q2])
+    before = _beyond(a[max(0, start - REACH):start][::-1].tolist(), b[max(0, source_start - REACH):source_start][::-1].tolist())
+    after = _beyond(a[end:end + REACH].tolist(), b[source_end:source_end + REACH].tolist())
+    pairs = ((x, y) for x in before for y in after
+             if 100 * (equal + x[2] + y[2]) >= least_equal * max(end - start + x[0] + y[0], source_end - source_start + x[1] + y[1]))
+    x, y = max(pairs, key=lambda e: e[0][2] + e[1][2], default=(before[0], after[0]))
+    return start - x[0], end + y[0], source_start - x[1], source_end + y[1], equal + x[2] + y[2]
