@@ -1,11 +1,12 @@
 """Benchmark questions in a corpus, also with other numbers, names and units.
 
-Texts are turned into templates: numbers, capitalised words inside a sentence and
-units after a number become typed placeholders.  Runs of template words of every
+Texts are turned into templates: a number, a number with its unit and a run of
+capitalised words inside a sentence become one typed placeholder each.  Runs of template words of every
 benchmark item are joined by hash with runs of the documents, taken at a steady
 step that no longer common run can slip through.  A hit says where the whole item
-would lie in the document.  There the two are compared word by word, and the
-values in the item's placeholders must go over into the document's one to one.
+would lie in the document.  There the two are compared word by word, also past
+words that only one of them has, and each value in the item's placeholders must
+always become the same value in the document.
 Everything runs as DataFrame expressions, aggregates and joins.
 """
 
@@ -19,12 +20,22 @@ from placeloom.session import Workspace
 
 SPACE = "[\\x20\\x09-\\x0D]+"
 NUMBER, NAME, UNIT = "①", "②", "③"
+#: Takes the place of a space inside a placeholder's value.
+TIE = "⁀"
 UNITS = ("mm|cm|m|km|mi|miles?|inch(?:es)?|ft|feet|yards?|mg|g|kg|lbs?|pounds?|tons?|ml|l|liters?|litres?|gallons?|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?"
          "|%|percent|dollars?|cents?|euros?|usd|eur|kmh|km/h|mph")
 #: Common runs of at least WINDOW + STEP - 1 template words are always found.
 WINDOW, STEP = 5, 4
 #: So many words in place make a leak, or all but a tenth of a shorter item.
 LEAST_WORDS = 13
+#: How the places of two texts may move against each other where a word differs.
+MOVES = (1, -1, 2, -2, 3, -3)
+
+
+def _tied(text: Column) -> Column:
+    """The text with names of several words, and numbers and their units, made one word."""
+    text = F.regexp_replace(text, f"(?<=[0-9]) (?=(?i:{UNITS})(?![\\p{{L}}\\p{{N}}]))", TIE)
+    return F.regexp_replace(text, " (?=\\p{Lu})(?<=[\\p{L}\\p{N},;] \\p{Lu}[\\p{L}\\p{M}'’-]{0,40} )", TIE)
 
 
 def _raw(text: Column) -> Column:
@@ -32,17 +43,48 @@ def _raw(text: Column) -> Column:
 
 
 def _template(text: Column) -> Column:
-    """One template word for each word of ``_raw``."""
-    text = F.regexp_replace(text, "[0-9]+(?:[.,:][0-9]+)*", NUMBER)
-    text = F.regexp_replace(text, f"(?<={NUMBER} ?)(?i:{UNITS})(?![\\p{{L}}\\p{{N}}])", UNIT)
-    text = F.regexp_replace(text, "(?<=[\\p{L}\\p{N},;] )\\p{Lu}[\\p{L}\\p{M}'’-]*+", NAME)
+    """One template word for each word of ``_raw``, both of a tied text."""
+    number = "[0-9]+(?:[.,:][0-9]+)*+"
+    text = F.regexp_replace(text, f"{number}{TIE}?(?i:{UNITS})(?![\\p{{L}}\\p{{N}}])", UNIT)
+    text = F.regexp_replace(text, number, NUMBER)
+    name = "\\p{Lu}[\\p{L}\\p{M}'’-]*+"
+    text = F.regexp_replace(text, f"(?<=[\\p{{L}}\\p{{N}},;] ){name}(?:{TIE}{name})*+", NAME)
     return _raw(F.lower(text))
 
 
-def _windows(step: int) -> Column:
-    """Hashes of the runs of WINDOW words that start at every ``step``-th of ``words``."""
-    last = F.size("words") - WINDOW
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)), lambda i: F.xxhash64(F.slice("words", i + 1, WINDOW))))
+def _value(word: Column) -> Column:
+    """A placeholder's value without punctuation, and its unit without a plural's ending."""
+    word = F.regexp_replace(F.lower(word), "[^\\p{L}\\p{N}.,%]|[.,]+$", "")
+    return F.regexp_replace(F.regexp_replace(word, "(?<=[0-9])(inch)es$|(?<=[0-9])feet$", "$1"), "(?<=[0-9]\\p{L}{1,9})s$", "")
+
+
+def _compared() -> Column:
+    """Raw words of the item that the document has in place, and the distinct (item value, document value) of its placeholders.
+
+    Where the words differ, the places may move if that makes two words in a row equal.
+    """
+    here = lambda i, shift: F.get("words", i) == F.get("doc_words", i + shift)
+
+    def step(state: Column, i: Column) -> Column:
+        shift = state["shift"]
+        moved = F.coalesce(F.when(here(i, shift), shift), *(F.when(here(i, shift + m) & here(i + 1, shift + m), shift + m) for m in MOVES))
+        return F.struct(F.coalesce(moved, shift).alias("shift"), F.when(moved.isNull(), state["at"]).otherwise(F.concat(state["at"], F.array(F.struct(i.alias("i"), moved.alias("j"))))).alias("at"))
+
+    begin = F.struct(F.col("start").alias("shift"), F.array().cast("array<struct<i:int,j:int>>").alias("at"))
+    places = F.aggregate(F.sequence(F.lit(0), F.size("words") - 1), begin, step)["at"]
+    return F.transform(places, lambda x: F.struct(F.get("words", x["i"]).alias("w"), F.get("item_raw", x["i"]).alias("r"), F.get("doc_raw", x["i"] + x["j"]).alias("dr")))
+
+
+def _length(raw: Column) -> Column:
+    """Words of ``raw`` as they were before they were tied."""
+    return F.aggregate(raw, F.lit(0), lambda n, w: n + F.size(F.split(w, TIE)))
+
+
+def _windows(step: int, sizes: list[int]) -> Column:
+    """(at, run): hashes of the runs of so many words that start at every ``step``-th of ``words``."""
+    runs = lambda size: F.when(F.size("words") >= size, F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)), F.lit(step)), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, size)).alias("run"))))
+    return F.concat(*(F.coalesce(runs(size), F.array().cast("array<struct<at:int,run:bigint>>")) for size in sizes))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
@@ -55,34 +97,28 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Data
     """
     work = Workspace(docs.sparkSession, "decontamination")
     items = (benchmark.filter("item_id is not null").select("item_id", F.col("text").cast("string").alias("text")).distinct()
-             .select("item_id", _raw(F.col("text")).alias("item_raw"), _template(F.col("text")).alias("words")))
-    items = work.save(items.filter(F.size("words") >= WINDOW), "items")
+             .withColumn("text", _tied(F.col("text"))).select("item_id", _raw(F.col("text")).alias("item_raw"), _template(F.col("text")).alias("words")))
+    items = work.save(items.withColumn("n", _length(F.col("item_raw"))).filter(F.col("n") >= WINDOW), "items")
+    # Items with many names or units can have fewer template words than WINDOW: those are looked for as a whole.
+    size = F.least(F.size("words"), F.lit(WINDOW))
+    sizes = sorted(r[0] for r in items.select(size).distinct().collect()) or [WINDOW]
     telling = lambda words: F.size(F.filter(words, lambda w: ~w.rlike(f"[{NUMBER}{NAME}{UNIT}]"))) >= 2
-    runs = items.select("item_id", "words", F.posexplode(_windows(1)).alias("at", "run")).filter(telling(F.slice("words", F.col("at") + 1, WINDOW)))
-    runs = work.save(runs.select("run", "item_id", "at"), "runs")
+    runs = items.select("item_id", "words", size.alias("size"), F.inline(F.concat(*(F.when(size == n, _windows(1, [n])).otherwise(F.array().cast("array<struct<at:int,run:bigint>>")) for n in sizes))))
+    runs = work.save(runs.filter(telling(F.slice("words", F.col("at") + 1, F.col("size")))).select("run", "item_id", F.col("at").alias("item_at")), "runs")
 
     text = F.col(f"row.{text_col}").cast("string")
     rows = docs.select(F.struct("*").alias("row")).select("row", text.alias("text"), F.xxhash64(text).alias("t1"), F.hash(text).alias("t2"))
     texts = rows.select("t1", "t2", "text")
-    found = texts.select("t1", "t2", _template(F.col("text")).alias("words")).select("t1", "t2", F.posexplode(_windows(STEP)).alias("step", "run"))
-    hits = with_keys(found, runs, "run", "inner").select("t1", "t2", "item_id", (F.col("step") * STEP - F.col("at")).alias("start")).distinct()
+    found = texts.select("t1", "t2", _template(_tied(F.col("text"))).alias("words")).select("t1", "t2", F.inline(_windows(STEP, sizes)))
+    hits = with_keys(found, runs, "run", "inner").select("t1", "t2", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
     hits = work.save(hits, "hits")
 
     suspects = with_keys(texts, hits.select("t1", "t2").distinct(), ["t1", "t2"]).groupBy("t1", "t2").agg(F.first("text").alias("text"))
-    suspects = suspects.select("t1", "t2", _raw(F.col("text")).alias("doc_raw"), _template(F.col("text")).alias("doc_words"))
-    # The part of the document where the item would lie; an item may stick out at either end.
-    skip = F.greatest(-F.col("start"), F.lit(0))
-    begin, length = F.greatest("start", F.lit(0)) + 1, F.size("words")
-    placed = (with_keys(hits.join(suspects.select("t1", "t2", "doc_raw", "doc_words"), ["t1", "t2"]), items, "item_id", "inner")
-              .select("t1", "t2", "item_id", length.alias("n"), F.arrays_zip(
-                  F.slice("words", skip + 1, length).alias("w"), F.slice("item_raw", skip + 1, length).alias("r"),
-                  F.slice("doc_words", begin, length - skip).alias("dw"), F.slice("doc_raw", begin, length - skip).alias("dr")).alias("words")))
-    same = F.filter("words", lambda x: x["w"] == x["dw"])
-    bare = lambda w: F.regexp_replace(F.lower(w), "[^\\p{L}\\p{N}.,%]|[.,]+$", "")
-    slots = F.array_distinct(F.transform(F.filter("same", lambda x: x["w"].rlike(f"[{NUMBER}{NAME}{UNIT}]")), lambda x: F.struct(bare(x["r"]).alias("r"), bare(x["dr"]).alias("d"))))
-    one_to_one = (F.size("slots") == F.size(F.array_distinct("slots.r"))) & (F.size("slots") == F.size(F.array_distinct("slots.d")))
-    leaked = (placed.withColumn("same", same).withColumn("slots", slots)
-              .filter((F.size("same") >= F.least(F.lit(LEAST_WORDS), F.ceil(F.col("n") * 0.9))) & one_to_one)
+    suspects = suspects.withColumn("text", _tied(F.col("text"))).select("t1", "t2", _raw(F.col("text")).alias("doc_raw"), _template(F.col("text")).alias("doc_words"))
+    placed = (with_keys(hits.join(suspects, ["t1", "t2"]), items, "item_id", "inner").select("t1", "t2", "item_id", "n", _compared().alias("same")))
+    slots = F.array_distinct(F.transform(F.filter("same", lambda x: x["w"].rlike(f"[{NUMBER}{NAME}{UNIT}]")), lambda x: F.struct(_value(x["r"]).alias("r"), _value(x["dr"]).alias("d"))))
+    leaked = (placed.withColumn("slots", slots)
+              .filter((_length(F.col("same.r")) >= F.least(F.lit(LEAST_WORDS), F.ceil(F.col("n") * 0.9))) & (F.size("slots") == F.size(F.array_distinct("slots.r"))))
               .groupBy("t1", "t2").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
     leaked = work.save(leaked, "leaked")
     work.drop("items", "runs", "hits")

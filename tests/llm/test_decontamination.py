@@ -29,6 +29,21 @@ def test_leaks(spark):
     assert clean.columns == docs.columns and clean.count() == sum(items is None for _, items in cases)
 
 
+def found(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    return [r["items"] == [1] for r in sorted(rows, key=lambda r: r.row.doc_id)]
+
+
+def test_other_values(spark):
+    rng, farmer = random.Random(2), ITEMS[0][1]
+    days = "A boat needs 1 day to cross the lake and 3 days to sail back, so how long is the trip?"
+    put = lambda text: f"{filler(rng, rng.randrange(40))}. {text} {filler(rng, 30)}"
+    assert found(spark, farmer, [put(farmer.replace("Tom", "Mary Ann")), put(farmer.replace("12", "9").replace("5", "9")), put(farmer.replace("7 km", "7km")),
+                                 put(farmer.replace("and gives", "and then gladly gives")), put(farmer.replace("Tom has 12", "Mary Ann has 12"))]) == [True] * 4 + [False]
+    assert found(spark, days, [put(days.replace("1 day", "2 days").replace("3", "5"))]) == [True]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
