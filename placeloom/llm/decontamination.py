@@ -2,8 +2,7 @@
 
 Texts are turned into templates: a number, a number with its unit and a run of
 capitalised words inside a sentence become one typed placeholder each.  Runs of template words of every
-benchmark item are joined by hash with runs of the documents, taken at a steady
-step that no longer common run can slip through.  A hit says where the whole item
+benchmark item are joined by hash with those of the documents.  A hit says where the whole item
 would lie in the document.  There the two are compared word by word, also past
 words that only one of them has, and each value in the item's placeholders must
 always become the same value in the document.
@@ -24,8 +23,8 @@ NUMBER, NAME, UNIT = "①", "②", "③"
 TIE = "⁀"
 UNITS = ("mm|cm|m|km|mi|miles?|inch(?:es)?|ft|feet|yards?|mg|g|kg|lbs?|pounds?|tons?|ml|l|liters?|litres?|gallons?|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?"
          "|%|percent|dollars?|cents?|euros?|usd|eur|kmh|km/h|mph")
-#: Common runs of at least WINDOW + STEP - 1 template words are always found.
-WINDOW, STEP = 5, 4
+#: Common runs of at least so many template words are always found.
+WINDOW = 5
 #: So many words in place make a leak, or all but a tenth of a shorter item.
 LEAST_WORDS = 13
 #: How the places of two texts may move against each other where a word differs.
@@ -80,10 +79,10 @@ def _length(raw: Column) -> Column:
     return F.aggregate(raw, F.lit(0), lambda n, w: n + F.size(F.split(w, TIE)))
 
 
-def _windows(step: int, sizes: list[int]) -> Column:
-    """(at, run): hashes of the runs of so many words that start at every ``step``-th of ``words``."""
+def _windows(sizes: list[int]) -> Column:
+    """(at, run): hashes of the runs of so many of ``words``."""
     runs = lambda size: F.when(F.size("words") >= size, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)), F.lit(step)), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, size)).alias("run"))))
+        F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0))), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, size)).alias("run"))))
     return F.concat(*(F.coalesce(runs(size), F.array().cast("array<struct<at:int,run:bigint>>")) for size in sizes))
 
 
@@ -103,13 +102,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Data
     size = F.least(F.size("words"), F.lit(WINDOW))
     sizes = sorted(r[0] for r in items.select(size).distinct().collect()) or [WINDOW]
     telling = lambda words: F.size(F.filter(words, lambda w: ~w.rlike(f"[{NUMBER}{NAME}{UNIT}]"))) >= 2
-    runs = items.select("item_id", "words", size.alias("size"), F.inline(F.concat(*(F.when(size == n, _windows(1, [n])).otherwise(F.array().cast("array<struct<at:int,run:bigint>>")) for n in sizes))))
+    runs = items.select("item_id", "words", size.alias("size"), F.inline(F.concat(*(F.when(size == n, _windows([n])).otherwise(F.array().cast("array<struct<at:int,run:bigint>>")) for n in sizes))))
     runs = work.save(runs.filter(telling(F.slice("words", F.col("at") + 1, F.col("size")))).select("run", "item_id", F.col("at").alias("item_at")), "runs")
 
     text = F.col(f"row.{text_col}").cast("string")
     rows = docs.select(F.struct("*").alias("row")).select("row", text.alias("text"), F.xxhash64(text).alias("t1"), F.hash(text).alias("t2"))
     texts = rows.select("t1", "t2", "text")
-    found = texts.select("t1", "t2", _template(_tied(F.col("text"))).alias("words")).select("t1", "t2", F.inline(_windows(STEP, sizes)))
+    found = texts.select("t1", "t2", _template(_tied(F.col("text"))).alias("words")).select("t1", "t2", F.inline(_windows(sizes)))
     hits = with_keys(found, runs, "run", "inner").select("t1", "t2", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct()
     hits = work.save(hits, "hits")
 

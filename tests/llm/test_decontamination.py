@@ -44,6 +44,15 @@ def test_other_values(spark):
     assert found(spark, days, [put(days.replace("1 day", "2 days").replace("3", "5"))]) == [True]
 
 
+def test_short_items_at_any_place(spark):
+    rng = random.Random(3)
+    after = lambda text: [f"{filler(rng, n)}. {text} {filler(rng, 30)}" for n in range(1, 9)]
+    assert all(found(spark, "water boils at lower heat", after("water boils at lower heat")))
+    river = "the old stone bridge over this river was built by monks who came from far"
+    assert all(found(spark, river, after(river.replace("was", "got"))))
+    assert found(spark, "How tall is Mary Ann Lee?", after("How tall is Mary Ann Lee?") + after("How old is Mary Ann Lee?")) == [True] * 8 + [False] * 8
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
