@@ -107,8 +107,11 @@ def _by_agenda(pieces: list[int], word: int, vocabulary: Vocabulary, rate: float
     return [pieces[i] for i in left], left
 
 
-def segment(words: list[str], vocabulary: Vocabulary, rate: float = 0.0, key: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces of all words, one after another, and how many each has.  Words have spaces as they are."""
+def segment(words: list[str], vocabulary: Vocabulary, rate: float = 0.0, key: int | np.ndarray = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all words, one after another, and how many each has.  Words have spaces as they are.
+
+    ``key`` is one for all words, or an array of unsigned numbers with one for each.
+    """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
     starts = np.cumsum(sizes) - sizes
@@ -116,7 +119,7 @@ def segment(words: list[str], vocabulary: Vocabulary, rate: float = 0.0, key: in
     start = np.arange(len(chars)) - starts[word]
     # A hash of the word's characters and places, with the key.
     names = np.bitwise_xor.reduceat(np.append(mix((start.astype(np.uint64) << np.uint64(32)) ^ chars), np.uint64(0)), starts) if len(words) else np.zeros(0, np.uint64)
-    names = mix(np.where(sizes > 0, names, 0).astype(np.uint64) ^ mix(np.array([key % (1 << 64)], np.uint64)))
+    names = mix(np.where(sizes > 0, names, 0).astype(np.uint64) ^ mix(key if isinstance(key, np.ndarray) else np.array([key % (1 << 64)], np.uint64)))
 
     piece = vocabulary.char_ids[chars].astype(np.int64)
     done: list[tuple[np.ndarray, np.ndarray]] = []  # (piece, place of its first character among all)

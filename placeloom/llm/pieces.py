@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.llm.merge_dropout import Vocabulary, segment
-from placeloom.llm.word_tables import WordTable, batches_of_texts, pick
+from placeloom.llm.word_tables import WordTable, batches_of_texts
+from placeloom.llm.words import mix
 from placeloom.llm.worker import once
 
 #: No piece has a space after another character, or a line feed, so merges stay within these.
 UNITS = re.compile(rb" *[^ \n]+| +|\n")
-#: A word is segmented in so many ways over the corpus; a document keeps to one of them.
-WAYS = 4
 MOST_WORDS = 100_000
 #: Segmentation takes about a kilobyte for each of the words that it works on at once.
 WORDS_AT_ONCE = 20_000
@@ -30,51 +29,69 @@ def _units(text: bytes) -> list[bytes]:
     return UNITS.findall(b" " + text) if text else []
 
 
-def _tables(model: bytes, rate: float, seed: int) -> list[WordTable]:
+def _table(model: bytes) -> WordTable:
+    """The model's own pieces of each word."""
     vocabulary = once(Vocabulary.load, model)
 
-    def encoder(way: int):
-        def encode(words: list[str]) -> list[np.ndarray]:
-            out = []
-            for i in range(0, len(words), WORDS_AT_ONCE):
-                flat, sizes = segment(words[i:i + WORDS_AT_ONCE], vocabulary, rate, seed * WAYS + way)
-                out += np.split(flat, np.cumsum(sizes)[:-1])
-            return out
-        return encode
-    return [WordTable(encoder(way), MOST_WORDS, _units) for way in range(WAYS)]
+    def encode(words: list[str]) -> list[np.ndarray]:
+        out = []
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            flat, sizes = segment(words[i:i + WORDS_AT_ONCE], vocabulary)
+            out += np.split(flat, np.cumsum(sizes)[:-1])
+        return out
+    return WordTable(encode, MOST_WORDS, _units)
+
+
+def _with_dropout(texts: list[bytes], keys: np.ndarray, vocabulary: Vocabulary, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all texts, one after another, and how many each has; every word has a key of its text's and its place."""
+    flat, sizes, waiting, words, owner = [], np.zeros(len(texts), np.int64), 0, [], []
+
+    def work() -> None:
+        nonlocal waiting
+        if waiting:
+            pieces, n = segment([w.decode("utf-8", "replace") for w in words], vocabulary, rate, np.concatenate([mix(keys[i] ^ mix(place)) for i, place in owner]))
+            flat.append(pieces)
+            np.add.at(sizes, np.repeat([i for i, _ in owner], [len(place) for _, place in owner]), n)
+        waiting = 0
+        words.clear()
+        owner.clear()
+
+    for i, text in enumerate(texts):
+        units, at = _units(text), 0
+        while at < len(units):
+            stop = min(len(units), at + WORDS_AT_ONCE - waiting)
+            words += units[at:stop]
+            owner.append((i, np.arange(at, stop, dtype=np.uint64)))
+            waiting, at = waiting + stop - at, stop
+            if waiting == WORDS_AT_ONCE:
+                work()
+    work()
+    return np.concatenate([np.zeros(0, np.int32), *flat]), sizes
 
 
 def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, text, pieces) for each row of ``docs``; ``pieces`` are piece ids.
 
-    A merge is skipped with probability ``rate``; the seed, the document's id and
-    the word decide which.  With a rate of 0 the pieces are the model's own.  Null
+    A merge is skipped with probability ``rate``; the seed, the document's id, the
+    word and its place in the text decide which, so no two places need be alike.  With a rate of 0 the pieces are the model's own.  Null
     and empty texts have no pieces, characters that the vocabulary lacks become
     bytes, and so does the character that it uses for a space.
     """
     model = Path(model_file).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = once(_tables, model, rate, seed)
+        vocabulary = once(Vocabulary.load, model)
         for batch in batches:
-            ways = batch.column(2).to_numpy()
+            keys = batch.column(2).to_numpy().view(np.uint64) ^ mix(np.array([seed % (1 << 64)], np.uint64))
             for first, texts in batches_of_texts(batch.column(1)):
-                way, flat, sizes, order = ways[first:first + len(texts)], [], [], []
-                for w in np.unique(way):
-                    rows = np.flatnonzero(way == w)
-                    ids, n = tables[w].ids([texts[i] for i in rows])
-                    flat.append(ids)
-                    sizes.append(n)
-                    order.append(rows)
-                flat, sizes, place = np.concatenate(flat), np.concatenate(sizes), np.argsort(np.concatenate(order))
-                ids = pick(flat, (np.cumsum(sizes) - sizes)[place], sizes[place])
-                offsets = np.concatenate([[0], np.cumsum(sizes[place])]).astype(np.int32)
+                ids, sizes = _with_dropout(texts, keys[first:first + len(texts)], vocabulary, rate) if rate else once(_table, model).ids(texts)
+                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(k).slice(first, len(texts)) for k in (0, 1)] + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))],
                                                  ["doc_id", "text", "pieces"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.withColumn("way", F.pmod(F.xxhash64("doc_id"), F.lit(WAYS))).mapInArrow(run, f"doc_id {kind}, text string, pieces array<int>")
+    return texts.withColumn("key", F.xxhash64("doc_id")).mapInArrow(run, f"doc_id {kind}, text string, pieces array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, pieces_col: str = "pieces") -> DataFrame:

@@ -34,6 +34,14 @@ def test_dropout_varies_and_loses_nothing(spark):
     assert len({tuple(r.pieces) for r in got if r.doc_id and r.doc_id >= 100}) > 1
 
 
+def test_every_place_has_its_own_dropout(spark):
+    docs = spark.createDataFrame([(i, "internationalisation " * 200) for i in range(3)], "doc_id long, text string")
+    rows = decode_pieces(encode_pieces(docs, FILE, rate=0.3), FILE).collect()
+    texts = Vocabulary.load(open(FILE, "rb").read()).texts
+    forms = [b"|".join(texts[p] for p in r.pieces).replace(b"| ", b"\n").split(b"\n") for r in rows]
+    assert all(r.decoded == r.text for r in rows) and all(len(set(f)) > 10 for f in forms) and forms[0] != forms[1]
+
+
 def test_no_documents(spark):
     assert decode_pieces(encode_pieces(spark.createDataFrame([], "doc_id long, text string"), FILE), FILE).count() == 0
 
