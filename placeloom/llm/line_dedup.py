@@ -1,5 +1,8 @@
 """Removal of lines that an earlier line of the corpus has already said, word for word or all but one word.
 
+In a short line a whole word is too much to differ, so its characters take the
+place of words in all that follows.
+
 Two lines are near if one word changed, added or left out makes them equal.  All
 ways to leave out one word of a line are its deletion neighbourhood: near lines
 have a member in common.  Members are compared as hashed keys that take one step
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from placeloom.llm.joins import with_keys
 from placeloom.session import Workspace
 
-#: Shorter lines are compared as a whole only: one word is too much of them.
+#: Lines of fewer words are compared by character, and those of fewer characters as a whole only.
 LEAST_WORDS = 10
 
 
@@ -27,14 +30,19 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
+def _units(words: Column) -> Column:
+    """The words of a line, or the characters of a short one, each with a space, which no word has."""
+    return F.when(F.size(words) >= LEAST_WORDS, words).otherwise(F.transform(F.split(F.array_join(words, " "), ""), lambda c: F.concat(c, F.lit(" "))))
+
+
 def _halves() -> Column:
     """Keys of the first and the second half, for partners as long as this line or one word longer, and for those one word shorter."""
     keys = []
-    for shorter in (F.col("n"), F.col("n") - 1):
+    for shorter in (F.size("units"), F.size("units") - 1):
         half = F.floor(shorter / 2).cast("int")
-        keys += [F.xxhash64(shorter, F.lit(1), F.slice("words", F.lit(1), half)),
-                 F.xxhash64(shorter, F.lit(2), F.slice("words", F.col("n") - (shorter - half) + 1, shorter - half))]
-    return F.when(F.col("n") >= LEAST_WORDS, F.array(*keys))
+        keys += [F.xxhash64(shorter, F.lit(1), F.slice("units", F.lit(1), half)),
+                 F.xxhash64(shorter, F.lit(2), F.slice("units", F.size("units") - (shorter - half) + 1, shorter - half))]
+    return F.when(F.size("units") >= LEAST_WORDS, F.array(*keys))
 
 
 def one_word_apart(a: str, b: str) -> Column:
@@ -74,8 +82,7 @@ def _near_lines(near: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of the texts; all columns and rows stay.
 
-    Of lines with equal words, or near ones of at least LEAST_WORDS words, the
-    earliest stays: that of the smallest document id, then the first in its text.
+    Of lines with equal words, or near ones, the earliest stays: that of the smallest document id, then the first in its text.
     A line goes if any earlier line is near it, even one that goes as well.
     Lines without words stay, null and empty texts stay as they are, and rows
     without an id come before all others.  Copies of a row, id included, are one
@@ -86,7 +93,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(F.struct("*").alias("row"))
     rows = rows.select("row", F.xxhash64(f"row.{id_col}", text).alias("doc"), F.length(text).alias("chars"))
     every = rows.select(F.col(f"row.{id_col}").alias("id"), "doc", "chars", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    hashed = every.withColumn("words", _words(F.col("line"))).withColumn("n", F.size("words"))
+    hashed = every.withColumn("words", _words(F.col("line"))).withColumn("n", F.size("words")).withColumn("units", _units(F.col("words")))
     # Lines without words have no hashes, so that they never match, but they keep their places.
     has_words = F.col("n") > 0
     listed = work.save(hashed.select(F.struct("id", "doc", "chars", "pos").alias("place"), F.when(has_words, F.xxhash64("words")).alias("l1"),
@@ -97,7 +104,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     maybe = work.save(with_keys(halves, work.save(crowded, "halves"), "half").select("l1").distinct(), "maybe")
     firsts = with_keys(listed, maybe, "l1").groupBy("l1", "l2").agg(F.min("place").alias("first"))
     firsts = work.save(firsts.select("first.doc", "first.chars", "first.pos", "first", "l1", "l2"), "maybe-firsts")
-    near = with_keys(every.drop("id"), firsts, ["doc", "chars", "pos"], "inner").select("l1", "l2", "first", _words(F.col("line")).alias("words"))
+    near = with_keys(every.drop("id"), firsts, ["doc", "chars", "pos"], "inner").select("l1", "l2", "first", _words(F.col("line")).alias("words")).withColumn("words", _units(F.col("words")))
     later = work.save(_near_lines(work.save(near, "near")), "near-lines")
 
     # A repeated line stays at its first place; a line near an earlier one stays nowhere.

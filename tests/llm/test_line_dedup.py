@@ -6,6 +6,10 @@ from placeloom.llm.line_dedup import LEAST_WORDS, dedup_lines
 
 
 def near(a, b):
+    if (len(a) < LEAST_WORDS) != (len(b) < LEAST_WORDS):
+        return False
+    if len(a) < LEAST_WORDS:
+        a, b = list(" ".join(a)), list(" ".join(b))
     if len(a) > len(b):
         a, b = b, a
     if min(len(a), len(b)) < LEAST_WORDS or len(b) - len(a) > 1:
@@ -41,6 +45,12 @@ def test_lines_equal_all_pairs(spark):
     assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(brute(rows), key=str)
 
 
+def test_short_lines_one_character_apart(spark):
+    lines = ["Copyright 2023 Acme Inc.", "Copyright 2024 Acme Inc.", "Copyright 2024  Acme Inc", "Copyright 2024 Other Inc.", "Page 1", "Page 2", "abcdefghij", "a b c d e f g h i j"]
+    got = dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(got, key=lambda r: r.doc_id)] == [lines[0], "", "", *lines[3:]]
+
+
 def test_no_documents_and_a_very_long_line(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     long = " ".join(f"w{i}" for i in range(20_000))
