@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeloom.llm import hard_negatives as negatives
+from placeloom.llm import mixing, passages, phrases
 from placeloom.llm import near_duplicates as near
-from placeloom.llm import passages
 from placeloom.llm import personal_data as personal
 from placeloom.llm import quality as rules
 from placeloom.llm import token_counts as counts
@@ -90,3 +91,20 @@ def encoded_pieces(docs: DataFrame) -> DataFrame:
 def pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus as pieces of a merge-type vocabulary with merge-dropout."""
     return encoded_pieces(read_table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two and three words in each language."""
+    return phrases.phrases(read_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of another label that score nearly as high as an anchor's positives; every seventh label is moved on by one first."""
+    rows = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", label))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mixture takes in which the sources weigh 1, 2, 3, 1, 2, 3, and so on."""
+    return mixing.mixture(read_table(spark, folder, "documents"))

@@ -88,9 +88,10 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps: np.ndarray = SPACES) -> Words:
+    """The words of texts that follow each other in ``data``; ``gaps`` marks the bytes that separate words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = ~gaps[data]
     begins = inside[1:-1] & ~inside[:-2]
     finishes = inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1]
