@@ -28,7 +28,9 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
     s = sub.add_parser("school", help="Schools directory and Missing Data Report")
     s.add_argument("--locations", required=True, help="Parquet table of locations to search (loc_ord, location)")
     s.add_argument("--captures", required=True, help="Parquet table of captured web responses")
-    s.add_argument("--elements", required=True, help="Parquet table of tagged map elements")
+    source = s.add_mutually_exclusive_group(required=True)
+    source.add_argument("--elements", help="Parquet table of tagged map elements")
+    source.add_argument("--map-captures", help="Parquet table of captured map-service answers, in place of --elements")
     s.add_argument("--prior", help="folder holding the prior Schools and Missing Data Report datasets")
     s.add_argument("--output", required=True, help="output folder")
     s.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -38,8 +40,9 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
     if args.run == "restaurant":
         paths = restaurant.run_folder(spark, args.exports, args.captures, args.output, args.rules, args.format)
     else:
-        paths = school.run(spark, spark.read.parquet(args.locations), spark.read.parquet(args.captures),
-                           spark.read.parquet(args.elements), args.prior, args.output, args.format)
+        flow = school.run if args.elements else school.run_from_captures
+        paths = flow(spark, spark.read.parquet(args.locations), spark.read.parquet(args.captures),
+                     spark.read.parquet(args.elements or args.map_captures), args.prior, args.output, args.format)
     print(json.dumps(paths))
     return paths
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeloom.operators import place_history as hist
 from placeloom.operators import places as plc
 from placeloom.sources import archives as arc
 from placeloom.sources.tables import Tables
@@ -66,3 +67,18 @@ def export_header_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def shared_site_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Websites shared by several places (chains): the source of join skew and shared menus."""
     return plc.shared_site_groups(places(Tables(spark, folder)))
+
+
+def _dated(t: Tables) -> DataFrame:
+    return hist.dated_rows(plc.place_rows_cleaned(entries(t)), t.place_archives)
+
+
+def place_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each place's listing over the dated exports, with the period in which it held."""
+    return hist.place_history(_dated(Tables(spark, folder)))
+
+
+def place_ingest_member_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file time, how many place rows came in and how many places were new."""
+    t = Tables(spark, folder)
+    return hist.export_timeline(_dated(t), t.place_archives)

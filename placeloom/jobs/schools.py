@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.jobs.captures import LATEST_CAPTURES_SQL
 from placeloom.operators import captures as cap
+from placeloom.operators import map_answers as ans
+from placeloom.operators import school_links as sl
 from placeloom.operators import schools as sch
 from placeloom.session import materialize
 from placeloom.sources.tables import Tables, input_signature
@@ -70,6 +72,17 @@ def school_directory_full(spark: SparkSession, folder: str) -> DataFrame:
     return sch.school_directory_full(_areas(t), t.map_elements)
 
 
+def map_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The element table made from the latest captured answer of each map area."""
+    return ans.answer_elements(ans.map_answers(Tables(spark, folder).map_captures))
+
+
+def curated_school_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The map element that each curated school row most likely describes, found by name within its city."""
+    t = Tables(spark, folder)
+    return sl.curated_school_links(t.curated_schools, sch.location_schools(_areas(t), t.map_elements, cap=None))
+
+
 def school_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per map area, named schools by category and how many are verified."""
     t = Tables(spark, folder)

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.operators import captures as cap
+from placeloom.operators import map_answers as ans
 from placeloom.operators import schools as sch
-from placeloom.plans.outputs import labelled, read_optional, write_output
+from placeloom.plans.outputs import labelled, read_optional, read_output, write_output
 from placeloom.session import materialize
 
 SCHOOLS_NAME = "Schools"
 REPORT_NAME = "Missing Data Report"
+ELEMENTS_NAME = "map_elements"
+UNUSABLE_NAME = "unusable_areas"
 CAP = 10
 
 
@@ -81,3 +84,18 @@ def run(spark: SparkSession, locations: DataFrame, web_captures: DataFrame, map_
     write_output(labelled(report, sch.GAP_COLUMNS + ["sheet_row"], sch.GAP_LABELS + ["sheet_row"]),
                  paths[REPORT_NAME], fmt)
     return paths
+
+
+def run_from_captures(spark: SparkSession, locations: DataFrame, web_captures: DataFrame, map_captures: DataFrame,
+                      prior_path: str | None, output_path: str, fmt: str = "parquet") -> dict[str, str]:
+    """The school flow from captured answers alone.
+
+    Writes the element table of the areas' latest answers (always as Parquet, for its
+    tags) and the areas whose latest answer is unusable, then runs the school flow on
+    that table.
+    """
+    answers = materialize(ans.map_answers(map_captures), "map-answers")
+    paths = {ELEMENTS_NAME: f"{output_path}/{ELEMENTS_NAME}", UNUSABLE_NAME: f"{output_path}/{UNUSABLE_NAME}"}
+    write_output(ans.answer_elements(answers), paths[ELEMENTS_NAME])
+    write_output(ans.unusable_areas(answers), paths[UNUSABLE_NAME], fmt)
+    return paths | run(spark, locations, web_captures, read_output(spark, paths[ELEMENTS_NAME]), prior_path, output_path, fmt)
