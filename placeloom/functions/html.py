@@ -1,8 +1,8 @@
 """Lenient HTML flattening for the page operators, run inside Python workers.
 
-A captured page is flattened into rows Spark can filter, rank and join:
-anchor rows (href, resolved URL, classes, text) and price-mention rows (the
-matched price and the texts of its three nearest ancestors).  The tree rules
+A captured page is flattened into rows Spark can filter, rank and join: anchor
+rows (href, resolved URL, classes, text), and one row with the page's texts and its
+price mentions.  The tree rules
 follow the common lenient reading of ``html.parser`` event streams:
 
 * character references are decoded, and adjacent text stays one text node;
@@ -12,24 +12,29 @@ follow the common lenient reading of ``html.parser`` event streams:
   element opened after it; an end tag with no open match is ignored;
 * the document itself is the top ancestor;
 * script, style and comment contents are text for price search and ancestor
-  texts, but make no elements, and are left out of anchor text.
+  texts, but make no elements, and are left out of anchor text; whether an
+  anchor speaks of a menu doesn't depend on text in template, rt or rp either.
 
-Descendant texts are kept as index ranges into one list of text nodes, so
-each ancestor's texts are a slice and the pass stays linear for the
-bounded views the menu operators use.
+An ancestor's texts are a range of the page's text list, and an anchor's text is
+a range of one joined string, so a page's row grows with the page and not with
+its nesting, however many elements are left unclosed.
 """
 
 from __future__ import annotations
 
 import bisect
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate, repeat
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import types as T
 
+from placeloom.functions.batches import row_batches
+
 # Elements that never hold content (HTML void elements, including obsolete ones).
 VOID_ELEMENTS = frozenset([
     "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link",
@@ -38,9 +43,13 @@ VOID_ELEMENTS = frozenset([
 ])
 
 PRICE_RE = re.compile(r"\$\d+(?:\.\d{2})?")
-_WS_RUN = re.compile(r"\s+")
+DESCRIPTION_CHARS = 200
+_MENU = re.compile("menu", re.IGNORECASE)
+
+TEXT, RAW, COMMENT, ASIDE = 0, 1, 2, 3  # plain text; script/style content; comment; text inside ASIDE_ELEMENTS
 
-TEXT, RAW, COMMENT = 0, 1, 2  # plain text; script/style content; comment
+# Elements whose text a reader doesn't see in place: page templates and reading aids.
+ASIDE_ELEMENTS = frozenset(["template", "rt", "rp"])
 
 
 class _Element:
@@ -67,6 +76,7 @@ class FlatDocument(HTMLParser):
         self.mentions: list[tuple[int, tuple[_Element, ...]]] = []
         self._pending: list[str] = []
         self._pending_kind = TEXT
+        self._open: Counter[str] = Counter()  # open elements by name
 
     # -- text handling
     def _flush(self):
@@ -86,12 +96,15 @@ class FlatDocument(HTMLParser):
     def handle_data(self, data):
         if not self.track_text:
             return
-        kind = RAW if self.stack[-1].name in ("script", "style") else TEXT
+        kind = RAW if self.stack[-1].name in ("script", "style") else self._plain()
         if self._pending and kind != self._pending_kind:
             self._flush()
         self._pending_kind = kind
         self._pending.append(data)
 
+    def _plain(self) -> int:
+        return ASIDE if any(self._open[name] for name in ASIDE_ELEMENTS) else TEXT
+
     def handle_comment(self, data):
         self._flush()
         if self.track_text:
@@ -100,7 +113,7 @@ class FlatDocument(HTMLParser):
     def unknown_decl(self, data):
         self._flush()
         if data.startswith("CDATA["):
-            self._add_node(data[len("CDATA["):], TEXT)
+            self._add_node(data[len("CDATA["):], self._plain())
 
     def parse_html_declaration(self, i):
         """Read ``<![`` that opens no CDATA section as a comment up to the next ``>``."""
@@ -130,6 +143,7 @@ class FlatDocument(HTMLParser):
             el.end = el.start
             return
         self.stack.append(el)
+        self._open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -141,11 +155,14 @@ class FlatDocument(HTMLParser):
         self._close(tag)
 
     def _close(self, tag):
+        if not self._open[tag]:
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].name == tag:
                 end = len(self.nodes)
                 for el in self.stack[i:]:
                     el.end = end
+                    self._open[el.name] -= 1
                 del self.stack[i:]
                 return
 
@@ -166,49 +183,62 @@ def parse(body: str, track_text: bool = True) -> FlatDocument:
     return doc.finish()
 
 
-def anchor_text(doc: FlatDocument, el: _Element) -> str:
-    return "".join(doc.nodes[i] for i in range(el.start, el.end) if doc.kinds[i] == TEXT)
+class _Joined:
+    """The page's text nodes of some kinds as one string, in which an element's text is a range."""
+
+    def __init__(self, doc: FlatDocument, kinds: tuple[int, ...]):
+        parts = [t if k in kinds else "" for t, k in zip(doc.nodes, doc.kinds)]
+        self.text = "".join(parts)
+        self.at = [0, *accumulate(map(len, parts))]
+
+    def of(self, el: _Element) -> str:
+        return self.text[self.at[el.start]:self.at[el.end]]
+
+
+def anchor_texts(doc: FlatDocument) -> list[str]:
+    """The text of each anchor, joined as it stands."""
+    joined = _Joined(doc, (TEXT, ASIDE))
+    return [joined.of(el) for el in doc.anchors]
+
 
+def menu_anchors(doc: FlatDocument) -> list[bool]:
+    """Whether each anchor's text mentions ``menu``, in any case."""
+    joined = _Joined(doc, (TEXT,))
+    found = [m.start() for m in _MENU.finditer(joined.text)]
+    first = [bisect.bisect_left(found, joined.at[el.start]) for el in doc.anchors]
+    return [i < len(found) and found[i] + len("menu") <= joined.at[el.end] for i, el in zip(first, doc.anchors)]
 
-def _stripped_nonblank(doc: FlatDocument) -> tuple[list[int], list[str]]:
-    idx, vals = [], []
-    for i, t in enumerate(doc.nodes):
-        s = t.strip()
-        if s:
-            idx.append(i)
-            vals.append(s)
-    return idx, vals
+
+def _start(short: list[str], span: tuple[int, int], matched: str) -> list[str]:
+    """The first of an ancestor's texts other than the matched one: a name, and then what a description can hold."""
+    out, size = [], 0
+    for i in range(*span):
+        if short[i] != matched:
+            out.append(short[i])
+            size += len(out[-1]) + 1 if len(out) > 1 else 0
+            if size > DESCRIPTION_CHARS:
+                break
+    return out
 
 
-def mention_rows(doc: FlatDocument, full: bool, keep_chars: int = 200):
-    """(node_ord, matched, price, contexts) per price mention.
+def price_texts(doc: FlatDocument) -> tuple[list[str], list[tuple]]:
+    """(texts, mentions): the page's non-blank texts, stripped, and its price mentions.
 
-    With ``full`` each context lists every descendant text of the ancestor;
-    otherwise it stops once the texts after the first exceed ``keep_chars``
-    characters when joined and collapsed, which is all a menu item can use.
+    A mention is the matched text, the range of ``texts`` within each of its nearest
+    ancestors, and the first texts of these.
     """
-    nb_idx, nb_val = _stripped_nonblank(doc)
-    out = []
-    for n, (node, chain) in enumerate(doc.mentions):
+    at, texts = [], []
+    for i, text in enumerate(doc.nodes):
+        if text := text.strip():
+            at.append(i)
+            texts.append(text)
+    short = [" ".join(text.split())[:DESCRIPTION_CHARS] for text in texts] if doc.mentions else []
+    mentions = []
+    for node, chain in doc.mentions:
         matched = PRICE_RE.search(doc.nodes[node]).group(0)
-        contexts = []
-        for el in chain:
-            lo = bisect.bisect_left(nb_idx, el.start)
-            hi = bisect.bisect_left(nb_idx, el.end)
-            texts = []
-            used = -1
-            for j in range(lo, hi):
-                v = nb_val[j]
-                if v == matched:
-                    continue
-                texts.append(v)
-                if not full and len(texts) > 1:
-                    used += len(_WS_RUN.sub(" ", v)) + 1
-                    if used > keep_chars:
-                        break
-            contexts.append(texts)
-        out.append((n, matched, matched[1:], contexts))
-    return out
+        ranges = [(bisect.bisect_left(at, el.start), bisect.bisect_left(at, el.end)) for el in chain]
+        mentions.append((matched, ranges, [_start(short, r, matched) for r in ranges]))
+    return texts, mentions
 
 
 PAGE_ROW_SCHEMA = T.StructType([
@@ -221,21 +251,25 @@ PAGE_ROW_SCHEMA = T.StructType([
     T.StructField("resolved", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("menu_text", T.BooleanType()),
-    T.StructField("matched_text", T.StringType()),
-    T.StructField("price", T.StringType()),
-    T.StructField("contexts", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("texts", T.ArrayType(T.StringType())),
+    T.StructField("mentions", T.ArrayType(T.StructType([
+        T.StructField("matched_text", T.StringType()),
+        T.StructField("ranges", T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("stop", T.IntegerType())]))),
+        T.StructField("starts", T.ArrayType(T.ArrayType(T.StringType()))),
+    ]))),
 ])
 
 _ARROW_PAGE_ROW = pa.schema([
     ("capture_id", pa.int64()), ("rec", pa.string()), ("ord", pa.int32()),
     ("href_ord", pa.int32()), ("result_ord", pa.int32()), ("href", pa.string()),
     ("resolved", pa.string()), ("text", pa.string()), ("menu_text", pa.bool_()),
-    ("matched_text", pa.string()), ("price", pa.string()),
-    ("contexts", pa.list_(pa.list_(pa.string()))),
+    ("texts", pa.list_(pa.string())),
+    ("mentions", pa.list_(pa.struct([("matched_text", pa.string()), ("ranges", pa.list_(pa.struct([("first", pa.int32()), ("stop", pa.int32())]))), ("starts", pa.list_(pa.list_(pa.string())))]))),
 ])
 
 
-def _resolve(base, href):
+def resolve(base: str | None, href: str | None) -> str | None:
+    """``href`` resolved against ``base`` as RFC 3986 has it."""
     if base is None or href is None:
         return None
     try:
@@ -245,62 +279,53 @@ def _resolve(base, href):
         return f"{base.partition(':')[0]}:{href}" if href.lstrip().startswith("//") else href
 
 
-def page_rows(key: int, url: str | None, body: str, anchors: bool, anchor_texts: bool,
-              mentions: bool, full_contexts: bool, menu_flags: bool = True) -> Iterator[tuple]:
-    """Rows of PAGE_ROW_SCHEMA for one page.
+def page_rows(key: int, url: str | None, body: str, anchors: bool = True, texts: bool = False,
+              mentions: bool = True, menu_flags: bool = True) -> Iterator[tuple]:
+    """Rows of PAGE_ROW_SCHEMA for one page: ``a`` for each anchor, and ``p`` for a page with price mentions.
 
-    ``menu_flags`` computes whether each anchor's text mentions ``menu``; it
-    needs the text nodes, as do ``anchor_texts`` and ``mentions``.
+    ``texts`` adds each anchor's text, and ``menu_flags`` whether that mentions ``menu``.
     """
-    doc = parse(body, track_text=mentions or anchor_texts or menu_flags)
+    doc = parse(body, track_text=mentions or texts or menu_flags)
     if anchors:
         href_n = 0
         result_n = 0
-        for i, el in enumerate(doc.anchors):
+        text = anchor_texts(doc) if texts else repeat(None)
+        menu = menu_anchors(doc) if menu_flags else repeat(None)
+        for i, (el, said, flag) in enumerate(zip(doc.anchors, text, menu)):
             href = el.attrs.get("href")
             classes = el.attrs.get("class")
             is_result = classes is not None and (classes == "result__url" or "result__url" in classes.split())
-            text = anchor_text(doc, el) if doc.track_text else None
             yield (key, "a", i,
                    href_n if href is not None else None,
                    result_n if is_result else None,
-                   href, _resolve(url, href) if anchor_texts or menu_flags else None,
-                   text if anchor_texts else None,
-                   ("menu" in text.lower()) if menu_flags else None, None, None, None)
+                   href, resolve(url, href) if texts or menu_flags else None, said, flag, None, None)
             if href is not None:
                 href_n += 1
             if is_result:
                 result_n += 1
-    if mentions:
-        for n, matched, price, contexts in mention_rows(doc, full_contexts):
-            yield (key, "m", n, None, None, None, None, None, None, matched, price, contexts)
+    if mentions and doc.mentions:
+        yield (key, "p", 0, None, None, None, None, None, None, *price_texts(doc))
 
 
-def _rows_to_batch(rows):
-    cols = list(zip(*rows))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(c), type=f.type) for c, f in zip(cols, _ARROW_PAGE_ROW)], schema=_ARROW_PAGE_ROW)
+def flatten_pages_fn(**options):
+    """A mapInArrow function over (capture_id, url, body) batches, with the options of ``page_rows``."""
+    def run(batches):
+        pages = ((key.as_py(), url.as_py(), body.as_py()) for batch in batches for key, url, body in zip(*map(batch.column, ("capture_id", "url", "body"))))
+        yield from row_batches((row for key, url, body in pages if body is not None for row in page_rows(key, url, body, **options)), _ARROW_PAGE_ROW)
+    return run
 
 
-def flatten_pages_fn(anchors: bool = True, anchor_texts: bool = False, mentions: bool = True,
-                     full_contexts: bool = False, menu_flags: bool = True, batch_rows: int = 2048):
-    """A mapInArrow function over (capture_id, url, body) batches."""
-    def run(batches):
-        buf = []
+MENTION_SCHEMA = "page_url string, node_ord int, matched_text string, price string, contexts array<array<string>>"
+_ARROW_MENTION = pa.schema([("page_url", pa.string()), ("node_ord", pa.int32()), ("matched_text", pa.string()), ("price", pa.string()), ("contexts", pa.list_(pa.list_(pa.string())))])
+
+
+def expand_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """page_url, texts, mentions -> one row per mention with the texts of its ancestors, those equal to the matched one left out."""
+    def rows() -> Iterator[tuple]:
         for batch in batches:
-            keys = batch.column("capture_id").to_pylist()
-            urls = batch.column("url").to_pylist()
-            bodies = batch.column("body")
-            for i, key in enumerate(keys):
-                body = bodies[i].as_py()
-                if body is None:
-                    continue
-                for row in page_rows(key, urls[i], body, anchors, anchor_texts, mentions, full_contexts,
-                                     menu_flags):
-                    buf.append(row)
-                    if len(buf) >= batch_rows:
-                        yield _rows_to_batch(buf)
-                        buf = []
-        if buf:
-            yield _rows_to_batch(buf)
-    return run
+            for url, texts, mentions in zip(*batch.columns):
+                url, texts = url.as_py(), texts.as_py()
+                for i, m in enumerate(mentions.as_py()):
+                    matched = m["matched_text"]
+                    yield url, i, matched, matched[1:], [[t for t in texts[r["first"]:r["stop"]] if t != matched] for r in m["ranges"]]
+    yield from row_batches(rows(), _ARROW_MENTION)

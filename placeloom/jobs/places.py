@@ -21,7 +21,7 @@ def places(t: Tables) -> DataFrame:
 
 def archive_member_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Every file member of each readable export ZIP, with its size and the decoder it gets."""
-    return arc.archive_member_listing(entries(Tables(spark, folder)))
+    return arc.archive_member_listing(Tables(spark, folder).place_archives)
 
 
 def export_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.jobs.places import places
+from placeloom.operators import changes as ch
 from placeloom.operators import links as lk
 from placeloom.operators import menus as mn
 from placeloom.operators import overrides as ov
@@ -21,19 +22,18 @@ _BUILT: dict[tuple, Enrichment] = {}
 _INPUTS = ("place_archives", "web_captures", "shop_overrides")
 
 
-def enrichment(spark: SparkSession, folder: str, full_contexts: bool = False) -> Enrichment:
+def enrichment(spark: SparkSession, folder: str) -> Enrichment:
     """The restaurant flow over a folder's tables, with its shared intermediates materialized.
 
     Reports over the same unchanged inputs in one session share one build, as
     they would share a materialized view; any change to the input files
     (size, count or modification time) starts a new build.
     """
-    key = (spark.sparkContext.applicationId, folder, full_contexts, input_signature(spark, folder, _INPUTS))
+    key = (spark.sparkContext.applicationId, folder, input_signature(spark, folder, _INPUTS))
     built = _BUILT.get(key)
     if built is None:
         t = Tables(spark, folder)
-        built = Enrichment(places(t), t.web_captures, t.shop_overrides, full_contexts=full_contexts,
-                           materialize=True)
+        built = Enrichment(places(t), t.web_captures, t.shop_overrides, materialize=True)
         _BUILT[key] = built
     return built
 
@@ -58,7 +58,7 @@ def platform_link_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def validated_platform_links(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates whose captured HEAD, or HEAD then GET, check returned 200."""
     e = enrichment(spark, folder)
-    return lk.validate_links(e.candidates, e.latest)
+    return lk.validate_links(e.candidates, e.url_checks)
 
 
 def override_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,12 +104,12 @@ def menu_link_choice(spark: SparkSession, folder: str) -> DataFrame:
 def menu_page_choice(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop, which captured page its menu comes from under the one-hop rule."""
     e = enrichment(spark, folder)
-    return mn.menu_page_choice(e.homes, e.menu_links, e.latest)
+    return mn.menu_page_choice(e.shops, e.site_pages)
 
 
 def price_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Every price mention on the chosen pages with the texts of its three nearest ancestors."""
-    return enrichment(spark, folder, full_contexts=True).mentions
+    return enrichment(spark, folder).mentions
 
 
 def menu_item_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,3 +211,24 @@ def restaurant_funnel_by_state(spark: SparkSession, folder: str) -> DataFrame:
 def menu_link_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Per site host, shops with loaded home pages, with a menu link, and with a menu link to another host."""
     return enrichment(spark, folder).menu_link_hosts()
+
+
+def menu_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Items added, removed or repriced between successive captures of each shop menu page."""
+    e = enrichment(spark, folder)
+    return ch.menu_price_changes(e.web_captures, e.site_pages.select("page_url"))
+
+
+def restaurant_run_changes(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Shops whose menu or ordering links differ from a run with the captures of ``days`` days ago."""
+    now = enrichment(spark, folder)
+    # Shops with an override rule have the same rows in every run.
+    earlier = Enrichment(now.remaining, ch.captures_until(now.web_captures, days), materialize=True)
+    own = lambda rows: rows.join(now.matches.select(F.col("place_id").alias("shop_code")), "shop_code", "left_anti")
+    return ch.export_changes({"menu": earlier.menu_export, "links": earlier.links_export}, {"menu": own(now.menu_export), "links": own(now.links_export)})
+
+
+def menu_link_redirect_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites whose menu link leads elsewhere once the home page's redirect is followed."""
+    e = enrichment(spark, folder)
+    return ch.menu_link_redirect_audit(e.menu_links, e.site_pages, e.shops, Tables(spark, folder).site_landings)

@@ -6,8 +6,8 @@ first use, so a report asks only for what it needs.
 
 Several reports read the same intermediates under different column
 selections, which defeats exchange reuse, so with ``materialize=True`` the
-shared ones (places, the latest-capture index, override matches, flattened
-pages, candidates, validated links, chosen pages and their items) are written
+shared ones (places, the latest-capture index, override matches, candidates,
+link checks, sites, chosen pages and their items) are written
 once as Parquet under ``spark.checkpoint.dir`` and read back.
 They are small next to the inputs: narrow per-request rows, one row per
 place, and parsed rows instead of page bodies.
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.text import READABLE_PRICE, squish, url_host
@@ -37,14 +37,13 @@ LINKS_NOT_FOUND = "Ordering Links Not Found"
 
 class Enrichment:
     def __init__(self, places: DataFrame, web_captures: DataFrame, rules: DataFrame | None = None,
-                 full_contexts: bool = False, materialize: bool = False):
+                 materialize: bool = False):
         self.materialize = materialize
         if materialize:
             checkpoint_dir(places.sparkSession)
         self.places = self._freeze(places, "places")
         self.web_captures = web_captures
         self.rules = rules
-        self.full_contexts = full_contexts
 
     def _freeze(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.materialize else df
@@ -83,34 +82,50 @@ class Enrichment:
     def candidates(self) -> DataFrame:
         return self._freeze(lk.platform_link_candidates(self.requests, self.anchors, self.fallback), "candidates")
 
+    @cached_property
+    def url_checks(self) -> DataFrame:
+        return self._freeze(lk.url_checks(self.candidates, self.latest), "url_checks")
+
     @cached_property
     def validated(self) -> DataFrame:
-        return self._freeze(lk.validate_links(self.candidates, self.latest), "validated")
+        return self._freeze(lk.validate_links(self.candidates, self.url_checks), "validated")
 
     # -- menus
     @cached_property
-    def homes(self) -> DataFrame:
-        return mn.home_pages(self.remaining, self.latest)
+    def shops(self) -> DataFrame:
+        return mn.place_sites(self.remaining)
 
     @cached_property
-    def page_rows(self) -> DataFrame:
-        return self._freeze(mn.get_page_rows(self.web_captures, self.latest, self.full_contexts), "page_rows")
+    def sites(self) -> DataFrame:
+        return self._freeze(mn.loaded_sites(self.shops, self.latest), "sites")
+
+    @cached_property
+    def homes(self) -> DataFrame:
+        return mn.home_pages(self.shops, self.sites)
 
     @cached_property
     def menu_links(self) -> DataFrame:
-        return mn.menu_link_choice(self.homes, self.page_rows)
+        return self._freeze(mn.menu_link_choice(self.web_captures, self.latest, self.sites), "menu_links")
+
+    @cached_property
+    def site_pages(self) -> DataFrame:
+        return self._freeze(mn.site_menu_pages(self.sites, self.menu_links, self.latest), "site_pages")
 
     @cached_property
     def menu_pages(self) -> DataFrame:
-        return self._freeze(mn.menu_page_choice(self.homes, self.menu_links, self.latest), "menu_pages")
+        return self._freeze(mn.menu_page_choice(self.shops, self.site_pages), "menu_pages")
+
+    @cached_property
+    def price_pages(self) -> DataFrame:
+        return self._freeze(mn.price_pages(self.web_captures, self.latest, self.site_pages), "price_pages")
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return mn.price_mentions(self.menu_pages, self.page_rows)
+        return mn.price_mentions(self.price_pages)
 
     @cached_property
     def item_candidates(self) -> DataFrame:
-        return mn.menu_item_candidates(self.mentions)
+        return mn.menu_item_candidates(self.price_pages)
 
     @cached_property
     def page_items(self) -> DataFrame:
@@ -124,7 +139,7 @@ class Enrichment:
         rules = self.rules.select("priority", "items") if self.rules is not None else None
         rows = []
         if rules is not None:
-            o = m.join(ov.rule_side(rules), "priority", "inner").join(
+            o = m.join(rules, "priority", "inner").join(
                 self.places.select("place_id", F.col("name").alias("shop_name")), "place_id", "inner")
             o = o.select("shop_name", F.col("place_id").alias("shop_code"),
                          F.posexplode("items").alias("item_ord", "item"))
@@ -151,7 +166,7 @@ class Enrichment:
         found = per.select("place_id", F.coalesce("ue", F.lit("")).alias("ue"), F.coalesce("dd", F.lit("")).alias("dd"))
         if self.rules is not None:
             r = self.rules.select("priority", "ubereats", "doordash")
-            o = self.matches.select("place_id", "priority").join(ov.rule_side(r), "priority", "inner").select(
+            o = self.matches.select("place_id", "priority").join(r, "priority", "inner").select(
                 "place_id", F.coalesce("ubereats", F.lit("")).alias("ue"), F.coalesce("doordash", F.lit("")).alias("dd"))
             found = found.unionByName(o)
         j = found.filter((F.col("ue") != "") | (F.col("dd") != "")).join(
@@ -211,20 +226,24 @@ class Enrichment:
     def menu_price_stats_by_city(self) -> DataFrame:
         """Per (state, city): items, shops, and the least, greatest and mean readable price.
 
-        Extremes are kept exact as decimals and rounded half up to cents; a
-        value too wide for the output type becomes NULL instead of failing.
+        Extremes are exact decimals, rounded half up to cents.  One with more than 36
+        digits before the point is NULL.
         """
-        m = self._menu_with_place()
-        readable = F.col("price").rlike(READABLE_PRICE)
-        m = m.withColumn("_v", F.when(readable, F.col("price").try_cast("decimal(38,10)")))
-        m = m.withColumn("_d", F.when(readable, F.col("price").try_cast("double")))
-        return m.groupBy("state", "city").agg(
+        m = self._menu_with_place().withColumn("_p", F.when(F.col("price").rlike(READABLE_PRICE), F.col("price")))
+        # Readable prices without leading zeros are ordered by their length and then as text.
+        whole = F.regexp_replace(F.substring_index("_p", ".", 1), "^0+", "")
+        cents = F.when(F.col("_p").contains("."), F.substring_index("_p", ".", -1)).otherwise("")
+        m = m.withColumn("_k", F.when(F.col("_p").isNotNull(), F.struct(F.length(whole).alias("n"), whole.alias("whole"), F.rtrim(cents, F.lit("0")).alias("cents"))))
+
+        def rounded(key: Column) -> Column:
+            up = F.when(F.rpad(key["cents"], 3, "0").substr(3, 1) >= "5", F.lit("0.01")).otherwise("0").cast("decimal(38,2)")
+            number = F.concat(F.lit("0"), key["whole"], F.lit("."), F.rpad(key["cents"], 2, "0"))
+            return F.try_add(number.try_cast("decimal(38,2)"), up).try_cast("decimal(38,2)")
+        agg = m.groupBy("state", "city").agg(
             F.count(F.lit(1)).cast("bigint").alias("items"),
             F.count_distinct("shop_code").cast("bigint").alias("shops"),
-            F.round(F.min("_v"), 2).try_cast("decimal(12,2)").alias("min_price"),
-            F.round(F.max("_v"), 2).try_cast("decimal(12,2)").alias("max_price"),
-            F.avg("_d").alias("avg_price"),
-        )
+            F.min("_k").alias("low"), F.max("_k").alias("high"), F.avg(F.col("_p").try_cast("double")).alias("avg_price"))
+        return agg.select("state", "city", "items", "shops", rounded(F.col("low")).alias("min_price"), rounded(F.col("high")).alias("max_price"), "avg_price")
 
     def menu_price_quantiles_by_city(self, accuracy: int = 10_000) -> DataFrame:
         m = self._menu_with_place().filter(F.col("price").rlike(READABLE_PRICE))
@@ -277,7 +296,7 @@ class Enrichment:
             F.lit("get").alias("kind"), F.col("url").alias("request_key"), F.col("place_id").alias("who")))
         need.append(self.homes.select(F.lit("get").alias("kind"), F.col("site_url").alias("request_key"),
                                       F.col("place_id").alias("who")))
-        ml = self.homes.filter("loaded").select("place_id", "site_url").join(self.menu_links, "site_url", "inner")
+        ml = self.shops.join(self.site_pages.filter("menu_url is not null"), "site_url")
         need.append(ml.select(F.lit("get").alias("kind"), F.col("menu_url").alias("request_key"),
                               F.col("place_id").alias("who")))
         if locations is not None:
@@ -335,8 +354,7 @@ class Enrichment:
         from the site's: menus kept on another platform, which the one-hop rule
         follows like any page.
         """
-        homes = self.homes.filter("loaded").select("place_id", "site_url")
-        j = homes.join(self.menu_links, "site_url", "left")
+        j = self.shops.join(self.site_pages, "site_url")
         site_host = url_host(F.col("site_url"), strip_port=True, strip_www=True)
         menu_host = url_host(F.col("menu_url"), strip_port=True, strip_www=True)
         j = j.select(site_host.alias("site_host"), F.col("menu_url").isNotNull().alias("linked"),

@@ -86,7 +86,7 @@ def unwrap_redirect(href: Column) -> Column:
 
 def search_result_anchors(web_captures: DataFrame, latest: DataFrame) -> DataFrame:
     """Result anchors (class ``result__url``) of every latest 200 search page."""
-    rows = latest_page_rows(web_captures, latest, "search", anchors=True, mentions=False, menu_flags=False)
+    rows = latest_page_rows(web_captures, latest, "search", mentions=False, menu_flags=False)
     a = rows.filter(F.col("result_ord").isNotNull())
     href = F.coalesce(F.col("href"), F.lit(""))
     return a.select("request_key", F.col("result_ord").alias("anchor_ord"),
@@ -133,13 +133,21 @@ def platform_link_candidates(requests: DataFrame, anchors: DataFrame, fallback:
         "place_id", "platform", "url", "source")
 
 
-def validate_links(candidates: DataFrame, latest: DataFrame) -> DataFrame:
+def url_checks(candidates: DataFrame, latest: DataFrame) -> DataFrame:
+    """url, head_status, get_status: the captured checks of each distinct candidate URL.
+
+    Store the result before ``validate_links`` joins it: a URL that very many places
+    share is then one row here, and its places can be split over tasks.
+    """
+    urls = lookup(candidates.select("url").distinct(), latest, "head", "url", "head")
+    return lookup(urls, latest, "get", "url", "get").select("url", "head_status", "get_status")
+
+
+def validate_links(candidates: DataFrame, checks: DataFrame) -> DataFrame:
     """Candidates whose HEAD returned 200, or another HEAD status then a GET with 200."""
-    c = lookup(candidates, latest, "head", "url", "head")
-    c = lookup(c, latest, "get", "url", "get")
     head, get = F.col("head_status"), F.col("get_status")
     kept = (head == 200) | (head.isNotNull() & (get == 200))
-    return c.filter(kept).select(
+    return candidates.join(checks.filter(kept), "url").select(
         "place_id", "platform", "url", "source", "head_status",
         F.when(head != 200, get).alias("get_status"))
 

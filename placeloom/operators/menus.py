@@ -9,57 +9,59 @@ its three ancestors whose first text is 3 to 99 characters long.  The first
 15 such items per page are kept, then the first per lower-cased name and
 price.
 
-Pages are parsed once per distinct capture, never once per shop, so a chain
-whose shops share a site costs one parse; the join back to shops is the only
-step that grows with the chain.
+Sites are looked up, followed and parsed once each, however many shops share one.
+The result is stored, and one join brings it back to the shops.  That join is the
+only step that grows with a chain, and Spark can split it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeloom.functions.text import squish
+from placeloom.functions.html import DESCRIPTION_CHARS, MENTION_SCHEMA, expand_mentions
 from placeloom.operators.captures import lookup
 from placeloom.operators.pages import latest_page_rows
 
 MENU_CAP = 15
 NAME_MIN, NAME_MAX = 3, 99
-DESCRIPTION_CHARS = 200
 
 
-def home_pages(places: DataFrame, latest: DataFrame) -> DataFrame:
+def place_sites(places: DataFrame) -> DataFrame:
+    """place_id, site_url for places with a website."""
+    site = F.when(F.col("website").startswith("http"), F.col("website")).otherwise(F.concat(F.lit("http://"), F.col("website")))
+    return places.filter(F.col("website") != "").select("place_id", site.alias("site_url"))
+
+
+def loaded_sites(shops: DataFrame, latest: DataFrame) -> DataFrame:
+    """site_url, home_status, loaded: the captured outcome of each distinct home page."""
+    sites = lookup(shops.select("site_url").distinct(), latest, "get", "site_url", "home")
+    return sites.select("site_url", "home_status", F.coalesce(F.col("home_status") == 200, F.lit(False)).alias("loaded"))
+
+
+def home_pages(shops: DataFrame, sites: DataFrame) -> DataFrame:
     """place_id, site_url, home_status, loaded for places with a website."""
-    p = places.filter(F.col("website") != "")
-    site = F.when(F.col("website").startswith("http"), F.col("website")).otherwise(
-        F.concat(F.lit("http://"), F.col("website")))
-    p = p.select("place_id", site.alias("site_url"))
-    p = lookup(p, latest, "get", "site_url", "home")
-    return p.select("place_id", "site_url", "home_status",
-                    F.coalesce(F.col("home_status") == 200, F.lit(False)).alias("loaded"))
+    return shops.join(sites, "site_url").select("place_id", "site_url", "home_status", "loaded")
 
 
-def get_page_rows(web_captures: DataFrame, latest: DataFrame, full_contexts: bool = False) -> DataFrame:
-    """Anchors and price mentions of every latest 200 ``get`` capture, keyed by request_key."""
-    return latest_page_rows(web_captures, latest, "get", anchors=True, mentions=True,
-                            full_contexts=full_contexts)
+def _pages(web_captures: DataFrame, latest: DataFrame, urls: DataFrame, **options: bool) -> DataFrame:
+    """Flattened rows of the latest pages of ``urls`` (column request_key)."""
+    return latest_page_rows(web_captures, latest.join(urls, "request_key", "left_semi"), "get", **options)
 
 
-def menu_link_choice(homes: DataFrame, page_rows: DataFrame) -> DataFrame:
+def menu_link_choice(web_captures: DataFrame, latest: DataFrame, sites: DataFrame) -> DataFrame:
     """site_url, menu_href, menu_url: the first menu-looking anchor of each loaded home page."""
-    sites = homes.filter("loaded").select(F.col("site_url").alias("request_key")).distinct()
-    a = page_rows.filter((F.col("rec") == "a") & F.col("href").isNotNull())
+    rows = _pages(web_captures, latest, sites.filter("loaded").select(F.col("site_url").alias("request_key")), mentions=False)
     low = F.lower("href")
-    a = a.filter(low.contains("menu") | low.contains("food") | F.col("menu_text"))
-    a = a.join(sites, "request_key", "left_semi")
+    a = rows.filter(F.col("href").isNotNull() & (low.contains("menu") | low.contains("food") | F.col("menu_text")))
     first = a.groupBy("request_key").agg(F.min_by(F.struct("href", "resolved"), "ord").alias("f"))
     return first.select(F.col("request_key").alias("site_url"),
                         F.col("f.href").alias("menu_href"), F.col("f.resolved").alias("menu_url"))
 
 
-def menu_page_choice(homes: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
-    """place_id, page_url, branch under the one-hop rule."""
-    h = homes.filter("loaded").select("place_id", "site_url").join(links, "site_url", "left")
+def site_menu_pages(sites: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
+    """site_url, menu_url, menu_status, page_url, branch of each loaded site under the one-hop rule."""
+    h = sites.filter("loaded").select("site_url").join(links, "site_url", "left")
     h = lookup(h, latest, "get", "menu_url", "menu")
     st = F.col("menu_status")
     branch = (F.when(F.col("menu_href").isNull(), "home")
@@ -69,33 +71,39 @@ def menu_page_choice(homes: DataFrame, links: DataFrame, latest: DataFrame) -> D
     page = (F.when(F.col("menu_href").isNull(), F.col("site_url"))
             .when(st == 200, F.col("menu_url"))
             .when(st.isNotNull(), F.col("site_url")))
-    return h.select("place_id", page.alias("page_url"), branch.alias("branch"))
-
-
-def price_mentions(pages: DataFrame, page_rows: DataFrame) -> DataFrame:
-    """page_url, node_ord, matched_text, price, contexts for every chosen page."""
-    chosen = pages.filter(F.col("page_url").isNotNull()).select(
-        F.col("page_url").alias("request_key")).distinct()
-    m = page_rows.filter(F.col("rec") == "m").join(chosen, "request_key", "left_semi")
-    return m.select(F.col("request_key").alias("page_url"), F.col("ord").alias("node_ord"),
-                    "matched_text", "price", "contexts")
-
-
-def menu_item_candidates(mentions: DataFrame) -> DataFrame:
-    """A named candidate per mention from its nearest usable ancestor (level 1 to 3)."""
-    def usable(ctx):
-        n = F.char_length(squish(F.get(ctx, 0)))
-        return (F.size(ctx) > 0) & (n >= NAME_MIN) & (n <= NAME_MAX)
-    levels = F.filter(F.transform("contexts", lambda c, i: F.struct((i + 1).alias("level"), c.alias("texts"))),
-                      lambda s: usable(s["texts"]))
-    first = F.get(levels, 0)
-    m = mentions.select("page_url", "node_ord", "price", first.alias("pick")).filter(F.col("pick").isNotNull())
+    return h.select("site_url", "menu_url", "menu_status", page.alias("page_url"), branch.alias("branch"))
+
+
+def menu_page_choice(shops: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """place_id, page_url, branch for places whose home page loaded."""
+    return shops.join(site_pages, "site_url").select("place_id", "page_url", "branch")
+
+
+def price_pages(web_captures: DataFrame, latest: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """page_url, texts, mentions: one row for each chosen page that has a price."""
+    chosen = site_pages.filter(F.col("page_url").isNotNull()).select(F.col("page_url").alias("request_key")).distinct()
+    return _pages(web_captures, latest, chosen, anchors=False, menu_flags=False).select(F.col("request_key").alias("page_url"), "texts", "mentions")
+
+
+def price_mentions(pages: DataFrame) -> DataFrame:
+    """page_url, node_ord, matched_text, price, contexts for every price of ``pages`` (page_url, texts, mentions).
+
+    Each row repeats all texts of three ancestors, so a page's rows can be far larger than
+    the page.  They are therefore made in Python and handed over a few at a time.
+    """
+    return pages.select("page_url", "texts", "mentions").mapInArrow(expand_mentions, MENTION_SCHEMA)
+
+
+def menu_item_candidates(pages: DataFrame, keys: tuple[str, ...] = ("page_url",)) -> DataFrame:
+    """A named candidate per mention of ``pages`` (the columns ``keys``, and mentions), from its nearest usable ancestor (level 1 to 3)."""
+    levels = F.transform("m.starts", lambda texts, i: F.struct((i + 1).alias("level"), texts.alias("texts")))
+    named = F.filter(levels, lambda c: F.char_length(F.get(c["texts"], F.lit(0))).between(NAME_MIN, NAME_MAX))
+    m = pages.select(*keys, F.posexplode("mentions").alias("node_ord", "m")).select(
+        *keys, "node_ord", F.substr("m.matched_text", F.lit(2)).alias("price"), F.get(named, F.lit(0)).alias("pick"))
     texts = F.col("pick.texts")
-    rest = F.array_join(F.slice(texts, 2, F.greatest(F.size(texts) - 1, F.lit(1))), " ")
-    desc = F.when(F.size(texts) > 1, F.substr(squish(rest), F.lit(1), F.lit(DESCRIPTION_CHARS))).otherwise(F.lit(""))
-    return m.select(
-        "page_url", "node_ord", F.col("pick.level").cast("int").alias("level"),
-        squish(F.get(texts, 0)).alias("name"), desc.alias("description"), "price")
+    rest = F.array_join(F.slice(texts, 2, F.greatest(F.size(texts) - 1, F.lit(0))), " ")
+    return m.filter("pick is not null").select(*keys, "node_ord", F.col("pick.level").cast("int").alias("level"), F.get(texts, F.lit(0)).alias("name"),
+                                               F.substr(rest, F.lit(1), F.lit(DESCRIPTION_CHARS)).alias("description"), "price")
 
 
 def page_menu_items(candidates: DataFrame, cap: int = MENU_CAP) -> DataFrame:

@@ -2,67 +2,46 @@
 
 A shop matches a rule when its lower-cased name contains the rule's
 ``name_contains`` text (case-sensitive, so a rule with capitals never
-matches); the smallest priority wins.  Matching is a substring test, which
-has no equi-join key.  A small rule table is broadcast to a nested-loop join;
-a table above ``broadcast_limit`` rules is matched exactly by an equi-join
-on name substrings of the rule lengths instead.
+matches); the smallest priority wins.  A substring test has no key to join on, so
+each rule is filed under its first few characters.  A name looks up the runs of
+characters that it has, and only the rules found there are tested.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT = 10_000
+#: Characters under which a rule is filed; a shorter rule is filed under all it has.
+KEY_CHARS = 4
 
 
-def _matches_broadcast(places: DataFrame, rules: DataFrame) -> DataFrame:
-    r = F.broadcast(rules.select("priority", "name_contains"))
-    p = places.select("place_id", "name", F.lower("name").alias("_low"))
-    return p.join(r, F.col("_low").contains(F.col("name_contains")), "inner").drop("_low")
-
-
-def _matches_by_substring(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """Exact substring matching as an equi-join: every name substring of each rule length."""
-    lengths = rules.select(F.char_length("name_contains").alias("len")).distinct()
-    p = places.select("place_id", "name", F.lower("name").alias("_low"))
-    p = p.join(F.broadcast(lengths), F.char_length("_low") >= F.col("len"), "inner")
-    starts = F.sequence(F.lit(1), F.char_length("_low") - F.col("len") + 1)
-    subs = p.select("place_id", "name", F.explode(F.transform(starts, lambda s: F.substr(
-        F.col("_low"), s, F.col("len")))).alias("_sub")).distinct()
-    r = rules.select("priority", "name_contains")
-    j = subs.join(r, subs["_sub"] == r["name_contains"], "inner")
-    return j.select("place_id", "name", "priority", "name_contains")
-
+def _runs(name: Column) -> Column:
+    """Every run of at most KEY_CHARS characters of ``name``, the empty one included."""
+    starts = F.sequence(F.lit(1), F.char_length(name) + 1)
+    runs = F.transform(starts, lambda i: F.transform(F.sequence(F.lit(0), F.lit(KEY_CHARS)), lambda n: F.substr(name, i, n)))
+    return F.array_distinct(F.flatten(runs))
 
-def rules_fit_broadcast(rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> bool:
-    """Whether the rule table is small enough to ship to every task (counted, not assumed)."""
-    return rules.limit(broadcast_limit + 1).count() <= broadcast_limit
 
-
-def rule_side(rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """The rule table as a join side: broadcast when its size check passes, else left to a shuffle join."""
-    return F.broadcast(rules) if rules_fit_broadcast(rules, broadcast_limit) else rules
-
-
-def all_rule_matches(places: DataFrame, rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+def all_rule_matches(places: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (place, rule) pair where the rule matches the place name."""
-    if rules_fit_broadcast(rules, broadcast_limit):
-        return _matches_broadcast(places, rules)
-    return _matches_by_substring(places, rules)
+    p = places.select("place_id", "name", F.lower("name").alias("_low"))
+    p = p.select("*", F.explode(_runs(F.col("_low"))).alias("_run"))
+    r = rules.select("priority", "name_contains", F.substr("name_contains", F.lit(1), F.lit(KEY_CHARS)).alias("_run"))
+    return p.join(r, "_run").filter(F.col("_low").contains(F.col("name_contains"))).select("place_id", "name", "priority", "name_contains")
 
 
-def override_matches(places: DataFrame, rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+def override_matches(places: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning rule per matched place: place_id, name, priority, name_contains."""
-    m = all_rule_matches(places, rules, broadcast_limit)
+    m = all_rule_matches(places, rules)
     best = m.groupBy("place_id").agg(F.min_by(F.struct("name", "priority", "name_contains"), "priority").alias("b"))
     return best.select("place_id", "b.name", "b.priority", "b.name_contains")
 
 
-def override_rule_usage(places: DataFrame, rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    m = all_rule_matches(places, rules, broadcast_limit)
+def override_rule_usage(places: DataFrame, rules: DataFrame) -> DataFrame:
+    m = all_rule_matches(places, rules)
     matched = m.groupBy("priority").agg(F.count(F.lit(1)).alias("matched"))
-    won = override_matches(places, rules, broadcast_limit).groupBy("priority").agg(F.count(F.lit(1)).alias("won"))
+    won = override_matches(places, rules).groupBy("priority").agg(F.count(F.lit(1)).alias("won"))
     out = rules.select("priority", "name_contains").join(matched, "priority", "left").join(won, "priority", "left")
     return out.select(
         "priority", "name_contains",

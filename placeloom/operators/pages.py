@@ -15,27 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions.html import PAGE_ROW_SCHEMA, flatten_pages_fn
-from placeloom.session import limit_arrow_batch, spread
-
-# Pages per Arrow batch sent to Python: bodies run to hundreds of KB.
-PAGE_BATCH_ROWS = 256
+from placeloom.session import spread
 
 # Up to so many chosen capture ids (8 bytes each) are broadcast to filter the scan before parsing; more are shuffled.
 CHOSEN_BROADCAST_LIMIT = 1_000_000
 
 
-def flatten(pages: DataFrame, anchors: bool = True, anchor_texts: bool = False,
-            mentions: bool = True, full_contexts: bool = False, menu_flags: bool = True) -> DataFrame:
-    """Run the HTML pass over (capture_id, url, body) rows."""
-    fn = flatten_pages_fn(anchors=anchors, anchor_texts=anchor_texts, mentions=mentions,
-                          full_contexts=full_contexts, menu_flags=menu_flags)
-    limit_arrow_batch(pages.sparkSession, PAGE_BATCH_ROWS)
-    return spread(pages.select("capture_id", "url", "body"), "capture_id").mapInArrow(fn, PAGE_ROW_SCHEMA)
+def flatten(pages: DataFrame, **options: bool) -> DataFrame:
+    """Run the HTML pass over (capture_id, url, body) rows; the options are those of ``html.page_rows``."""
+    return spread(pages.select("capture_id", "url", "body"), "capture_id").mapInArrow(flatten_pages_fn(**options), PAGE_ROW_SCHEMA)
 
 
-def latest_page_rows(web_captures: DataFrame, latest: DataFrame, kind: str, *,
-                     anchors: bool = True, mentions: bool = True,
-                     full_contexts: bool = False, menu_flags: bool = True) -> DataFrame:
+def latest_page_rows(web_captures: DataFrame, latest: DataFrame, kind: str, **options: bool) -> DataFrame:
     """Flattened rows of the latest status-200 captures of ``kind``, keyed by request_key."""
     scan = web_captures.filter((F.col("kind") == kind) & (F.col("status") == 200)).select(
         "capture_id", F.col("request_key").alias("url"), "body")
@@ -45,7 +36,7 @@ def latest_page_rows(web_captures: DataFrame, latest: DataFrame, kind: str, *,
     small = ids.limit(CHOSEN_BROADCAST_LIMIT + 1).count() <= CHOSEN_BROADCAST_LIMIT
     # Superseded captures are never parsed.
     scan = scan.join(F.broadcast(ids) if small else ids, "capture_id", "left_semi")
-    rows = flatten(scan, anchors=anchors, mentions=mentions, full_contexts=full_contexts, menu_flags=menu_flags)
+    rows = flatten(scan, **options)
     return rows.join(chosen, "capture_id", "inner").dropDuplicates(["capture_id", "rec", "ord"])
 
 
@@ -53,9 +44,7 @@ def raw_page_anchors(pages: DataFrame) -> DataFrame:
     """Every ``<a href>`` of the shared pages table (page_id, url, html), resolved against url."""
     src = pages.filter(F.col("html").isNotNull()).select(
         F.col("page_id").alias("capture_id"), "url", F.col("html").alias("body"))
-    fn = flatten_pages_fn(anchors=True, anchor_texts=True, mentions=False)
-    limit_arrow_batch(pages.sparkSession, PAGE_BATCH_ROWS)
-    rows = spread(src, "capture_id").mapInArrow(fn, PAGE_ROW_SCHEMA)
+    rows = flatten(src, texts=True, mentions=False)
     return rows.filter(F.col("href_ord").isNotNull()).select(
         F.col("capture_id").alias("page_id"), F.col("href_ord").alias("anchor_ord"),
         "href", "resolved", "text")

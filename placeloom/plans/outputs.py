@@ -43,9 +43,9 @@ def complete_versions(spark: SparkSession, path: str, prefix: str = RUN_PREFIX)
     return sorted(names)
 
 
-#: Text comes back as it was written: quotes doubled, line breaks inside quotes, edge spaces kept.  CSV readers
-#: see no difference between an empty cell and a missing one, so an empty text comes back as NULL.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Text comes back as it was written: quotes doubled, line breaks inside quotes, edge spaces kept.  A missing value is
+#: written as \\N, which tells it from an empty text.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_output(df: DataFrame, path: str, fmt: str = "parquet") -> str:

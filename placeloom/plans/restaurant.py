@@ -3,20 +3,20 @@
 One entry point takes the export folder and the output folder.  Archives are
 read with Spark's ``binaryFile`` source (only ``*.zip`` directly in the
 folder), decoded once, and the places and skipped-input tables are written
-first; later steps read the written places back.  The flattened pages are
-persisted because every output reads them.  Each output is written as a new
+first; later steps read the written places back.  What several outputs need, such
+as parsed pages, is stored once under the checkpoint folder.  Each output is written as a new
 version that readers take over earlier runs, and keeps its schema when
 empty.  The missing-shop report goes to the parent of the output folder.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.operators import places as plc
 from placeloom.operators.enrichment import Enrichment
 from placeloom.plans.outputs import labelled, read_output, write_output
+from placeloom.session import materialize
 from placeloom.sources.archives import archive_entries
 
 MENU_LABELS = ["Shop Name", "Shop Code (Place Id)", "Name", "Description", "Price"]
@@ -56,24 +56,16 @@ def run(spark: SparkSession, listing: DataFrame, web_captures: DataFrame, rules:
         output_folder: str, fmt: str = "parquet") -> dict[str, str]:
     """Ingest, enrich and write every output; returns the written paths by name."""
     out = output_folder.rstrip("/")
-    entries = archive_entries(listing).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = materialize(archive_entries(listing), "entries")
     places = plc.dedupe_places(plc.place_rows_cleaned(entries))
     paths = {"places": f"{out}/places", "place_errors": f"{out}/place_errors"}
     write_output(places, paths["places"], fmt)
     write_output(plc.place_ingest_errors(entries), paths["place_errors"], fmt)
-    places = read_output(spark, paths["places"], fmt).persist(StorageLevel.MEMORY_AND_DISK)
-    enr = Enrichment(places, web_captures, rules)
-    page_rows = enr.page_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    enr.__dict__["page_rows"] = page_rows
-    try:
-        for name, df in outputs(enr).items():
-            path = f"{_parent(out)}/{name}" if name == "missing_report" else f"{out}/{name}"
-            write_output(df, path, fmt)
-            paths[name] = path
-    finally:
-        page_rows.unpersist()
-        places.unpersist()
-        entries.unpersist()
+    places = read_output(spark, paths["places"], fmt)
+    for name, df in outputs(Enrichment(places, web_captures, rules, materialize=True)).items():
+        path = f"{_parent(out)}/{name}" if name == "missing_report" else f"{out}/{name}"
+        write_output(df, path, fmt)
+        paths[name] = path
     return paths
 
 

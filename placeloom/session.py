@@ -1,4 +1,4 @@
-"""Session helpers shared by the jobs: the checkpoint folder, materialized intermediates, Python-pass sizing."""
+"""Session helpers shared by the jobs: the checkpoint folder, intermediate tables, spreading of Python passes."""
 
 from __future__ import annotations
 
@@ -85,18 +85,3 @@ class Workspace:
                 self._written.remove(name)
                 path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-
-def limit_arrow_batch(spark, rows: int) -> None:
-    """Lower the session's Arrow batch size to at most ``rows`` (never raises it).
-
-    Passes that ship page bodies or whole archives to Python would otherwise
-    build batches of 10,000 rows: gigabytes of bodies, past the 2 GB limit of
-    an Arrow string column.  The setting is read when the plan runs.
-    """
-    current = int(spark.conf.get(ARROW_BATCH_ROWS, "10000"))
-    if current <= 0 or current > rows:
-        spark.conf.set(ARROW_BATCH_ROWS, str(rows))

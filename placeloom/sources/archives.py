@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placeloom.session import limit_arrow_batch
+from placeloom.functions.batches import row_batches
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
@@ -58,11 +58,6 @@ CSV_NA_TOKENS = frozenset([
     "nan", "null",
 ])
 
-_BATCH_ROWS = 4096
-
-# Archives per Arrow batch sent to Python: each row carries a whole ZIP.
-ARCHIVE_BATCH_ROWS = 16
-
 
 class DecodeError(Exception):
     pass
@@ -214,12 +209,11 @@ def decode_json(data: bytes) -> tuple[list[str], list[list[str | None]]]:
     return cols, list(records())
 
 
-def decode_archive(archive: str, content: bytes) -> Iterator[tuple]:
-    """Entry tuples (see ENTRY_SCHEMA) for one archive.
+def _open_archive(content: bytes) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]] | None:
+    """The archive and its file members by name, or None.
 
-    Every member must extract, decoded or not, or the whole archive is bad;
-    that check streams each member without keeping it.  Members are then
-    decoded one at a time.
+    Every member must extract, decoded or not, or the whole archive is bad; that check
+    streams each member without keeping it.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -230,9 +224,25 @@ def decode_archive(archive: str, content: bytes) -> Iterator[tuple]:
                 while fh.read(1 << 20):
                     pass
     except Exception:
+        return None
+    return zf, sorted(infos, key=lambda i: i.filename)
+
+
+def list_archive(archive: str, content: bytes) -> Iterator[tuple]:
+    """Entry tuples (see ENTRY_SCHEMA) for the members of one archive, without reading records."""
+    opened = _open_archive(content)
+    for info in opened[1] if opened else ():
+        yield (archive, info.filename, member_format(info.filename), int(info.file_size), None, None, None, None, None)
+
+
+def decode_archive(archive: str, content: bytes) -> Iterator[tuple]:
+    """Entry tuples (see ENTRY_SCHEMA) for one archive; members are decoded one at a time."""
+    opened = _open_archive(content)
+    if opened is None:
         yield (archive, None, None, None, "bad_archive", None, None, None, None)
         return
-    for info in sorted(infos, key=lambda i: i.filename):
+    zf, infos = opened
+    for info in infos:
         name = info.filename
         fmt = member_format(name)
         size = int(info.file_size)
@@ -250,26 +260,11 @@ def decode_archive(archive: str, content: bytes) -> Iterator[tuple]:
             yield (archive, name, fmt, size, None, n, i, cols, vals)
 
 
-def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
-    cols = list(zip(*rows))
-    arrays = [pa.array(list(c), type=f.type) for c, f in zip(cols, _ARROW_SCHEMA)]
-    return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buf: list[tuple] = []
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            content = contents[i].as_py()
-            for row in decode_archive(path, content or b""):
-                buf.append(row)
-                if len(buf) >= _BATCH_ROWS:
-                    yield _to_batch(buf)
-                    buf = []
-    if buf:
-        yield _to_batch(buf)
+def _decode_batches(decode: Callable[[str, bytes], Iterator[tuple]]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archives = ((path.as_py(), content.as_py() or b"") for batch in batches for path, content in zip(*map(batch.column, ("path", "content"))))
+        yield from row_batches((row for archive in archives for row in decode(*archive)), _ARROW_SCHEMA)
+    return run
 
 
 def zip_archives(listing: DataFrame) -> DataFrame:
@@ -279,8 +274,7 @@ def zip_archives(listing: DataFrame) -> DataFrame:
 
 def archive_entries(listing: DataFrame) -> DataFrame:
     """Decode every ``.zip`` row of a binary file listing into entry rows (ENTRY_SCHEMA)."""
-    limit_arrow_batch(listing.sparkSession, ARCHIVE_BATCH_ROWS)
-    return zip_archives(listing).mapInArrow(_decode_batches, ENTRY_SCHEMA)
+    return zip_archives(listing).mapInArrow(_decode_batches(decode_archive), ENTRY_SCHEMA)
 
 
 def member_heads(entries: DataFrame) -> DataFrame:
@@ -294,6 +288,8 @@ def records(entries: DataFrame) -> DataFrame:
         "archive", "member", "row_no", "columns", "values")
 
 
-def archive_member_listing(entries: DataFrame) -> DataFrame:
-    return member_heads(entries).filter(F.col("member").isNotNull()).select(
+def archive_member_listing(listing: DataFrame) -> DataFrame:
+    """The members of every readable ``.zip`` row of a binary file listing; no record is decoded for it."""
+    members = zip_archives(listing).mapInArrow(_decode_batches(list_archive), ENTRY_SCHEMA)
+    return members.filter(F.col("member").isNotNull()).select(
         "archive", "member", "format", "bytes")

@@ -50,7 +50,7 @@ def test_bad_members_and_archives_are_reported(spark):
     listing = _listing(spark, {"file:/x/good.zip": good, "file:/x/bad.zip": b"PK\x03\x04trunc",
                                "file:/x/UPPER.ZIP": good})
     entries = arc.archive_entries(listing)
-    listing_rows = {(r.archive, r.member, r.format) for r in arc.archive_member_listing(entries).collect()}
+    listing_rows = {(r.archive, r.member, r.format) for r in arc.archive_member_listing(listing).collect()}
     assert ("file:/x/good.zip", "x.CSV", None) in listing_rows
     assert not any(r[0] == "file:/x/UPPER.ZIP" for r in listing_rows)
     errors = {(r.archive, r.member, r.reason) for r in plc.place_ingest_errors(entries).collect()}
@@ -99,6 +99,14 @@ def test_repeated_member_name_keeps_the_later_entry(spark):
         with zipfile.ZipFile(buf, "w") as z:
             z.writestr("a.csv", b"place_id,name\np1,Old\n")
             z.writestr("a.csv", b"place_id,name\np1,New\n")
-    entries = arc.archive_entries(_listing(spark, {"file:/x/d.zip": buf.getvalue()}))
-    assert arc.archive_member_listing(entries).count() == 1
+    listing = _listing(spark, {"file:/x/d.zip": buf.getvalue()})
+    entries = arc.archive_entries(listing)
+    assert arc.archive_member_listing(listing).count() == 1
     assert plc.place_rows_cleaned(entries).first().name == "New"
+
+
+def test_listing_equals_the_heads_of_decoded_members(spark, data_dir):
+    for scale in ("sf0.001", "odd"):
+        listing = spark.read.parquet(f"{data_dir}/{scale}/place_archives.parquet")
+        heads = arc.member_heads(arc.archive_entries(listing)).filter("member is not null").select("archive", "member", "format", "bytes")
+        assert sorted(map(tuple, heads.collect()), key=str) == sorted(map(tuple, arc.archive_member_listing(listing).collect()), key=str)

@@ -36,9 +36,9 @@ def test_odd_members_beside_good_ones(spark):
 
 def test_marked_sections_that_open_nothing():
     for odd in ("<![foo[x]]>", "<![", "<![ >", "<![if IE]>", "<![CDATA["):
-        rows = list(page_rows(1, "http://a.example/", f'<a href="/menu">Menu</a><p>$4</p>{odd}', True, True, True, False))
-        assert [r[1] for r in rows] == ["a", "m"], odd
-    rows = list(page_rows(1, "http://a.example/", '<![if IE]><a href="/x">x</a><![endif]>', True, True, False, False))
+        rows = list(page_rows(1, "http://a.example/", f'<a href="/menu">Menu</a><p>$4</p>{odd}', texts=True))
+        assert [r[1] for r in rows] == ["a", "p"], odd
+    rows = list(page_rows(1, "http://a.example/", '<![if IE]><a href="/x">x</a><![endif]>', mentions=False))
     assert [r[5] for r in rows] == ["/x"]
 
 
@@ -79,5 +79,4 @@ def test_csv_outputs_come_back_as_they_were(spark, scratch):
     rows = [(' edge "spaces" ', "two\nlines, and a comma"), ("", None), ("x", ""), ("back\\slash\\", '"'), ("\ttab\t", "a\n\nb")]
     df = spark.createDataFrame(rows, "a string, b string")
     write_output(df, f"{scratch}/out", "csv")
-    expected = [(a or None, b or None) for a, b in rows]
-    assert sorted(map(tuple, read_output(spark, f"{scratch}/out", "csv").collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, read_output(spark, f"{scratch}/out", "csv").collect()), key=str) == sorted(rows, key=str)

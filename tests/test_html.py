@@ -3,12 +3,23 @@
 The pages here are made up for the tests, many deliberately malformed.
 """
 
-from placeloom.functions.html import anchor_text, mention_rows, page_rows, parse
+import time
+
+import pytest
+
+from placeloom.functions.html import anchor_texts, menu_anchors, page_rows, parse, price_texts
 from placeloom.operators import menus as mn
 
 
-def _mentions(html, full=True):
-    return [(m, p, c) for _, m, p, c in mention_rows(parse(html), full)]
+def _mentions(html):
+    texts, mentions = price_texts(parse(html))
+    return [(m, m[1:], [[t for t in texts[a:b] if t != m] for a, b in ranges]) for m, ranges, _ in mentions]
+
+
+def _pages(spark, html):
+    """One page as the menu operators take it."""
+    rows = [("p", *r[-2:]) for r in page_rows(1, None, html, anchors=False)]
+    return spark.createDataFrame(rows, "page_url string, texts array<string>, mentions array<struct<matched_text string, ranges array<struct<first int, stop int>>, starts array<array<string>>>>")
 
 
 def test_price_in_list_item_takes_nearest_named_ancestor():
@@ -51,12 +62,12 @@ def test_script_and_comment_text_count_for_prices_not_anchor_text():
     rows = _mentions("<div><!-- $3 promo --><script>var p='$4';</script></div>")
     assert [r[0] for r in rows] == ["$3", "$4"]
     doc = parse("<a href='/m'>Our <!-- x -->menu<script>1</script></a>")
-    assert anchor_text(doc, doc.anchors[0]) == "Our menu"
+    assert anchor_texts(doc) == ["Our menu"]
 
 
 def test_anchor_rows_resolve_and_flag_result_links():
     rows = list(page_rows(1, "http://oak.example", "<a href='/about'>A</a><a class='x result__url' "
-                          "href='Food.html'>F</a><a>none</a>", True, True, False, False))
+                          "href='Food.html'>F</a><a>none</a>", texts=True, mentions=False, menu_flags=False))
     assert [(r[2], r[3], r[4], r[5], r[6]) for r in rows] == [
         (0, 0, None, "/about", "http://oak.example/about"),
         (1, 1, 0, "Food.html", "http://oak.example/Food.html"),
@@ -64,22 +75,35 @@ def test_anchor_rows_resolve_and_flag_result_links():
     ]
 
 
-def test_bounded_contexts_keep_enough_for_the_description():
-    texts = "".join(f"<span>word{i:03d}</span>" for i in range(100))
-    rows = _mentions(f"<div><b>Name</b>{texts}<i>$1</i></div>", full=False)
-    ctx = rows[0][2][1]
-    assert ctx[0] == "Name"
-    assert 1 < len(ctx) < 40
-    assert len(" ".join(ctx[1:])) > 200
+def test_text_that_speaks_of_a_menu():
+    html = ("<a>Our ME<b>NU</b></a><a>me<!-- -->nu</a><a>me</a>nu<a><!-- menu -->x</a><a>m<script>menu</script></a>"
+            "<a><template><b>menu</b></template></a><a><ruby>x<rt>menu</rt></ruby></a><a><rt>x</rt>menu</a>")
+    assert menu_anchors(parse(html)) == [True, True, False, False, False, False, False, True]
+
+
+def test_unclosed_anchors_take_time_in_proportion():
+    def seconds(n):
+        start = time.perf_counter()
+        list(page_rows(1, "http://a.example/", "<a href='/x'>some words</a1>" * n))
+        return time.perf_counter() - start
+    seconds(1000)
+    assert min(seconds(8000) for _ in range(3)) < 5 * min(seconds(4000) for _ in range(3))
+
+
+def test_long_page_with_very_many_prices(spark):
+    html = "<div>" + "".join(f"<b>Dish {i}</b><i>{'tasty ' * 90}</i><span>${i}.50</span>" for i in range(2100)) + "</div>"
+    assert len(html) > 1_200_000
+    pages = _pages(spark, html)
+    got = mn.menu_item_candidates(pages).orderBy("node_ord").collect()
+    assert len(got) == 2100 and {r.name for r in got} == {"Dish 0"} and got[7].description == ("tasty " * 90)[:200] and got[7].price == "7.50"
+    sizes = mn.price_mentions(_pages(spark, html.replace("tasty ", ""))).selectExpr("node_ord", "transform(contexts, c -> size(c)) as n").collect()
+    assert len(sizes) == 2100 and all(r.n == [0, 4199, 4199] for r in sizes)
 
 
 def test_menu_candidates_cap_and_dedupe(spark):
     html = ("<div><b>Tea</b><i>$2</i><b>Pie</b><i>$3</i></div>"
             "<ul>" + "".join(f"<li><b>Item{i % 3}</b><span>$5</span></li>" for i in range(20)) + "</ul>")
-    mentions = spark.createDataFrame(
-        [("p", n, m, p, c) for n, m, p, c in mention_rows(parse(html), False)],
-        "page_url string, node_ord int, matched_text string, price string, contexts array<array<string>>")
-    cands = mn.menu_item_candidates(mentions)
+    cands = mn.menu_item_candidates(_pages(spark, html))
     got = {(r.node_ord, r.name, r.description, r.price) for r in cands.collect()}
     assert (0, "Tea", "Pie $3", "2") in got
     assert (1, "Tea", "$2 Pie", "3") in got
@@ -90,15 +114,14 @@ def test_menu_candidates_cap_and_dedupe(spark):
     assert [r.item_ord for r in items] == [0, 1, 2, 3, 4]
 
 
-def test_name_length_bounds(spark):
-    schema = "page_url string, node_ord int, matched_text string, price string, contexts array<array<string>>"
-    rows = [("p", 0, "$1", "1", [["x" * 99]]), ("p", 1, "$1", "1", [["x" * 100]]),
-            ("p", 2, "$1", "1", [["ab"], ["Name", "a  b"]])]
-    got = {r.node_ord: (r.level, r.name, r.description) for r in
-           mn.menu_item_candidates(spark.createDataFrame(rows, schema)).collect()}
-    assert got[0] == (1, "x" * 99, "")
-    assert 1 not in got
-    assert got[2] == (2, "Name", "a b")
+@pytest.mark.parametrize("html,expected", [
+    ("<p>" + "x" * 96 + " $1</p>", (1, "x" * 96 + " $1", "")),
+    ("<p>" + "x" * 97 + " $1</p>", None),
+    ("<div>Name <b>a \n b</b><p><i>ab</i>$1</p></div>", (2, "Name", "a b ab")),
+])
+def test_name_length_bounds(spark, html, expected):
+    got = [(r.level, r.name, r.description) for r in mn.menu_item_candidates(_pages(spark, html)).collect()]
+    assert got == ([expected] if expected else [])
 
 
 def _random_tree(rng, depth=0):
@@ -154,7 +177,7 @@ def test_ancestor_contexts_match_an_independent_tree_model():
     for _ in range(300):
         markup = _random_tree(rng)
         want = _tree_contexts(markup)
-        got = [(m, c) for _, m, _, c in mention_rows(parse(markup), True)]
+        got = [(m, c) for m, _, c in _mentions(markup)]
         assert got == want, markup
         checked += len(want)
     assert checked > 100

@@ -64,21 +64,19 @@ def test_candidates_fallback_and_validation(spark):
     got = {(r.platform, r.url, r.source) for r in cands.collect()}
     assert got == {("ubereats", "https://ubereats.com/brand/y", "anchor"),
                    ("doordash", "https://doordash.com/store/1", "fallback")}
-    val = {(r.platform, r.head_status, r.get_status) for r in lk.validate_links(cands, latest).collect()}
+    val = {(r.platform, r.head_status, r.get_status) for r in lk.validate_links(cands, lk.url_checks(cands, latest)).collect()}
     assert val == {("ubereats", 405, 200)}
 
 
 def test_override_rules_first_priority_wins_and_capitals_never_match(spark):
-    places = spark.createDataFrame([("a", "Millstone Bagel Co"), ("b", "Noodle Republic"), ("c", "Tea")],
+    places = spark.createDataFrame([("a", "Millstone Bagel Co"), ("b", "Noodle Republic"), ("c", "Tea"), ("d", "")],
                                    "place_id string, name string")
-    rules = spark.createDataFrame([(20, "millstone"), (30, "bagel"), (50, "Noodle Republic")],
+    rules = spark.createDataFrame([(20, "millstone"), (30, "bagel"), (50, "Noodle Republic"), (60, "ea"), (70, ""), (80, "bagels")],
                                   "priority int, name_contains string")
-    for limit in (10_000, 0):
-        got = {(r.place_id, r.priority) for r in ov.override_matches(places, rules, limit).collect()}
-        assert got == {("a", 20)}
-        usage = {r.priority: (r.matched, r.won, r.shadowed) for r in
-                 ov.override_rule_usage(places, rules, limit).collect()}
-        assert usage == {20: (1, 1, 0), 30: (1, 0, 1), 50: (0, 0, 0)}
+    got = {(r.place_id, r.priority) for r in ov.override_matches(places, rules).collect()}
+    assert got == {("a", 20), ("b", 70), ("c", 60), ("d", 70)}
+    usage = {r.priority: (r.matched, r.won, r.shadowed) for r in ov.override_rule_usage(places, rules).collect()}
+    assert usage == {20: (1, 1, 0), 30: (1, 0, 1), 50: (0, 0, 0), 60: (1, 1, 0), 70: (4, 2, 2), 80: (0, 0, 0)}
 
 
 def test_strict_domain_fallback(spark):

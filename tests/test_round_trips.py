@@ -90,8 +90,7 @@ def test_menu_pages_round_trip(spark, data_dir):
         for k, items in pages.items()}
     src = spark.createDataFrame([(k, f"http://shop{k}.example/menu", b) for k, b in html.items()],
                                 "capture_id bigint, url string, body string")
-    rows = flatten(src, anchors=False, mentions=True).filter("rec = 'm'").selectExpr(
-        "CAST(capture_id AS STRING) AS page_url", "ord AS node_ord", "matched_text", "price", "contexts")
+    rows = flatten(src, anchors=False).selectExpr("CAST(capture_id AS STRING) AS page_url", "texts", "mentions")
     items = mn.page_menu_items(mn.menu_item_candidates(rows))
     got = sorted((int(r.page_url), r.item_ord, r.name, r.description, r.price) for r in items.collect())
     want = []
