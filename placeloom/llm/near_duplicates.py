@@ -157,10 +157,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each group of near-duplicates, that of the smallest id; rows without an id all stay."""
-    others = near_duplicates(docs, percent, words, id_col, text_col).filter("not kept").select(F.col("doc_id").alias(id_col)).distinct()
+    """``docs`` with one row for each group of near-duplicates, that of the smallest id.
+
+    Rows are told apart by id and text, so of different texts under one id each is judged
+    by itself.  Rows without an id all stay.
+    """
+    text = F.col(text_col).cast("string")
+    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")))
     work = Workspace(docs.sparkSession, "kept-documents")
-    again = work.save(docs.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col), "repeated-ids")
-    left = with_keys(docs, work.save(others, "dropped"), id_col, "left_anti")
-    return with_keys(left, again, id_col, "left_anti").select(docs.columns).unionByName(
-        with_keys(left, again, id_col).select(docs.columns).dropDuplicates([id_col]))
+    others = near_duplicates(docs.select(key.alias("doc_id"), text.alias("text")), percent, words).filter("not kept").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    again = work.save(rows.filter("key is not null").groupBy("key").count().filter("count > 1").select("key"), "repeated")
+    left = with_keys(rows, work.save(others, "dropped"), "key", "left_anti")
+    return with_keys(left, again, "key", "left_anti").select("row.*").unionByName(
+        with_keys(left, again, "key").dropDuplicates(["key"]).select("row.*"))

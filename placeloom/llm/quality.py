@@ -8,10 +8,11 @@ the marked characters are measured against all characters in words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.llm.words import BYTE_CODES, SPACES, Words, _hash, find_words, mix, text_chunks, windows
@@ -76,18 +77,18 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
             *(per_text(text, size * _in_repeats(words, text, n)) for n in MOST_REPEATED), per_text(line_text, again * (chars[ends] - chars[starts]))]
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], text: int | None = None) -> Iterator[pa.RecordBatch]:
+    """row, text -> row and the columns of SCHEMA; with ``text``, that field of the row is its text."""
     names = ["row", *(c.split()[0] for c in SCHEMA.split(", "))]
     for batch in batches:
-        for row, data, offsets in text_chunks(batch.column(1)):
+        for row, data, offsets in text_chunks(batch.column(1) if text is None else batch.column(0).field(text)):
             columns = [pa.array(c, pa.int64()) for c in measure(data, offsets)]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(offsets) - 1), *columns], names)
 
 
-def _judged(docs: DataFrame, row: Column, text_col: str) -> DataFrame:
+def _judged(rows: DataFrame, text: int | None = None) -> DataFrame:
     """``row``, the measures of its text, ``base_failed`` and ``kept``."""
-    rows = docs.select(row.alias("row"), F.col(text_col).cast("string").alias("text"))
-    schema = rows.drop("text")
+    schema = rows.select("row")
     for column in SCHEMA.split(", "):
         schema = schema.withColumn(column.split()[0], F.lit(0).cast("bigint"))
     within = F.lit(100) * F.col("chars_in_dup_lines") <= F.lit(MOST_IN_LINES) * F.col("word_chars")
@@ -95,7 +96,7 @@ def _judged(docs: DataFrame, row: Column, text_col: str) -> DataFrame:
     for n, most in MOST_REPEATED.items():
         within = within & (F.lit(100) * F.col(f"chars_in_{n}_word_repeats") <= F.lit(most) * F.col("word_chars"))
     failed = (F.col("n_words") < 50) | (F.lit(100) * F.col("n_repeat_words") > F.lit(50) * F.col("n_words"))
-    return rows.mapInArrow(_measure, schema.schema).withColumn("base_failed", failed).withColumn("kept", ~failed & within)
+    return rows.mapInArrow(partial(_measure, text=text), schema.schema).withColumn("base_failed", failed).withColumn("kept", ~failed & within)
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,9 +108,10 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     has no words and fails.  Ids may be null or repeated, and other columns aren't
     read.
     """
-    return _judged(docs, F.col(id_col), text_col).withColumnRenamed("row", "doc_id")
+    return _judged(docs.select(F.col(id_col).alias("row"), F.col(text_col).cast("string").alias("text"))).withColumnRenamed("row", "doc_id")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``quality`` keeps, with all their columns."""
-    return _judged(docs, F.struct("*"), text_col).filter("kept").select("row.*")
+    # The text goes to Python once, inside its row.
+    return _judged(docs.select(F.struct("*").alias("row")), docs.columns.index(text_col)).filter("kept").select("row.*")

@@ -29,7 +29,7 @@ from placeloom.llm.joins import with_keys
 from placeloom.llm.range_coder import LANES, Coded, FrequencyTable, decode, encode
 from placeloom.llm.token_counts import load_tokenizer, whole_tokens, word_table
 from placeloom.llm.word_tables import batches_of_texts
-from placeloom.llm.worker import once
+from placeloom.llm.worker import forget, once
 from placeloom.session import Workspace
 
 MAGIC = b"TKB1"
@@ -62,6 +62,7 @@ def _id_type(definition: str, end_id: int) -> str:
 
 def _count(kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget(word_table)
         total = np.zeros(0, np.int64)
         for batch in batches:
             _, where, what = batch.column(0).buffers()
@@ -87,6 +88,7 @@ def pack_block(doc_ids: list[int | None], parts: list[np.ndarray], table: Freque
 
 def _pack(table: FrequencyTable, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget(word_table)
         docs, parts, size = [], [], 0
         for batch in batches:
             for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from placeloom.llm.near_duplicates import near_duplicates
+from placeloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 
 def shingles(text):
@@ -58,3 +58,10 @@ def test_components_equal_all_pairs(spark, percent):
 
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_different_texts_under_one_id_are_judged_by_themselves(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, one), (1, two), (1, two), (2, one), (3, three), (3, two), (None, one), (None, one)]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, key int")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted([(1, one, 0), (1, two, 0), (3, three, 0), (None, one, 0), (None, one, 0)], key=str)
