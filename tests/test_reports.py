@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -154,7 +155,10 @@ def test_funnel_counts_agree_with_outputs(spark, enrichment):
     assert sum(r.with_items for r in rows) == shops_with_items
 
 
-def test_price_stats_round_half_up_and_tolerate_wide_values(spark):
+@pytest.mark.parametrize("price,expected", [
+    ("123456789012345", "123456789012345.00"), ("0" * 50 + "9" * 36 + ".994999", "9" * 36 + ".99"), ("9" * 36 + ".995", None), ("1" + "0" * 36, None), ("3.", "2.50"), ("0010.0050", "10.01"),
+])
+def test_price_stats_round_half_up_and_tolerate_wide_values(spark, price, expected):
     from placeloom.operators.enrichment import Enrichment
 
     e = Enrichment(spark.createDataFrame([("a", "A", "", "Salem", "MA", "")],
@@ -163,14 +167,14 @@ def test_price_stats_round_half_up_and_tolerate_wide_values(spark):
                    spark.createDataFrame([], "capture_id bigint, kind string, request_key string, status int, "
                                              "content_type string, body string, fetched_at timestamp"))
     e.__dict__["menu_export"] = spark.createDataFrame(
-        [("A", "a", 0, "x", "", "1.005"), ("A", "a", 1, "y", "", "2.5"), ("A", "a", 2, "z", "", "n/a"),
-         ("A", "a", 3, "w", "", "123456789012345")],
+        [("A", "a", 0, "x", "", "1.005"), ("A", "a", 1, "y", "", "2.5"), ("A", "a", 2, "z", "", "n/a"), ("A", "a", 3, "w", "", price)],
         "shop_name string, shop_code string, item_ord int, name string, description string, price string")
     row = e.menu_price_stats_by_city().first()
     assert (row.items, row.shops) == (4, 1)
     assert str(row.min_price) == "1.01"
-    assert row.max_price is None
-    assert abs(row.avg_price - (1.005 + 2.5 + 123456789012345) / 3) < 1e-3
+    assert row.max_price == (expected and Decimal(expected))
+    values = [1.005, 2.5] + ([float(price)] if price[-1] != "." else [])
+    assert row.avg_price == pytest.approx(sum(values) / len(values))
 
 
 def test_enrichment_is_rebuilt_when_inputs_change(spark, data_dir, scratch):
