@@ -10,6 +10,7 @@ key always gives the same segmentation.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,15 +71,42 @@ class Vocabulary:
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
 
-def _dropped(word: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.ndarray, rate: float) -> np.ndarray:
-    if not rate:
-        return np.zeros(len(word), bool)
-    places = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-    return (mix(word ^ mix(places)) >> np.uint64(11)).astype(float) < rate * 2.0 ** 53
+#: Whether each candidate is skipped, given its word's number and the places where its two pieces begin, meet and end.
+Skip = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def place_hashes(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix((start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64))
+
+
+def dropped(names: np.ndarray, places: np.ndarray, rate: float) -> np.ndarray:
+    """Whether the candidate at each of ``places`` (hashes) is skipped in a word of that name."""
+    return (mix(names ^ places) >> np.uint64(11)).astype(float) < rate * 2.0 ** 53
+
+
+def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(characters of all words, where each word begins, how long it is)."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32), np.cumsum(sizes) - sizes, sizes
+
 
+def word_hashes(words: list[str]) -> np.ndarray:
+    """A hash of each word's characters and their places."""
+    chars, starts, sizes = _characters(words)
+    if not words:
+        return np.zeros(0, np.uint64)
+    start = (np.arange(len(chars)) - np.repeat(starts, sizes)).astype(np.uint64)
+    hashes = np.bitwise_xor.reduceat(np.append(mix((start << np.uint64(32)) ^ chars), np.uint64(0)), starts)
+    return np.where(sizes > 0, hashes, 0).astype(np.uint64)
 
-def _by_agenda(pieces: list[int], word: int, vocabulary: Vocabulary, rate: float) -> tuple[list[int], list[int]]:
-    """(pieces, first character of each) of one word."""
+
+def keyed(hashes: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The names under which words with these hashes draw their dropout."""
+    return mix(hashes ^ mix(key))
+
+
+def _by_agenda(pieces: list[int], word: int, vocabulary: Vocabulary, skip: Skip) -> tuple[list[int], list[int]]:
+    """(pieces, first character of each) of the word with that number."""
     n = len(pieces)
     after, before, end = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
     agenda: list[tuple[int, int, int, int, int]] = []
@@ -88,8 +116,8 @@ def _by_agenda(pieces: list[int], word: int, vocabulary: Vocabulary, rate: float
         if at:
             right = [after[i] for i in at]
             joined = vocabulary.join(np.array([pieces[i] for i in at], np.int64), np.array([pieces[j] for j in right], np.int64))
-            skip = _dropped(np.full(len(at), word, np.uint64), np.array(at), np.array(right), np.array([end[j] for j in right]), rate)
-            for i, j, piece, out in zip(at, right, joined.tolist(), skip.tolist()):
+            skipped = skip(np.full(len(at), word), np.array(at), np.array(right), np.array([end[j] for j in right]))
+            for i, j, piece, out in zip(at, right, joined.tolist(), skipped.tolist()):
                 if piece >= 0 and not out:
                     heapq.heappush(agenda, (int(vocabulary.ranks[piece]), i, j, end[j], piece))
 
@@ -112,19 +140,26 @@ def segment(words: list[str], vocabulary: Vocabulary, rate: float = 0.0, key: in
 
     ``key`` is one for all words, or an array of unsigned numbers with one for each.
     """
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
-    starts = np.cumsum(sizes) - sizes
+    if not rate:
+        return merge(words, vocabulary, lambda word, *_: np.zeros(len(word), bool))[:2]
+    names = keyed(word_hashes(words), key if isinstance(key, np.ndarray) else np.array([key % (1 << 64)], np.uint64))
+    return merge(words, vocabulary, lambda word, *places: dropped(names[word], place_hashes(*places), rate))[:2]
+
+
+def merge(words: list[str], vocabulary: Vocabulary, skip: Skip) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(pieces, how many each word has, merges) under the dropout that ``skip`` decides.
+
+    Merges are the columns word, start, middle and end, in the order in which each word makes
+    them; those of words longer than ``LONG`` are left out.
+    """
+    chars, starts, sizes = _characters(words)
     word = np.repeat(np.arange(len(words)), sizes)
     start = np.arange(len(chars)) - starts[word]
-    # A hash of the word's characters and places, with the key.
-    names = np.bitwise_xor.reduceat(np.append(mix((start.astype(np.uint64) << np.uint64(32)) ^ chars), np.uint64(0)), starts) if len(words) else np.zeros(0, np.uint64)
-    names = mix(np.where(sizes > 0, names, 0).astype(np.uint64) ^ mix(key if isinstance(key, np.ndarray) else np.array([key % (1 << 64)], np.uint64)))
 
     piece = vocabulary.char_ids[chars].astype(np.int64)
     done: list[tuple[np.ndarray, np.ndarray]] = []  # (piece, place of its first character among all)
     for i in np.flatnonzero(sizes > LONG).tolist():
-        got, at = _by_agenda(piece[starts[i]:starts[i] + sizes[i]].tolist(), int(names[i]), vocabulary, rate)
+        got, at = _by_agenda(piece[starts[i]:starts[i] + sizes[i]].tolist(), i, vocabulary, skip)
         done.append((np.array(got, np.int64), starts[i] + np.array(at, np.int64)))
     live = sizes[word] <= LONG
     piece, start, word = piece[live], start[live], word[live]
@@ -136,9 +171,10 @@ def segment(words: list[str], vocabulary: Vocabulary, rate: float = 0.0, key: in
         i = i[word[i] == word[i + 1]]
         joined = vocabulary.join(piece[i], piece[i + 1])
         i, joined = i[joined >= 0], joined[joined >= 0]
-        stay = ~_dropped(names[word[i]], start[i], start[i + 1], end[i + 1], rate)
+        stay = ~skip(word[i], start[i], start[i + 1], end[i + 1])
         return i[stay], vocabulary.ranks[joined[stay]] * (LONG + 1) + start[i[stay]], joined[stay]
 
+    steps = [np.zeros((4, 0), np.int64)]
     offer, result = np.full(len(piece), NONE), np.zeros(len(piece), np.int64)
     i, value, joined = offers(np.arange(len(piece)))
     offer[i], result[i] = value, joined
@@ -153,11 +189,14 @@ def segment(words: list[str], vocabulary: Vocabulary, rate: float = 0.0, key: in
         chosen &= ~over
         at = np.flatnonzero(chosen)
         piece[at], end[at] = result[at], end[at + 1]
+        steps.append(np.stack([word[at], start[at], start[at + 1], end[at]]))
         stay = ~over
         stay[at + 1] = False
         moved = (np.cumsum(stay) - 1)[at]
         piece, start, end, word, offer, result = (x[stay] for x in (piece, start, end, word, offer, result))
-        again = np.unique(np.concatenate([moved, moved[start[moved] > 0] - 1]))
+        touched = np.zeros(len(piece), bool)
+        touched[moved] = touched[moved[start[moved] > 0] - 1] = True
+        again = np.flatnonzero(touched)
         offer[again] = NONE
         i, value, joined = offers(again)
         offer[i], result[i] = value, joined
@@ -174,4 +213,6 @@ def segment(words: list[str], vocabulary: Vocabulary, rate: float = 0.0, key: in
     flat = np.concatenate([piece, *spelled]) if spelled else piece
     begin = np.arange(len(piece))
     begin[unknown] = len(piece) + np.cumsum(counts[unknown]) - counts[unknown]
-    return pick(flat, begin, counts).astype(np.int32), np.bincount(owner, counts, len(words)).astype(np.int64)
+    merges = np.concatenate(steps, axis=1)
+    merges = merges[:, np.argsort(merges[0], kind="stable")]
+    return pick(flat, begin, counts).astype(np.int32), np.bincount(owner, counts, len(words)).astype(np.int64), merges

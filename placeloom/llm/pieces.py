@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.llm.merge_dropout import Vocabulary, segment
+from placeloom.llm.segmentations import Segmentations
 from placeloom.llm.word_tables import WordTable, batches_of_texts
 from placeloom.llm.words import mix
 from placeloom.llm.worker import once
@@ -21,6 +22,8 @@ UNITS = re.compile(rb" *[^ \n]+| +|\n")
 MOST_WORDS = 100_000
 #: Segmentation takes about a kilobyte for each of the words that it works on at once.
 WORDS_AT_ONCE = 20_000
+#: Places whose dropout is drawn at once.
+PLACES_AT_ONCE = 100_000
 #: Texts that are decoded before they are handed on.
 ROWS_AT_ONCE = 500
 
@@ -42,14 +45,18 @@ def _table(model: bytes) -> WordTable:
     return WordTable(encode, MOST_WORDS, _units)
 
 
-def _with_dropout(texts: list[bytes], keys: np.ndarray, vocabulary: Vocabulary, rate: float) -> tuple[np.ndarray, np.ndarray]:
+def _segmentations(model: bytes, rate: float) -> Segmentations:
+    return Segmentations(once(Vocabulary.load, model), rate)
+
+
+def _with_dropout(texts: list[bytes], keys: np.ndarray, known: Segmentations) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of all texts, one after another, and how many each has; every word has a key of its text's and its place."""
     flat, sizes, waiting, words, owner = [], np.zeros(len(texts), np.int64), 0, [], []
 
     def work() -> None:
         nonlocal waiting
         if waiting:
-            pieces, n = segment([w.decode("utf-8", "replace") for w in words], vocabulary, rate, np.concatenate([mix(keys[i] ^ mix(place)) for i, place in owner]))
+            pieces, n = known.pieces(words, np.concatenate([mix(keys[i] ^ mix(place)) for i, place in owner]))
             flat.append(pieces)
             np.add.at(sizes, np.repeat([i for i, _ in owner], [len(place) for _, place in owner]), n)
         waiting = 0
@@ -59,11 +66,11 @@ def _with_dropout(texts: list[bytes], keys: np.ndarray, vocabulary: Vocabulary,
     for i, text in enumerate(texts):
         units, at = _units(text), 0
         while at < len(units):
-            stop = min(len(units), at + WORDS_AT_ONCE - waiting)
+            stop = min(len(units), at + PLACES_AT_ONCE - waiting)
             words += units[at:stop]
             owner.append((i, np.arange(at, stop, dtype=np.uint64)))
             waiting, at = waiting + stop - at, stop
-            if waiting == WORDS_AT_ONCE:
+            if waiting == PLACES_AT_ONCE:
                 work()
     work()
     return np.concatenate([np.zeros(0, np.int32), *flat]), sizes
@@ -80,11 +87,10 @@ def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
     model = Path(model_file).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = once(Vocabulary.load, model)
         for batch in batches:
             keys = batch.column(2).to_numpy().view(np.uint64) ^ mix(np.array([seed % (1 << 64)], np.uint64))
             for first, texts in batches_of_texts(batch.column(1)):
-                ids, sizes = _with_dropout(texts, keys[first:first + len(texts)], vocabulary, rate) if rate else once(_table, model).ids(texts)
+                ids, sizes = _with_dropout(texts, keys[first:first + len(texts)], once(_segmentations, model, rate)) if rate else once(_table, model).ids(texts)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(k).slice(first, len(texts)) for k in (0, 1)] + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))],
                                                  ["doc_id", "text", "pieces"])
@@ -95,7 +101,11 @@ def encode_pieces(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, pieces_col: str = "pieces") -> DataFrame:
-    """``encoded`` with one more column, ``decoded``: the text of its pieces.  Null pieces give an empty text."""
+    """``encoded`` with one more column, ``decoded``: the text of its pieces.  Null pieces give an empty text.
+
+    A column of that name that it has already, in any case, is replaced.
+    """
+    encoded = encoded.drop("decoded")
     model = Path(model_file).read_bytes()
     place = encoded.columns.index(pieces_col)
 

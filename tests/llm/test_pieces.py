@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from placeloom.llm import merge_dropout
 from placeloom.llm.merge_dropout import Vocabulary, segment
 from placeloom.llm.pieces import _units, decode_pieces, encode_pieces
+from placeloom.llm.segmentations import Segmentations
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ROWS = [(1, "The quick  brown fox.\nIt jumped over 12 dogs   "), (2, None), (3, ""), (4, " lead\ttab\x00 ▁ mark"), (5, "日本語 😀 naïve é"), (6, "x" * 5000),
@@ -59,3 +60,22 @@ def test_batch_and_heap_agree(monkeypatch):
         two = segment(words, vocabulary, rate, 5)
         assert all(np.array_equal(a, b) for a, b in zip(one, two))
     check()
+
+
+def test_known_segmentations_change_nothing():
+    vocabulary = Vocabulary.load(open(FILE, "rb").read())
+    random = np.random.default_rng(1)
+    words = ([" international", " the", " ", "\n", " naïve", " 日本語", " x▁y", " " + "long" * 20, " organisations"] * 300)
+    for rate in (0.1, 0.5, 1.0):
+        known = Segmentations(vocabulary, rate, most=50)
+        for _ in range(3):
+            keys = random.integers(0, 1 << 63, len(words), np.uint64)
+            got, expected = known.pieces([w.encode() for w in words], keys), segment(words, vocabulary, rate, keys)
+            assert all(np.array_equal(a, b) for a, b in zip(got, expected))
+    assert [len(x) for x in known.pieces([], np.zeros(0, np.uint64))] == [0, 0]
+
+
+def test_a_column_named_decoded_is_replaced(spark):
+    docs = encode_pieces(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), FILE)
+    again = decode_pieces(decode_pieces(docs, FILE), FILE)
+    assert again.columns == ["doc_id", "text", "pieces", "decoded"] and again.first().decoded == "some text"
