@@ -43,7 +43,10 @@ VOID_ELEMENTS = frozenset([
 ])
 
 PRICE_RE = re.compile(r"\$\d+(?:\.\d{2})?")
+_WRITTEN = re.compile(r"(?:\d|[.,](?=\d))+")
 DESCRIPTION_CHARS = 200
+#: How long a text that names an item is.
+NAME_MIN, NAME_MAX = 3, 99
 _MENU = re.compile("menu", re.IGNORECASE)
 
 TEXT, RAW, COMMENT, ASIDE = 0, 1, 2, 3  # plain text; script/style content; comment; text inside ASIDE_ELEMENTS
@@ -241,6 +244,38 @@ def price_texts(doc: FlatDocument) -> tuple[list[str], list[tuple]]:
     return texts, mentions
 
 
+def _name_node(doc: FlatDocument, filled: list[int], matched: str, chain: tuple[_Element, ...]) -> int | None:
+    """The text node that names the item of a price: the first of its nearest ancestor in which that can be a name."""
+    for el in chain:
+        for i in range(bisect.bisect_left(filled, el.start), bisect.bisect_left(filled, el.end)):
+            text = " ".join(doc.nodes[filled[i]].split())
+            if text != matched:
+                if NAME_MIN <= len(text) <= NAME_MAX:
+                    return filled[i]
+                break
+    return None
+
+
+def price_faults(doc: FlatDocument) -> list[tuple[str, list[str]]]:
+    """For each price mention, the amount as the page writes it, and in what the item taken from it misquotes the page."""
+    filled = [i for i, text in enumerate(doc.nodes) if text.strip()]
+    named: set[int] = set()
+    out = []
+    for node, chain in doc.mentions:
+        price = PRICE_RE.search(doc.nodes[node])
+        written = _WRITTEN.match(doc.nodes[node], price.start() + 1)[0]
+        name = _name_node(doc, filled, price[0], chain)
+        faults = [] if name is None else [fault for fault, holds in (
+            ("price_cut", written != price[0][1:]),
+            ("price_in_name", name == node),
+            ("hidden_text", bool({doc.kinds[node], doc.kinds[name]} & {RAW, COMMENT})),
+            ("borrowed_name", name in named),
+        ) if holds]
+        named.add(name)
+        out.append((written, faults))
+    return out
+
+
 PAGE_ROW_SCHEMA = T.StructType([
     T.StructField("capture_id", T.LongType()),
     T.StructField("rec", T.StringType()),
@@ -251,6 +286,7 @@ PAGE_ROW_SCHEMA = T.StructType([
     T.StructField("resolved", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("menu_text", T.BooleanType()),
+    T.StructField("quotes", T.ArrayType(T.StructType([T.StructField("written_price", T.StringType()), T.StructField("faults", T.ArrayType(T.StringType()))]))),
     T.StructField("texts", T.ArrayType(T.StringType())),
     T.StructField("mentions", T.ArrayType(T.StructType([
         T.StructField("matched_text", T.StringType()),
@@ -263,6 +299,7 @@ _ARROW_PAGE_ROW = pa.schema([
     ("capture_id", pa.int64()), ("rec", pa.string()), ("ord", pa.int32()),
     ("href_ord", pa.int32()), ("result_ord", pa.int32()), ("href", pa.string()),
     ("resolved", pa.string()), ("text", pa.string()), ("menu_text", pa.bool_()),
+    ("quotes", pa.list_(pa.struct([("written_price", pa.string()), ("faults", pa.list_(pa.string()))]))),
     ("texts", pa.list_(pa.string())),
     ("mentions", pa.list_(pa.struct([("matched_text", pa.string()), ("ranges", pa.list_(pa.struct([("first", pa.int32()), ("stop", pa.int32())]))), ("starts", pa.list_(pa.list_(pa.string())))]))),
 ])
@@ -298,13 +335,13 @@ def page_rows(key: int, url: str | None, body: str, anchors: bool = True, texts:
             yield (key, "a", i,
                    href_n if href is not None else None,
                    result_n if is_result else None,
-                   href, resolve(url, href) if texts or menu_flags else None, said, flag, None, None)
+                   href, resolve(url, href) if texts or menu_flags else None, said, flag, None, None, None)
             if href is not None:
                 href_n += 1
             if is_result:
                 result_n += 1
     if mentions and doc.mentions:
-        yield (key, "p", 0, None, None, None, None, None, None, *price_texts(doc))
+        yield (key, "p", 0, None, None, None, None, None, None, price_faults(doc), *price_texts(doc))
 
 
 def flatten_pages_fn(**options):

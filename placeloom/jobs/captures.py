@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.operators import captures as cap
+from placeloom.operators.compaction import compacted_captures
 from placeloom.sources.tables import Tables
 
 
@@ -38,6 +39,11 @@ def approx_top_capture_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return cap.top_capture_hosts(Tables(spark, folder).web_captures)
 
 
+def capture_log_compaction(spark: SparkSession, folder: str, keep_days: int = 30) -> DataFrame:
+    """The captures that recent and future runs need, each naming the capture that its body is stored under."""
+    return compacted_captures(Tables(spark, folder).web_captures, keep_days)
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what each job returns.
 
 _UNIQUE_CAPTURES = """
@@ -97,3 +103,15 @@ SELECT kind, CAST(count(*) AS BIGINT) AS requests, CAST(count(body_chars) AS BIG
        CAST(count(*) FILTER (WHERE body_chars > 100000) AS BIGINT) AS over_100k
 FROM latest GROUP BY kind
 """
+
+CAPTURE_LOG_COMPACTION_SQL = """
+WITH u AS (SELECT DISTINCT * FROM web_captures),
+r AS (
+  SELECT *, fetched_at > max(fetched_at) OVER () - INTERVAL 720 HOUR AS recent FROM u),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, request_key, recent ORDER BY fetched_at DESC, capture_id DESC) AS n
+  FROM r QUALIFY recent OR n = 1)
+SELECT capture_id, kind, request_key, status, content_type, fetched_at,
+       CASE WHEN body IS NOT NULL THEN min(capture_id) OVER (PARTITION BY body) END AS body_capture_id
+FROM k
+"""

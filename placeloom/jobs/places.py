@@ -69,16 +69,17 @@ def shared_site_groups(spark: SparkSession, folder: str) -> DataFrame:
     return plc.shared_site_groups(places(Tables(spark, folder)))
 
 
-def _dated(t: Tables) -> DataFrame:
-    return hist.dated_rows(plc.place_rows_cleaned(entries(t)), t.place_archives)
+def dated_rows(t: Tables, also: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned place rows with the time of their export, and the columns ``also`` of the exports."""
+    return hist.dated_rows(plc.place_rows_cleaned(entries(t), also=also), t.place_archives)
 
 
 def place_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each place's listing over the dated exports, with the period in which it held."""
-    return hist.place_history(_dated(Tables(spark, folder)))
+    return hist.place_history(dated_rows(Tables(spark, folder)))
 
 
 def place_ingest_member_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file time, how many place rows came in and how many places were new."""
     t = Tables(spark, folder)
-    return hist.export_timeline(_dated(t), t.place_archives)
+    return hist.export_timeline(dated_rows(t), t.place_archives)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.jobs.places import places
+from placeloom.jobs.places import dated_rows, places
+from placeloom.operators import audits
 from placeloom.operators import changes as ch
 from placeloom.operators import links as lk
 from placeloom.operators import menus as mn
@@ -232,3 +233,22 @@ def menu_link_redirect_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Sites whose menu link leads elsewhere once the home page's redirect is followed."""
     e = enrichment(spark, folder)
     return ch.menu_link_redirect_audit(e.menu_links, e.site_pages, e.shops, Tables(spark, folder).site_landings)
+
+
+def closed_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Shops that their newest listing calls closed, with the menu rows and links still published for them."""
+    e = enrichment(spark, folder)
+    return audits.closed_places(dated_rows(Tables(spark, folder), (audits.STATUS_HEADER,)), e.places, e.menu_export, e.links_export)
+
+
+def ordering_link_mismatches(spark: SparkSession, folder: str, min_share: float = 0.5) -> DataFrame:
+    """Working ordering links whose address names another shop."""
+    e = enrichment(spark, folder)
+    return audits.ordering_link_mismatches(e.validated, e.places, min_share)
+
+
+def menu_item_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu items that don't say what their page says: cut prices, and names that are prices, hidden or another item's."""
+    e = enrichment(spark, folder)
+    candidates = mn.menu_item_candidates(e.price_pages, quotes=True)
+    return audits.menu_item_faults(candidates, mn.published_candidates(e.item_candidates), e.menu_pages)

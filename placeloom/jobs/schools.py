@@ -83,6 +83,12 @@ def curated_school_links(spark: SparkSession, folder: str) -> DataFrame:
     return sl.curated_school_links(t.curated_schools, sch.location_schools(_areas(t), t.map_elements, cap=None))
 
 
+def curated_school_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated sheet with its gaps filled from the map elements that its rows describe."""
+    t = Tables(spark, folder)
+    return sl.refreshed_schools(t.curated_schools, sch.location_schools(_areas(t), t.map_elements, cap=None))
+
+
 def school_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per map area, named schools by category and how many are verified."""
     t = Tables(spark, folder)

@@ -19,12 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeloom.functions.html import DESCRIPTION_CHARS, MENTION_SCHEMA, expand_mentions
+from placeloom.functions.html import DESCRIPTION_CHARS, MENTION_SCHEMA, NAME_MAX, NAME_MIN, expand_mentions
 from placeloom.operators.captures import lookup
 from placeloom.operators.pages import latest_page_rows
 
 MENU_CAP = 15
-NAME_MIN, NAME_MAX = 3, 99
 
 
 def place_sites(places: DataFrame) -> DataFrame:
@@ -80,9 +79,9 @@ def menu_page_choice(shops: DataFrame, site_pages: DataFrame) -> DataFrame:
 
 
 def price_pages(web_captures: DataFrame, latest: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """page_url, texts, mentions: one row for each chosen page that has a price."""
+    """page_url, quotes, texts, mentions: one row for each chosen page that has a price."""
     chosen = site_pages.filter(F.col("page_url").isNotNull()).select(F.col("page_url").alias("request_key")).distinct()
-    return _pages(web_captures, latest, chosen, anchors=False, menu_flags=False).select(F.col("request_key").alias("page_url"), "texts", "mentions")
+    return _pages(web_captures, latest, chosen, anchors=False, menu_flags=False).select(F.col("request_key").alias("page_url"), "quotes", "texts", "mentions")
 
 
 def price_mentions(pages: DataFrame) -> DataFrame:
@@ -94,25 +93,33 @@ def price_mentions(pages: DataFrame) -> DataFrame:
     return pages.select("page_url", "texts", "mentions").mapInArrow(expand_mentions, MENTION_SCHEMA)
 
 
-def menu_item_candidates(pages: DataFrame, keys: tuple[str, ...] = ("page_url",)) -> DataFrame:
-    """A named candidate per mention of ``pages`` (the columns ``keys``, and mentions), from its nearest usable ancestor (level 1 to 3)."""
+def menu_item_candidates(pages: DataFrame, keys: tuple[str, ...] = ("page_url",), quotes: bool = False) -> DataFrame:
+    """A named candidate per mention of ``pages`` (the columns ``keys``, and mentions), from its nearest usable ancestor (level 1 to 3).
+
+    ``quotes`` adds written_price and faults, which say how the page itself has the item.
+    """
     levels = F.transform("m.starts", lambda texts, i: F.struct((i + 1).alias("level"), texts.alias("texts")))
     named = F.filter(levels, lambda c: F.char_length(F.get(c["texts"], F.lit(0))).between(NAME_MIN, NAME_MAX))
-    m = pages.select(*keys, F.posexplode("mentions").alias("node_ord", "m")).select(
-        *keys, "node_ord", F.substr("m.matched_text", F.lit(2)).alias("price"), F.get(named, F.lit(0)).alias("pick"))
+    m = pages.select(*keys, *(["quotes"] if quotes else []), F.posexplode("mentions").alias("node_ord", "m")).select(
+        *keys, "node_ord", F.substr("m.matched_text", F.lit(2)).alias("price"), F.get(named, F.lit(0)).alias("pick"), *([F.get("quotes", F.col("node_ord")).alias("quote")] if quotes else []))
     texts = F.col("pick.texts")
     rest = F.array_join(F.slice(texts, 2, F.greatest(F.size(texts) - 1, F.lit(0))), " ")
     return m.filter("pick is not null").select(*keys, "node_ord", F.col("pick.level").cast("int").alias("level"), F.get(texts, F.lit(0)).alias("name"),
-                                               F.substr(rest, F.lit(1), F.lit(DESCRIPTION_CHARS)).alias("description"), "price")
+                                               F.substr(rest, F.lit(1), F.lit(DESCRIPTION_CHARS)).alias("description"), "price", *(["quote.*"] if quotes else []))
 
 
-def page_menu_items(candidates: DataFrame, cap: int = MENU_CAP) -> DataFrame:
-    """First ``cap`` candidates per page, then the first per (lower-cased name, price); item_ord from 0."""
+def published_candidates(candidates: DataFrame, cap: int = MENU_CAP) -> DataFrame:
+    """First ``cap`` candidates per page, then the first per (lower-cased name, price)."""
     w = Window.partitionBy("page_url").orderBy("node_ord")
     capped = candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= cap)
     first = capped.groupBy("page_url", F.lower("name").alias("_k"), "price").agg(
         F.min_by(F.struct("node_ord", "name", "description"), "node_ord").alias("i"))
-    items = first.select("page_url", "i.node_ord", "i.name", "i.description", "price")
+    return first.select("page_url", "i.node_ord", "i.name", "i.description", "price")
+
+
+def page_menu_items(candidates: DataFrame, cap: int = MENU_CAP) -> DataFrame:
+    """The published candidates of each page, with item_ord from 0."""
+    items = published_candidates(candidates, cap)
     w2 = Window.partitionBy("page_url").orderBy("node_ord")
     return items.select("page_url", (F.row_number().over(w2) - 1).cast("int").alias("item_ord"),
                         "name", "description", "price")

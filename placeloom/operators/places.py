@@ -76,12 +76,13 @@ def _nan_to_empty(c: Column) -> Column:
     return F.when(c == "nan", F.lit("")).otherwise(c)
 
 
-def place_rows_cleaned(entries: DataFrame, explicit_roles: dict[str, str] | None = None) -> DataFrame:
+def place_rows_cleaned(entries: DataFrame, explicit_roles: dict[str, str] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Valid place rows of every member with both an id and a name role, stripped, not deduplicated.
 
     Each record's headers are mapped to roles once; every role then takes the
     value at its last header.  ``explicit_roles`` optionally maps headers to
-    roles ahead of the substring rules.
+    roles ahead of the substring rules.  ``also`` names further headers, in lower
+    case, whose stripped values are kept as columns.
     """
     recs = records(entries).withColumn("_roles", header_roles(F.col("columns"), explicit_roles))
     roles = F.col("_roles")
@@ -91,6 +92,7 @@ def place_rows_cleaned(entries: DataFrame, explicit_roles: dict[str, str] | None
         vals["place_id"].alias("place_id"), vals["name"].alias("name"),
         *[_nan_to_empty(vals[r]).alias(r) for r in ["address", "city", "state", "website"]],
         *ORD_COLUMNS,
+        *[strip_ws(F.get(F.col("values"), last_position(F.transform("columns", F.lower), h))).alias(h) for h in also],
     )
     bad = F.col("place_id").isin("", "nan") | F.col("name").isin("", "nan")
     return rows.filter(~bad)

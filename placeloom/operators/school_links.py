@@ -76,3 +76,27 @@ def curated_school_links(curated: DataFrame, candidates: DataFrame, percent: int
     return wanted.join(best, ["city", "name"]).select(
         F.col("sheet_row").cast("bigint").alias("sheet_row"), *[F.col(f"best.element.{c}").alias(c) for c in ("loc_ord", "seq", "osm_type", "osm_id")],
         F.col("best.element.school").alias("map_school"), F.col("best.similarity").alias("similarity"))
+
+
+#: What a map element can fill, in the order in which filled columns are listed.
+FILLED = ["website", "description", "address", "phone"]
+
+
+def refreshed_schools(curated: DataFrame, candidates: DataFrame, percent: int = LEAST_SIMILARITY) -> DataFrame:
+    """``curated`` with empty fields filled from the linked candidates, and the names of these in ``filled``.
+
+    A row whose website or phone was filled becomes ``Verified`` if it now has both.
+    Nothing else changes, so refreshing the result again fills nothing.
+    """
+    work = Workspace(curated.sparkSession, "school-refresh")
+    links = curated_school_links(curated, candidates, percent).select("sheet_row", "loc_ord", "seq").dropDuplicates(["sheet_row"])
+    found = work.save(links.join(candidates, ["loc_ord", "seq"]).select("sheet_row", F.struct(*FILLED).alias("element")), "found")
+    empty = lambda c: F.coalesce(c, F.lit("")) == ""
+    fills = {c: empty(F.col(c)) & ~empty(F.col(f"element.{c}")) for c in FILLED}
+    filled = F.array_compact(F.array(*[F.when(fills[c], F.lit(c)) for c in FILLED]))
+    value = {c: F.when(fills[c], F.col(f"element.{c}")).otherwise(F.col(c)) for c in FILLED}
+    verified = (fills["website"] | fills["phone"]) & ~empty(value["website"]) & ~empty(value["phone"])
+    value["verification_status"] = F.when(verified, "Verified").otherwise(F.col("verification_status"))
+    columns = ["school", "city", "category", "website", "description", "verification_status", "address", "phone"]
+    return curated.join(found, "sheet_row", "left").select(
+        F.col("sheet_row").cast("bigint").alias("sheet_row"), *[value.get(c, F.col(c)).alias(c) for c in columns], filled.alias("filled"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.operators import places as plc
 from placeloom.operators.enrichment import Enrichment
+from placeloom.plans.capture_log import read_captures
 from placeloom.plans.outputs import labelled, read_output, write_output
 from placeloom.session import materialize
 from placeloom.sources.archives import archive_entries
@@ -73,5 +74,5 @@ def run_folder(spark: SparkSession, export_folder: str, captures_path: str, outp
                rules_path: str | None = None, fmt: str = "parquet") -> dict[str, str]:
     """The restaurant flow's one entry point: export folder and output folder in, outputs written."""
     rules = spark.read.parquet(rules_path) if rules_path else None
-    return run(spark, read_exports(spark, export_folder), spark.read.parquet(captures_path), rules,
+    return run(spark, read_exports(spark, export_folder), read_captures(spark, captures_path), rules,
                output_folder, fmt)

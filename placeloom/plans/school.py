@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from placeloom.operators import captures as cap
 from placeloom.operators import map_answers as ans
 from placeloom.operators import schools as sch
+from placeloom.operators.school_links import refreshed_schools
 from placeloom.plans.outputs import labelled, read_optional, read_output, write_output
 from placeloom.session import materialize
 
@@ -99,3 +100,21 @@ def run_from_captures(spark: SparkSession, locations: DataFrame, web_captures: D
     write_output(ans.answer_elements(answers), paths[ELEMENTS_NAME])
     write_output(ans.unusable_areas(answers), paths[UNUSABLE_NAME], fmt)
     return paths | run(spark, locations, web_captures, read_output(spark, paths[ELEMENTS_NAME]), prior_path, output_path, fmt)
+
+
+def refresh_prior(spark: SparkSession, locations: DataFrame, web_captures: DataFrame, map_elements: DataFrame,
+                  prior_path: str, output_path: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write the prior sheets under ``output_path``, the Schools with gaps filled from the map, for a run to take as its prior rows."""
+    prior = prior_tables(spark, prior_path, fmt)
+    areas = materialize(sch.area_resolution(locations, cap.capture_index(web_captures), web_captures), "areas")
+    paths = {}
+    if prior[SCHOOLS_NAME] is not None:
+        # Stored, since rows without a sheet_row of their own are numbered as they are read.
+        curated = materialize(prior_table(prior[SCHOOLS_NAME], sch.SCHOOL_COLUMNS, sch.SCHOOL_LABELS), "curated")
+        schools = refreshed_schools(curated, sch.location_schools(areas, map_elements, cap=None))
+        paths[SCHOOLS_NAME] = f"{output_path}/{SCHOOLS_NAME}"
+        write_output(labelled(schools, sch.SCHOOL_COLUMNS + ["sheet_row"], sch.SCHOOL_LABELS + ["sheet_row"]), paths[SCHOOLS_NAME], fmt)
+    if prior[REPORT_NAME] is not None:
+        paths[REPORT_NAME] = f"{output_path}/{REPORT_NAME}"
+        write_output(prior[REPORT_NAME], paths[REPORT_NAME], fmt)
+    return paths

@@ -3,7 +3,10 @@
 import random
 import re
 
-from placeloom.operators.school_links import curated_school_links
+from placeloom.jobs.schools import school_directory
+from placeloom.operators.school_links import curated_school_links, refreshed_schools
+from placeloom.plans import school
+from placeloom.sources.tables import Tables
 
 
 def fold(text):
@@ -43,3 +46,34 @@ def test_equals_comparing_all_names(spark):
                                spark.createDataFrame(candidates, "loc_ord bigint, seq bigint, osm_type string, osm_id bigint, school string, city string"))
     got, want = sorted(map(tuple, got.collect())), brute(curated, candidates)
     assert len(want) > 40 and got == want
+
+
+def test_refreshed_schools(spark):
+    columns = "sheet_row long, school string, city string, category string, website string, description string, verification_status string, address string, phone string"
+    curated = spark.createDataFrame([
+        (0, "Oak Hill School", "Salem", "Schools", None, " ", "Unverified", "", "1"),
+        (1, "Oak Hill School", "Salem", "Schools", "own", "d", "Unverified", "a", "2"),
+        (2, "Elm School", "Salem", None, None, None, None, None, None),
+        (3, None, None, None, None, None, None, None, None),
+    ], columns)
+    found = spark.createDataFrame([(0, 5, "node", 1, "Oak Hill Schol", "salem", "w", "5", "addr", "desc"), (0, 6, "node", 2, "Elm School", "Salem", "", "", "Salem", "")],
+                                  "loc_ord long, seq long, osm_type string, osm_id long, school string, city string, website string, phone string, address string, description string")
+    got = refreshed_schools(curated, found)
+    assert [tuple(r) for r in got.orderBy("sheet_row").collect()] == [
+        (0, "Oak Hill School", "Salem", "Schools", "w", " ", "Verified", "addr", "1", ["website", "address"]),
+        (1, "Oak Hill School", "Salem", "Schools", "own", "d", "Unverified", "a", "2", []),
+        (2, "Elm School", "Salem", None, None, None, None, "Salem", None, ["address"]),
+        (3, None, None, None, None, None, None, None, None, []),
+    ]
+    assert refreshed_schools(got.drop("filled"), found).filter("size(filled) > 0").count() == 0
+
+
+def test_a_run_takes_refreshed_sheets(spark, data_dir, scratch):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    t.curated_schools.write.parquet(f"{scratch}/prior/Schools")
+    t.curated_gaps.write.parquet(f"{scratch}/prior/Missing Data Report")
+    school.refresh_prior(spark, t.search_locations, t.web_captures, t.map_elements, f"{scratch}/prior", f"{scratch}/refreshed")
+    prior = school.prior_tables(spark, f"{scratch}/refreshed")
+    assert prior["Schools"].count() == t.curated_schools.count() and prior["Missing Data Report"].count() == t.curated_gaps.count()
+    schools, _ = school.build(t.search_locations, t.web_captures, t.map_elements, prior["Schools"], prior["Missing Data Report"])
+    assert schools.count() == school_directory(spark, f"{data_dir}/sf0.001").count()

@@ -18,6 +18,7 @@ CASES = [
     (captures.capture_status_summary, captures.CAPTURE_STATUS_SUMMARY_SQL),
     (captures.capture_freshness, captures.CAPTURE_FRESHNESS_SQL),
     (captures.capture_body_size_profile, captures.CAPTURE_BODY_SIZE_PROFILE_SQL),
+    (captures.capture_log_compaction, captures.CAPTURE_LOG_COMPACTION_SQL),
     (schools.area_resolution, schools.AREA_RESOLUTION_SQL),
     (schools.capped_location_schools, schools.CAPPED_LOCATION_SCHOOLS_SQL),
     (schools.new_school_rows, schools.NEW_SCHOOL_ROWS_SQL),
