@@ -2,10 +2,12 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from placeloom.jobs import restaurant, schools
 from placeloom.operators.captures import capture_index
+from placeloom.operators.identity import first_place_links, with_group_size
 from placeloom.operators.links import validate_links
 from placeloom.operators.menus import home_pages, menu_page_choice
 from placeloom.operators.overrides import override_matches
@@ -46,23 +48,40 @@ def test_override_rules_are_matched_by_a_key(spark, data_dir, capsys):
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
-def test_places_of_one_url_are_split_over_tasks(spark):
-    """A third of the places share one site and one ordering link.  Made up for the test."""
+@pytest.fixture()
+def splits_early(spark):
+    """Limits so low that a join on a few thousand rows of one key is split where Spark can split it."""
     small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
              "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
     before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _is_split(joined):
+    return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_places_of_one_url_are_split_over_tasks(spark, splits_early):
+    """A third of the places share one site and one ordering link.  Made up for the test."""
     url = F.when(F.col("id") % 3 == 0, F.lit("http://chain.example")).otherwise(F.concat(F.lit("http://"), "id"))
     places = materialize(spark.range(60_000).repartition(8).select(F.col("id").cast("string").alias("place_id"), url.alias("site_url"), url.alias("url"),
                                                                   F.lit("ubereats").alias("platform"), F.lit("anchor").alias("source")), "hot-places")
     urls = materialize(places.select("url").distinct().select("url", F.lit(200).alias("head_status"), F.lit(None).cast("int").alias("get_status")), "hot-urls")
     sites = urls.select(F.col("url").alias("site_url"), F.col("url").alias("page_url"), F.lit("home").alias("branch"), "head_status")
-    try:
-        for k, v in small.items():
-            spark.conf.set(k, v)
-        for joined in (validate_links(places, urls), menu_page_choice(places, sites), home_pages(places, sites.selectExpr("site_url", "head_status as home_status", "true as loaded"))):
-            assert len(joined.collect()) == 60_000
-            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    for joined in (validate_links(places, urls), menu_page_choice(places, sites), home_pages(places, sites.selectExpr("site_url", "head_status as home_status", "true as loaded"))):
+        assert len(joined.collect()) == 60_000
+        assert _is_split(joined)
+
+
+def test_places_of_one_group_are_split_over_tasks(spark, splits_early):
+    """A third of the places share one key and so one group.  Made up for the test."""
+    key = F.when(F.col("id") % 3 == 0, F.lit("chain")).otherwise(F.col("id").cast("string"))
+    edges = materialize(spark.range(60_000).repartition(8).select(F.col("id").cast("string").alias("place_id"), key.alias("key")), "hot-edges")
+    for joined in (first_place_links(edges), with_group_size(edges.withColumnRenamed("key", "group_id"))):
+        assert len(joined.collect()) == 60_000
+        assert _is_split(joined)
