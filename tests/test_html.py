@@ -6,6 +6,7 @@ The pages here are made up for the tests, many deliberately malformed.
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from placeloom.functions.html import anchor_texts, menu_anchors, page_rows, parse, price_texts
 from placeloom.operators import menus as mn
@@ -100,6 +101,15 @@ def test_long_page_with_very_many_prices(spark):
     assert len(sizes) == 2100 and all(r.n == [0, 4199, 4199] for r in sizes)
 
 
+def test_mentions_of_much_text_are_spread_over_partitions(spark):
+    pages = spark.range(40).selectExpr(
+        "concat('http://a.example/', id) as page_url", "array('Tea', repeat('x', 50000), '$2') as texts",
+        "array(named_struct('matched_text', '$2', 'ranges', array(named_struct('first', 0, 'stop', 3)))) as mentions").coalesce(1)
+    got = mn.price_mentions(pages).select("page_url", F.expr("transform(contexts[0], t -> length(t))").alias("n"), F.spark_partition_id().alias("part")).collect()
+    assert len({r.page_url for r in got}) == len(got) == 40 and all(r.n == [3, 50000] for r in got)
+    assert len({r.part for r in got}) > 3
+
+
 def test_menu_candidates_cap_and_dedupe(spark):
     html = ("<div><b>Tea</b><i>$2</i><b>Pie</b><i>$3</i></div>"
             "<ul>" + "".join(f"<li><b>Item{i % 3}</b><span>$5</span></li>" for i in range(20)) + "</ul>")
