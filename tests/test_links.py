@@ -5,6 +5,7 @@ All shops, search pages, store URLs and HTTP outcomes here are made up for the t
 
 from pyspark.sql import functions as F
 
+from placeloom.functions.html import page_rows
 from placeloom.functions.text import form_encode, percent_decode
 from placeloom.operators import links as lk
 from placeloom.operators import overrides as ov
@@ -40,6 +41,14 @@ def test_unwrap_and_percent_decode(spark):
     assert d.select(percent_decode(F.col("u"))).first()[0] == "https://grubhub.com/restaurant/a b+c%zz"
 
 
+def test_only_results_of_a_search_page_leave_the_parser():
+    page = ('<a href="/about">About</a><div class="r"><a class="result__url" href="/1">1</a><a href="/2">2</a></div>'
+            '<!-- <a class="result__url" href="/no"> --><br/><A CLASS=\'x result__url\' href=/3>3</A>')
+    rows = list(page_rows(1, "http://search.example/", page, mentions=False, menu_flags=False, results_only=True))
+    # ord, href_ord and result_ord still count all anchors before.
+    assert [r[2:6] for r in rows] == [(1, 1, 0, "/1"), (3, 3, 1, "/3")]
+
+
 def test_candidates_fallback_and_validation(spark):
     search_page = ('<a class="result__url" href="https://ubereats.com/city/x">c</a>'
                    '<a class="result__url" href="https://ubereats.com/brand/y">b</a>'
