@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeloom.jobs import restaurant, schools
+from placeloom.operators import pages
 from placeloom.operators.captures import capture_index
 from placeloom.operators.identity import first_place_links, with_group_size
 from placeloom.operators.links import validate_links
 from placeloom.operators.menus import home_pages, menu_page_choice
 from placeloom.operators.overrides import override_matches
+from placeloom.operators.pages import latest_page_rows
 from placeloom.session import materialize
 
 
@@ -27,6 +29,19 @@ def test_lookups_never_read_bodies(spark, data_dir, capsys):
     assert schemas and all("body" not in s for s in schemas)
 
 
+def test_page_bodies_are_not_joined_when_very_many_are_chosen(spark, data_dir, capsys, monkeypatch):
+    captures = spark.read.parquet(f"{data_dir}/sf0.01/web_captures.parquet")
+    few = latest_page_rows(captures, capture_index(captures), "search", mentions=False)
+    monkeypatch.setattr(pages, "CHOSEN_BROADCAST_LIMIT", 10)
+    many = latest_page_rows(captures, capture_index(captures), "search", mentions=False)
+    tree = _plan(many, capsys).split("\n\n")[0]
+    # What the parser reads is printed below it, up to the other side of the join above.
+    below = tree[tree.index("MapInArrow"):]
+    assert "Join" not in below
+    key = ["request_key", "ord", "href"]
+    assert sorted(map(str, few.select(key).collect())) == sorted(map(str, many.select(key).collect()))
+
+
 def test_location_cap_is_limited_before_the_shuffle(spark, data_dir, capsys):
     plan = _plan(schools.capped_location_schools(spark, f"{data_dir}/sf0.01"), capsys)
     tree = plan.split("\n\n")[0]
