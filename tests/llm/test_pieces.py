@@ -3,11 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from placeloom.llm import merge_dropout
+from placeloom.llm import merge_dropout, pieces
 from placeloom.llm.merge_dropout import Vocabulary, segment
 from placeloom.llm.pieces import _units, decode_pieces, encode_pieces
 from placeloom.llm.segmentations import Segmentations
@@ -79,3 +80,13 @@ def test_a_column_named_decoded_is_replaced(spark):
     docs = encode_pieces(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), FILE)
     again = decode_pieces(decode_pieces(docs, FILE), FILE)
     assert again.columns == ["doc_id", "text", "pieces", "decoded"] and again.first().decoded == "some text"
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.lists(st.integers(0, 4), max_size=7).map(lambda ids: [0, *ids])), max_size=8), st.integers(0, 3))
+def test_texts_of_a_batch_are_those_of_their_pieces(rows, first):
+    texts = [b" ", b"", " é".encode(), b"word", b"\n"]
+    sizes = np.array([len(t) for t in texts])
+    spellings = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes, sizes
+    got = pieces._decode(pa.array(rows, pa.list_(pa.int32()))[first:], *spellings).to_pylist()
+    assert got == [b"".join(texts[i] for i in row or [])[1:].decode() for row in rows[first:]]
