@@ -49,3 +49,9 @@ def test_verdicts(spark):
     good = keep_good(docs)
     assert good.columns == docs.columns and sorted(map(tuple, good.collect()), key=str) == sorted([(1, clean, True), (1, clean, True), (None, clean, True)], key=str)
     assert quality(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_measures_come_back_from_python(spark):
+    docs = spark.createDataFrame([(1, "some text", "en")], "doc_id long, text string, lang string")
+    plan = keep_good(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and plan.count("ArrowEvalPython") == 1
