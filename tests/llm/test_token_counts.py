@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,3 +39,18 @@ def test_any_text_counts_as_in_the_library():
         assert table.counts([t.encode() for t in texts]).tolist() == [len(ids) for ids in expected]
         assert table.ids([t.encode() for t in texts])[0].tolist() == [i for ids in expected for i in ids]
     check()
+
+
+def test_a_full_table_keeps_words_that_come_again():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return np.array([len(w) for w in words]), np.ones(len(words), np.int64)
+
+    table = WordTable(encode, most_words=20)
+    for i in range(12):
+        text = b"often again often again " + b" ".join(b"%d" % n for n in range(10 ** i, 10 ** i + 8))
+        assert table.ids([text])[0].tolist() == [len(w) for w in text.split()]
+        assert len(table.numbers) <= 30
+    assert asked.count("often") == asked.count("again") == 1
