@@ -3,8 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from placeloom.llm import near_duplicates as near
 from placeloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
 
@@ -65,3 +67,15 @@ def test_different_texts_under_one_id_are_judged_by_themselves(spark):
     rows = [(1, one), (1, two), (1, two), (2, one), (3, three), (3, two), (None, one), (None, one)]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, key int")
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted([(1, one, 0), (1, two, 0), (3, three, 0), (None, one, 0), (None, one, 0)], key=str)
+
+
+def test_sets_are_handed_on_in_small_batches():
+    texts = [" ".join(f"w{i * 7 + k}" for k in range(300)) for i in range(3000)]
+    whole = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(texts)], ["doc_id", "text"])
+    sets = list(near._full_sets(5)(iter([whole])))
+    one = pa.Table.from_batches(sets).combine_chunks().to_batches()[0]
+    profiles = list(near._profiles(iter([one.append_column("lonely", pa.nulls(3000, pa.list_(pa.int64())))])))
+    for batches in (sets, profiles):
+        assert [i for b in batches for i in b.column(0).to_pylist()] == list(range(3000))
+        assert max(b.nbytes for b in batches) < 2 << 20
+    assert {n for b in profiles for n in b.column(1).to_pylist()} == {296}
