@@ -48,6 +48,17 @@ def test_no_documents(spark):
     assert decode_pieces(encode_pieces(spark.createDataFrame([], "doc_id long, text string"), FILE), FILE).count() == 0
 
 
+def test_join_finds_every_pair_and_no_other():
+    vocabulary = Vocabulary.load(open(FILE, "rb").read())
+    n = len(vocabulary.texts)
+    known = dict(zip(vocabulary.pairs.tolist(), vocabulary.merged.tolist()))
+    left, right = np.random.default_rng(1).integers(-1, n, (2, 200_000)).astype(np.int32)
+    left, right = np.append(left, vocabulary.pairs // n), np.append(right, vocabulary.pairs % n)
+    want = [-1 if a < 0 or b < 0 else known.get(a * n + b, -1) for a, b in zip(left.tolist(), right.tolist())]
+    assert vocabulary.join(left, right).tolist() == want
+    assert all(vocabulary.texts[i // n] + vocabulary.texts[i % n] == vocabulary.texts[j] for i, j in known.items())
+
+
 def test_batch_and_heap_agree(monkeypatch):
     vocabulary = Vocabulary.load(open(FILE, "rb").read())
 
